@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import marts
+from ledgerline.plans import documents, marts, reports, sales
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.tables import RawTables
 
 # Default settlement day of the settlement jobs.
 DEFAULT_AS_OF = "2025-03-31"
@@ -93,3 +94,73 @@ def courier_payout_statement(spark: SparkSession, source_dir: str, as_of: str =
 def courier_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Couriers per rating tier and month, and what the ledger pays them."""
     return marts.courier_tier_distribution(_wh(spark, source_dir).courier_ledger_with_tier)
+
+
+def courier_delivery_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per courier and month: deliveries, rating, low ratings, tips, next-day deliveries."""
+    wh = _wh(spark, source_dir)
+    return reports.courier_delivery_scorecard(wh.order_delivery_bridge, wh.dim_deliveries, wh.dim_couriers,
+                                              wh.dim_orders)
+
+
+def cross_midnight_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders delivered on a later calendar day than ordered."""
+    wh = _wh(spark, source_dir)
+    return reports.cross_midnight_deliveries(wh.order_delivery_bridge, wh.dim_orders, wh.dim_deliveries)
+
+
+def product_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per menu product and month."""
+    wh = _wh(spark, source_dir)
+    return reports.product_sales_by_month(wh.fact_product_sales, wh.dim_orders, wh.dim_products)
+
+
+def top_products_per_restaurant(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Each restaurant's ``k`` best-selling products by revenue."""
+    return reports.top_products_per_restaurant(_wh(spark, source_dir).fact_product_sales, k)
+
+
+def reconcile_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-by-month check of both marts against the sales fact."""
+    wh = _wh(spark, source_dir)
+    return reports.reconcile_marts(wh.fact_product_sales, wh.dim_orders, wh.courier_ledger,
+                                   wh.restaurant_monthly_settlement)
+
+
+def shared_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids on several menus and the sales rows they duplicate."""
+    wh = _wh(spark, source_dir)
+    return reports.shared_product_ids(wh.dim_products, wh.fact_product_sales)
+
+
+def orders_with_multiple_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with more than one delivery record, and the credited one."""
+    wh = _wh(spark, source_dir)
+    return reports.orders_with_multiple_deliveries(wh.delivery_records, wh.order_delivery_bridge)
+
+
+def orders_without_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders that never enter the fact for lack of a delivery."""
+    wh = _wh(spark, source_dir)
+    return reports.orders_without_delivery(wh.dim_orders, sales.complete_lines(wh.winning_lines),
+                                           wh.dim_products, wh.order_delivery_bridge)
+
+
+def cancelled_orders_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders counted in the marts although not closed."""
+    wh = _wh(spark, source_dir)
+    return reports.cancelled_orders_paid(wh.fact_product_sales, wh.dim_orders)
+
+
+def top_settlement_rows(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                        n: int = 10000) -> DataFrame:
+    """First ``n`` settlement rows in restaurant, then date order."""
+    return reports.top_settlement_rows(_wh(spark, source_dir).settlement_report(as_of), n)
+
+
+def document_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source document: versions, first and last change, repeats and unusable rows."""
+    raw = RawTables.read(spark, source_dir)
+    return (documents.version_history(raw.order_docs, "orders")
+            .unionByName(documents.version_history(raw.restaurant_docs, "restaurants"))
+            .unionByName(documents.version_history(raw.user_docs, "users")))

@@ -213,7 +213,9 @@ DIM_COURIERS_SQL = WAREHOUSE_CTES + "SELECT courier_id, courier_name FROM dim_co
 ORDER_DELIVERY_BRIDGE_SQL = WAREHOUSE_CTES + "SELECT order_key, delivery_id, courier_id FROM bridge"
 FACT_PRODUCT_SALES_SQL = WAREHOUSE_CTES + "SELECT * FROM fact"
 
-COURIER_LEDGER_SQL = WAREHOUSE_CTES + f"""
+def _courier_ledger_sql(keep_tier: bool) -> str:
+    tier_col = ", t.tier" if keep_tier else ""
+    return WAREHOUSE_CTES + f"""
 , monthly AS (
   SELECT courier_id, settlement_year, settlement_month, count(*) AS orders_count, sum(total) AS total,
          sum(CAST(rate AS BIGINT) * lines) AS rate_sum, sum(lines) AS rate_count,
@@ -228,8 +230,26 @@ SELECT t.courier_id AS courier_key, c.courier_name, t.settlement_year, t.settlem
        CAST(greatest({_SHARE} * t.total, {_FLOOR}) AS DECIMAL(14,2)) AS courier_order_sum,
        CAST(t.tips AS DECIMAL(14,2)) AS courier_tips_sum,
        CAST(greatest({_SHARE} * t.total, {_FLOOR}) + 0.95 * t.tips AS DECIMAL(14,2)) AS courier_reward_sum
+       {tier_col}
 FROM tiered t JOIN dim_couriers c USING (courier_id)"""
 
+
+COURIER_LEDGER_SQL = _courier_ledger_sql(False)
+
+COURIER_TIER_DISTRIBUTION_SQL = f"""
+SELECT settlement_year, settlement_month, CAST(tier AS INTEGER) AS tier, count(*) AS couriers,
+       CAST(sum(orders_total_sum) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(sum(courier_order_sum) AS DECIMAL(14,2)) AS courier_order_sum,
+       CAST(sum(courier_reward_sum) AS DECIMAL(14,2)) AS courier_reward_sum
+FROM ({_courier_ledger_sql(True)}) GROUP BY ALL"""
+
+
+def courier_payout_statement_sql(year: int, month: int) -> str:
+    """Ledger rows of one settlement month."""
+    return (f"SELECT * FROM ({COURIER_LEDGER_SQL}) "
+            f"WHERE settlement_year = {int(year)} AND settlement_month = {int(month)}")
+
+
 COURIER_LEDGER_PER_ORDER_SQL = WAREHOUSE_CTES + f"""
 , monthly AS (
   SELECT courier_id, settlement_year, settlement_month, count(*) AS orders_count, sum(total) AS total,
@@ -286,3 +306,108 @@ SELECT m.restaurant_key, r.restaurant_name, m.settlement_year, m.settlement_mont
        CAST(0.25 * m.total AS DECIMAL(14,2)) AS order_processing_fee,
        CAST(m.total - m.paid - 0.25 * m.total AS DECIMAL(14,2)) AS restaurant_reward_sum
 FROM monthly m JOIN dim_restaurants r ON r.restaurant_id = m.restaurant_key"""
+
+COURIER_DELIVERY_SCORECARD_SQL = WAREHOUSE_CTES + """
+SELECT b.courier_id AS courier_key, c.courier_name, CAST(year(o.order_ts) AS INTEGER) AS year,
+       CAST(month(o.order_ts) AS INTEGER) AS month, count(*) AS deliveries, avg(d.rate) AS rate_avg,
+       count(*) FILTER (WHERE d.rate IN (1, 2)) AS low_rated, CAST(sum(d.tip_sum) AS DECIMAL(14,2)) AS tips_sum,
+       count(*) FILTER (WHERE CAST(d.delivery_ts AS DATE) > CAST(o.order_ts AS DATE)) AS next_day
+FROM bridge b JOIN dim_orders o USING (order_key) JOIN dim_deliveries d USING (delivery_id)
+JOIN dim_couriers c USING (courier_id)
+GROUP BY ALL"""
+
+CROSS_MIDNIGHT_DELIVERIES_SQL = WAREHOUSE_CTES + """
+SELECT b.order_key, b.courier_id, o.order_ts, d.delivery_ts,
+       (year(d.delivery_ts) <> year(o.order_ts) OR month(d.delivery_ts) <> month(o.order_ts)) AS month_changed
+FROM bridge b JOIN dim_orders o USING (order_key) JOIN dim_deliveries d USING (delivery_id)
+WHERE CAST(d.delivery_ts AS DATE) > CAST(o.order_ts AS DATE)"""
+
+PRODUCT_SALES_BY_MONTH_SQL = WAREHOUSE_CTES + """
+SELECT f.product_id, f.product_restaurant_key, CAST(year(o.order_ts) AS INTEGER) AS year,
+       CAST(month(o.order_ts) AS INTEGER) AS month, p.product_name, CAST(sum(f.count) AS BIGINT) AS quantity,
+       CAST(sum(f.total_sum) AS DECIMAL(14,2)) AS total_sum,
+       CAST(sum(f.bonus_payment) AS DECIMAL(14,2)) AS bonus_payment,
+       CAST(sum(f.bonus_grant) AS DECIMAL(14,2)) AS bonus_grant, count(DISTINCT f.order_key) AS orders
+FROM fact f JOIN dim_orders o USING (order_key)
+JOIN dim_products p ON p.product_id = f.product_id AND p.restaurant_key = f.product_restaurant_key
+GROUP BY ALL"""
+
+
+def top_products_per_restaurant_sql(k: int = 5) -> str:
+    """Each restaurant's ``k`` best-selling products by revenue."""
+    return WAREHOUSE_CTES + f"""
+SELECT restaurant_key, CAST(rank AS INTEGER) AS rank, product_id, CAST(revenue AS DECIMAL(14,2)) AS revenue,
+       CAST(quantity AS BIGINT) AS quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY restaurant_key ORDER BY revenue DESC, product_id) AS rank
+  FROM (SELECT product_restaurant_key AS restaurant_key, product_id, sum(total_sum) AS revenue,
+               sum(count) AS quantity
+        FROM fact GROUP BY product_restaurant_key, product_id))
+WHERE rank <= {k}"""
+
+
+RECONCILE_MARTS_SQL = f"""
+WITH ledger AS ({COURIER_LEDGER_SQL}),
+settlement AS ({RESTAURANT_MONTHLY_SETTLEMENT_SQL}),
+{WAREHOUSE_CTES.strip()[len('WITH'):]},
+fact_m AS (SELECT CAST(year(o.order_ts) AS INTEGER) AS settlement_year, CAST(month(o.order_ts) AS INTEGER) AS settlement_month,
+                  sum(f.total_sum) AS fact_total FROM fact f JOIN dim_orders o USING (order_key) GROUP BY ALL),
+ledger_m AS (SELECT settlement_year, settlement_month, sum(orders_total_sum) AS ledger_total FROM ledger GROUP BY ALL),
+settle_m AS (SELECT settlement_year, settlement_month, sum(orders_total_sum) AS settlement_total FROM settlement GROUP BY ALL),
+months AS (SELECT settlement_year, settlement_month FROM fact_m UNION SELECT settlement_year, settlement_month FROM ledger_m
+           UNION SELECT settlement_year, settlement_month FROM settle_m)
+SELECT m.settlement_year, m.settlement_month,
+       CAST(coalesce(f.fact_total, 0) AS DECIMAL(14,2)) AS fact_total,
+       CAST(coalesce(l.ledger_total, 0) AS DECIMAL(14,2)) AS ledger_total,
+       CAST(coalesce(s.settlement_total, 0) AS DECIMAL(14,2)) AS settlement_total,
+       CAST(coalesce(l.ledger_total, 0) - coalesce(f.fact_total, 0) AS DECIMAL(14,2)) AS ledger_diff,
+       CAST(coalesce(s.settlement_total, 0) - coalesce(f.fact_total, 0) AS DECIMAL(14,2)) AS settlement_diff
+FROM months m LEFT JOIN fact_m f USING (settlement_year, settlement_month)
+LEFT JOIN ledger_m l USING (settlement_year, settlement_month)
+LEFT JOIN settle_m s USING (settlement_year, settlement_month)"""
+
+SHARED_PRODUCT_IDS_SQL = WAREHOUSE_CTES + """
+, shared AS (SELECT product_id, count(DISTINCT restaurant_key) AS restaurants FROM dim_products
+             GROUP BY ALL HAVING count(DISTINCT restaurant_key) >= 2)
+SELECT s.product_id, s.restaurants, count(f.order_key) AS fact_rows, count(DISTINCT f.order_key) AS orders
+FROM shared s LEFT JOIN fact f USING (product_id) GROUP BY ALL"""
+
+ORDERS_WITH_MULTIPLE_DELIVERIES_SQL = WAREHOUSE_CTES + """
+SELECT m.order_id, m.deliveries, b.delivery_id AS chosen_delivery_id, b.courier_id AS chosen_courier_id
+FROM (SELECT order_id, count(DISTINCT delivery_id) AS deliveries FROM delivery_latest
+      WHERE order_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT delivery_id) >= 2) m
+LEFT JOIN bridge b ON b.order_key = m.order_id"""
+
+ORDERS_WITHOUT_DELIVERY_SQL = WAREHOUSE_CTES + """
+SELECT o.order_key, o.order_status, o.restaurant_key, o.order_ts, CAST(p.paid AS DECIMAL(14,2)) AS paid_total
+FROM dim_orders o
+JOIN (SELECT order_id, sum(total_sum) AS paid FROM winning_lines
+      WHERE count IS NOT NULL AND price IS NOT NULL AND total_sum IS NOT NULL AND bonus_payment IS NOT NULL
+        AND bonus_grant IS NOT NULL AND product_id IN (SELECT product_id FROM dim_products)
+      GROUP BY ALL) p ON p.order_id = o.order_key
+WHERE o.order_key NOT IN (SELECT order_key FROM bridge)"""
+
+CANCELLED_ORDERS_PAID_SQL = WAREHOUSE_CTES + """
+SELECT f.order_key, o.order_status, f.courier_id, CAST(sum(f.total_sum) AS DECIMAL(14,2)) AS order_total
+FROM fact f JOIN dim_orders o USING (order_key) WHERE o.order_status <> 'CLOSED' GROUP BY ALL"""
+
+
+def top_settlement_rows_sql(as_of: str, n: int = 10000) -> str:
+    """The first ``n`` rows of the settlement report in restaurant, then date order."""
+    return f"SELECT * FROM ({settlement_report_sql(as_of)}) ORDER BY restaurant_key, settlement_date LIMIT {n}"
+
+
+def _history(table: str, collection: str) -> str:
+    return f"""
+SELECT '{collection}' AS collection, object_id, count(*) AS versions, min(first_ts) AS first_update_ts,
+       max(last_ts) AS last_update_ts, CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       CAST(sum(CASE WHEN ok THEN 0 ELSE n END) AS BIGINT) AS bad_rows
+FROM (SELECT object_id, update_ts, object_value, count(*) AS n, min(update_ts) AS first_ts,
+             max(update_ts) AS last_ts,
+             bool_and(json_valid(object_value) AND json_type(object_value) = 'OBJECT') AS ok
+      FROM {table} GROUP BY ALL)
+GROUP BY ALL"""
+
+
+DOCUMENT_VERSION_HISTORY_SQL = " UNION ALL ".join(
+    f"({_history(t, c)})" for t, c in (("order_docs", "orders"), ("restaurant_docs", "restaurants"),
+                                      ("user_docs", "users")))
