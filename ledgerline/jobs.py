@@ -7,11 +7,17 @@ lazily planned result. Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import documents, marts, reports, sales
+from ledgerline.operators.store import TableStore
+from ledgerline.plans import api, documents, marts, reports, sales, staging
+from ledgerline.plans.staging import STAGED_SCHEMAS
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.sources.tables import RawTables
+from ledgerline.session import work_dir
+from ledgerline.sources import batches
+from ledgerline.sources.tables import DOCUMENT_TABLES, RAW_SCHEMAS, RawTables
 
 # Default settlement day of the settlement jobs.
 DEFAULT_AS_OF = "2025-03-31"
@@ -164,3 +170,129 @@ def document_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return (documents.version_history(raw.order_docs, "orders")
             .unionByName(documents.version_history(raw.restaurant_docs, "restaurants"))
             .unionByName(documents.version_history(raw.user_docs, "users")))
+
+
+# Staging loads. Each runs its incremental load to completion into a fresh
+# store under the session's checkpoint folder and returns the staged table.
+
+_ID_TABLES = ("loyalty_ranks", "loyalty_users", "bonus_outbox")
+
+
+def _store(spark: SparkSession, name: str) -> TableStore:
+    return TableStore(spark, work_dir(spark, name))
+
+
+def _stage(spark: SparkSession, source_dir: str, table: str, batch_size: int | None,
+           store: TableStore | None = None) -> tuple[TableStore, list]:
+    store = store or _store(spark, f"stage-{table}")
+    raw = RawTables.read(spark, source_dir)
+    if table in _ID_TABLES:
+        reports = staging.load_by_id(store, table, raw.table(table), table, batch_size)
+    elif table in DOCUMENT_TABLES:
+        reports = staging.load_documents(store, table, raw.table(table), table, batch_size)
+    else:
+        reports = staging.load_pages(store, table, raw.table(table), table, batch_size)
+    return store, reports
+
+
+def _staged(spark: SparkSession, source_dir: str, table: str, batch_size: int | None) -> DataFrame:
+    store, _ = _stage(spark, source_dir, table, batch_size)
+    return store.read(table, STAGED_SCHEMAS[table])
+
+
+def stage_loyalty_ranks(spark: SparkSession, source_dir: str, batch_size: int = staging.DEFAULT_BATCH) -> DataFrame:
+    """Loyalty ranks mirrored into staging by source id."""
+    return _staged(spark, source_dir, "loyalty_ranks", batch_size)
+
+
+def stage_loyalty_users(spark: SparkSession, source_dir: str, batch_size: int = staging.DEFAULT_BATCH) -> DataFrame:
+    """Loyalty accounts mirrored into staging by source id."""
+    return _staged(spark, source_dir, "loyalty_users", batch_size)
+
+
+def stage_outbox_events(spark: SparkSession, source_dir: str, batch_size: int = staging.DEFAULT_BATCH) -> DataFrame:
+    """The loyalty event log landed into staging, one row per event id."""
+    return _staged(spark, source_dir, "bonus_outbox", batch_size)
+
+
+def stage_order_documents(spark: SparkSession, source_dir: str,
+                          batch_size: int = staging.DEFAULT_BATCH) -> DataFrame:
+    """Order documents landed into staging: latest version, canonical JSON."""
+    return _staged(spark, source_dir, "order_docs", batch_size)
+
+
+def stage_restaurant_documents(spark: SparkSession, source_dir: str,
+                               batch_size: int = staging.DEFAULT_BATCH) -> DataFrame:
+    """Restaurant documents landed into staging: latest version, canonical JSON."""
+    return _staged(spark, source_dir, "restaurant_docs", batch_size)
+
+
+def stage_user_documents(spark: SparkSession, source_dir: str,
+                         batch_size: int = staging.DEFAULT_BATCH) -> DataFrame:
+    """User documents landed into staging: latest version, canonical JSON."""
+    return _staged(spark, source_dir, "user_docs", batch_size)
+
+
+def stage_delivery_pages(spark: SparkSession, source_dir: str, batch_size: int = 1000) -> DataFrame:
+    """Deliveries API responses landed into staging, one row per distinct body."""
+    return _staged(spark, source_dir, "delivery_pages", batch_size)
+
+
+def stage_courier_pages(spark: SparkSession, source_dir: str, batch_size: int = 1000) -> DataFrame:
+    """Couriers API responses landed into staging, one row per distinct body."""
+    return _staged(spark, source_dir, "courier_pages", batch_size)
+
+
+def cursor_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staging load run over all input; the saved position of each workflow."""
+    store = _store(spark, "cursor-state")
+    for table in RAW_SCHEMAS:
+        _stage(spark, source_dir, table, staging.DEFAULT_BATCH, store)
+    return staging.cursor_report(store, list(RAW_SCHEMAS))
+
+
+def catch_up_batches(spark: SparkSession, source_dir: str, n: int = staging.DEFAULT_BATCH) -> DataFrame:
+    """Bounded loads of the event log from the saved cursor until a batch is empty."""
+    _, reports = _stage(spark, source_dir, "bonus_outbox", n)
+    rows = [(r.batch_no, r.row_count, r.min_key, r.max_key) for r in reports]
+    return spark.createDataFrame(rows, "batch_no int, row_count bigint, min_id bigint, max_id bigint")
+
+
+def next_batch_by_id(spark: SparkSession, source_dir: str, cursor: int = -1, n: int = 1000) -> DataFrame:
+    """The next ``n`` events after an id cursor."""
+    return batches.next_batch_by_id(RawTables.read(spark, source_dir).bonus_outbox, cursor, n)
+
+
+# Default composite cursor of the change-time batch.
+DEFAULT_TS_CURSOR = ("2024-06-01 00:00:00", "")
+
+
+def next_batch_by_ts(spark: SparkSession, source_dir: str, cursor_ts: str = DEFAULT_TS_CURSOR[0],
+                     cursor_key: str = DEFAULT_TS_CURSOR[1], n: int = 1000) -> DataFrame:
+    """The next ``n`` order-document rows after a ``(update_ts, object_id)`` cursor."""
+    return batches.next_batch_by_ts(RawTables.read(spark, source_dir).order_docs,
+                                    _timestamp(cursor_ts), cursor_key, n)
+
+
+def limit_shredded_pages(spark: SparkSession, source_dir: str, cursor_date: str = DEFAULT_TS_CURSOR[0],
+                         cursor_request: str = DEFAULT_TS_CURSOR[1], n: int = 100) -> DataFrame:
+    """Records of the next ``n`` whole delivery pages after a fetch-order cursor."""
+    return batches.limit_shredded_pages(RawTables.read(spark, source_dir).delivery_pages,
+                                        _timestamp(cursor_date), cursor_request, n)
+
+
+def page_by_offset(spark: SparkSession, source_dir: str, offset: int = 100, limit: int = 50,
+                   direction: str = "asc") -> DataFrame:
+    """One slice of delivery records sorted by delivery id, as the API serves it."""
+    return batches.page_by_offset(_wh(spark, source_dir).delivery_records, offset, limit, direction)
+
+
+def rejected_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """API responses that cannot be landed: invalid JSON or not an array."""
+    raw = RawTables.read(spark, source_dir)
+    return (api.rejected_responses(raw.delivery_pages, "deliveries")
+            .unionByName(api.rejected_responses(raw.courier_pages, "couriers")))
+
+
+def _timestamp(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)
