@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.store import TableStore
-from ledgerline.plans import api, documents, marts, reports, sales, staging
+from ledgerline.plans import api, contracts, documents, marts, reports, sales, staging
 from ledgerline.plans.staging import STAGED_SCHEMAS
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import work_dir
@@ -296,3 +296,53 @@ def rejected_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _timestamp(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
+
+
+# Data contracts.
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required fields that are null or missing in the records the warehouse would load."""
+    return contracts.check_not_null(_wh(spark, source_dir))
+
+
+def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside the allowed ranges."""
+    return contracts.check_ranges(_wh(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys that name several things."""
+    return contracts.check_unique(_wh(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References to parents the warehouse does not hold."""
+    return contracts.check_foreign_keys(_wh(spark, source_dir))
+
+
+def coerce_typed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payloads and values that do not fit their declared types."""
+    return contracts.coerce_typed_rows(_wh(spark, source_dir))
+
+
+def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loyalty measures of sale lines with absent keys filled with zero."""
+    return contracts.apply_defaults(_wh(spark, source_dir).winning_lines)
+
+
+def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation counts per check and category."""
+    wh = _wh(spark, source_dir)
+    return contracts.data_quality_summary(contracts.check_not_null(wh), contracts.check_ranges(wh),
+                                          contracts.check_unique(wh), contracts.check_foreign_keys(wh),
+                                          contracts.coerce_typed_rows(wh))
+
+
+def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dimension's natural keys with their surrogate ids."""
+    return contracts.surrogate_keys(_wh(spark, source_dir))
+
+
+def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys whose surrogate id collides within their dimension."""
+    return contracts.surrogate_collisions(contracts.surrogate_keys(_wh(spark, source_dir)))

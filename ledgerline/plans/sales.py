@@ -67,7 +67,7 @@ def winning_lines(elements: DataFrame) -> DataFrame:
     """
     keyed = elements.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     return latest_per_key(keyed, ["order_id", "product_id"], ["event_id", "position"],
-                          list(LINE_VALUES))
+                          list(LINE_VALUES) + ["bonus_payment_raw", "bonus_grant_raw"])
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
