@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.store import TableStore
 from ledgerline.plans import api, contracts, documents, marts, reports, sales, staging
+from ledgerline.plans.incremental import SalesLoader
 from ledgerline.plans.staging import STAGED_SCHEMAS
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import work_dir
 from ledgerline.sources import batches
+from ledgerline.streaming import jobs as streams
 from ledgerline.sources.tables import DOCUMENT_TABLES, RAW_SCHEMAS, RawTables
 
 # Default settlement day of the settlement jobs.
@@ -346,3 +348,58 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural keys whose surrogate id collides within their dimension."""
     return contracts.surrogate_collisions(contracts.surrogate_keys(_wh(spark, source_dir)))
+
+
+# Late lines, streams and the full rebuild.
+
+# Default moment at which the input is cut for the late-lines report.
+DEFAULT_CUTOFF = "2025-01-01 00:00:00"
+
+
+def late_arriving_sales(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Paid lines that could not enter the fact by ``cutoff``, and which parents were missing."""
+    wh = Warehouse(RawTables.read(spark, source_dir).arrived_before(_timestamp(cutoff)))
+    return sales.unresolved_lines(sales.complete_lines(wh.winning_lines), wh.dim_orders, wh.dim_products,
+                                  wh.qualifying_deliveries, wh.dim_couriers, wh.delivery_records)
+
+
+def _stream_setup(spark: SparkSession, name: str) -> tuple[TableStore, str]:
+    root = work_dir(spark, name)
+    return TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+
+
+def stream_outbox_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The event log staged from a stream of its landed files."""
+    store, checkpoint = _stream_setup(spark, "stream-outbox")
+    stream = streams.table_stream(spark, source_dir, "bonus_outbox", file_pattern="bonus_outbox*.parquet")
+    return streams.stream_outbox_events(stream, store, checkpoint)
+
+
+def stream_document_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order documents staged from a stream of versions, latest per document."""
+    store, checkpoint = _stream_setup(spark, "stream-documents")
+    stream = streams.table_stream(spark, source_dir, "order_docs", file_pattern="order_docs*.parquet")
+    return streams.stream_document_changes(stream, store, checkpoint)
+
+
+def stream_delivery_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivery dimension maintained from a stream of API responses."""
+    store, checkpoint = _stream_setup(spark, "stream-deliveries")
+    stream = streams.table_stream(spark, source_dir, "delivery_pages", file_pattern="delivery_pages*.parquet")
+    return streams.stream_delivery_pages(stream, store, checkpoint)
+
+
+def stream_courier_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The courier dimension maintained from a stream of API responses."""
+    store, checkpoint = _stream_setup(spark, "stream-couriers")
+    stream = streams.table_stream(spark, source_dir, "courier_pages", file_pattern="courier_pages*.parquet")
+    return streams.stream_courier_pages(stream, store, checkpoint)
+
+
+def stream_sales_fact(spark: SparkSession, source_dir: str, events_per_batch: int | None = None) -> DataFrame:
+    """The sales fact maintained from streams of all six inputs."""
+    store, checkpoint = _stream_setup(spark, "stream-sales")
+    inputs = {t: streams.table_stream(spark, source_dir, t, file_pattern=f"{t}*.parquet")
+              for t in streams.SALES_INPUTS}
+    return streams.stream_sales_fact(streams.sales_stream(spark, inputs), SalesLoader(store), checkpoint,
+                                     events_per_batch)

@@ -65,9 +65,14 @@ class Warehouse:
     def dim_timestamps(self) -> DataFrame:
         return dimensions.dim_timestamps(self.order_fields)
 
+    @cached_property
+    def restaurant_versions(self) -> DataFrame:
+        """Every restaurant document version; menus are read from all of them."""
+        return self.raw.restaurant_docs
+
     @cached_property
     def picked_menu_elements(self) -> DataFrame:
-        return dimensions.picked_menu_elements(self.raw.restaurant_docs, self.dim_restaurants)
+        return dimensions.picked_menu_elements(self.restaurant_versions, self.dim_restaurants)
 
     @cached_property
     def dim_products(self) -> DataFrame:

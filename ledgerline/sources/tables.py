@@ -64,6 +64,10 @@ class RawTables:
     def read(cls, spark: SparkSession, source_dir: str) -> "RawTables":
         return cls(**{f.name: read_table(spark, source_dir, f.name) for f in fields(cls)})
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "RawTables":
+        return cls(**{f.name: spark.createDataFrame([], RAW_SCHEMAS[f.name]) for f in fields(cls)})
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
