@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.store import TableStore
-from ledgerline.plans import api, contracts, documents, marts, reports, sales, staging
+from ledgerline.plans import api, contracts, documents, marts, rebuild, reports, sales, staging
 from ledgerline.plans.incremental import SalesLoader
 from ledgerline.plans.staging import STAGED_SCHEMAS
 from ledgerline.plans.warehouse import Warehouse
@@ -403,3 +403,9 @@ def stream_sales_fact(spark: SparkSession, source_dir: str, events_per_batch: in
               for t in streams.SALES_INPUTS}
     return streams.stream_sales_fact(streams.sales_stream(spark, inputs), SalesLoader(store), checkpoint,
                                      events_per_batch)
+
+
+def warehouse_rebuild(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild staging, dimensions, fact and marts from the raw tables; rows written per table."""
+    store = _store(spark, "rebuild")
+    return rebuild.rebuild(RawTables.read(spark, source_dir), store, as_of)

@@ -60,7 +60,11 @@ def courier_ledger(totals: DataFrame, deliveries: DataFrame, couriers: DataFrame
     tip is counted once per line, and the tier's floor applies once to the
     month's total. ``keep_tier`` adds the payout tier the row was paid at.
     """
-    per_order = _courier_orders(totals, deliveries)
+    return courier_ledger_from_orders(_courier_orders(totals, deliveries), couriers, keep_tier)
+
+
+def courier_ledger_from_orders(per_order: DataFrame, couriers: DataFrame, keep_tier: bool = False) -> DataFrame:
+    """The ledger from order-grain rows (courier, month, total, lines, rate, tip)."""
     monthly = (per_order.groupBy("courier_id", "settlement_year", "settlement_month")
                .agg(F.count(F.lit(1)).alias("orders_count"),
                     F.sum("total").alias("total"),
@@ -84,6 +88,11 @@ def courier_ledger(totals: DataFrame, deliveries: DataFrame, couriers: DataFrame
                     *([tier.alias("tier")] if keep_tier else [])))
 
 
+def courier_orders(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Order-grain ledger input: courier, month, total, lines, rate and tip of each order."""
+    return _courier_orders(totals, deliveries)
+
+
 def courier_ledger_per_order(totals: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
     """Monthly courier payout as the written rules state it.
 
@@ -157,9 +166,13 @@ def _with_restaurant(df: DataFrame, restaurants: DataFrame) -> DataFrame:
 def settlement_report(totals: DataFrame, restaurants: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Daily restaurant settlement for the trailing calendar month up to ``as_of``."""
     first, last = settlement_window(as_of)
+    return settlement_from_orders(totals.where(F.to_date("order_ts").between(first, last)), restaurants)
+
+
+def settlement_from_orders(totals: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Daily settlement rows from order-grain totals, one per restaurant and order date."""
     day = F.to_date("order_ts")
-    daily = (totals.where(day.between(first, last))
-             .groupBy("restaurant_key", day.alias("settlement_date"))
+    daily = (totals.groupBy("restaurant_key", day.alias("settlement_date"))
              .agg(*_settlement_sums()))
     return (_with_restaurant(daily, restaurants)
             .select(F.col("restaurant_sk").cast("string").alias("restaurant_id"), "restaurant_key",

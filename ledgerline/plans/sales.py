@@ -158,3 +158,8 @@ def unresolved_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     return (joined.select("event_id", F.col("order_id").alias("order_key"), "product_id",
                           missing.alias("missing"))
             .where(F.size("missing") > 0))
+
+
+def backfill_stored_fact(store, name: str, bridge: DataFrame) -> DataFrame:
+    """Fill the links of a stored fact from the bridge and store the result as its next version."""
+    return store.write(name, backfill_links(store.read(name), bridge))

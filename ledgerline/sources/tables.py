@@ -82,3 +82,12 @@ class RawTables:
         bound = F.lit(cutoff).cast("timestamp_ntz")
         return replace(self, **{name: self.table(name).where(F.col(c) >= bound)
                                 for name, c in ARRIVAL_COLUMN.items()})
+
+
+def read_with_schema(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """Read Parquet folders written under older and newer schemas as one table.
+
+    Columns that a folder lacks (for example nullable columns added later)
+    read as NULL; every other value is unchanged.
+    """
+    return spark.read.schema(schema).parquet(*paths)
