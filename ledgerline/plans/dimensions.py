@@ -36,11 +36,16 @@ def user_fields(latest_users: DataFrame) -> DataFrame:
 
 
 def dim_users(latest_users: DataFrame) -> DataFrame:
-    """One row per user: payload ``_id``, name and login exactly as given."""
+    """One row per user: payload ``_id``, name and login exactly as given.
+
+    Documents are keyed by ``object_id`` but users by the payload ``_id``. When
+    the latest versions of two documents name the same ``_id``, the one with
+    the greater ``(update_ts, object_id)`` describes the user.
+    """
     ok = (user_fields(latest_users)
           .where(F.col("user_id").isNotNull() & F.col("user_name").isNotNull()
                  & F.col("user_login").isNotNull()))
-    one = latest_per_key(ok, ["user_id"], ["update_ts", "object_value"], ["user_name", "user_login"])
+    one = latest_per_key(ok, ["user_id"], ["update_ts", "object_id"], ["user_name", "user_login"])
     return one.select(surrogate_id("user_id").alias("id"), "user_id", "user_name", "user_login")
 
 
@@ -61,11 +66,15 @@ def restaurant_fields(latest_restaurants: DataFrame) -> DataFrame:
 
 
 def dim_restaurants(latest_restaurants: DataFrame) -> DataFrame:
-    """One row per restaurant; valid from the document's own change time."""
+    """One row per restaurant; valid from the document's own change time.
+
+    As for users, two documents naming one ``_id`` resolve to the greater
+    ``(update_ts, object_id)``.
+    """
     ok = (restaurant_fields(latest_restaurants)
           .where(F.col("restaurant_id").isNotNull() & F.col("restaurant_name").isNotNull()
                  & F.col("active_from").isNotNull()))
-    one = latest_per_key(ok, ["restaurant_id"], ["update_ts", "object_value"],
+    one = latest_per_key(ok, ["restaurant_id"], ["update_ts", "object_id"],
                          ["restaurant_name", "active_from"])
     return one.select(surrogate_id("restaurant_id").alias("id"), "restaurant_id", "restaurant_name",
                       "active_from", open_end().alias("active_to"))
@@ -106,7 +115,10 @@ def dim_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame,
     No status filter: an unfinished order that shares its second with a
     finished one is present.
     """
-    known = (orders.where(F.col("order_key").isNotNull())
+    # Two documents naming one order _id resolve to the greater (update_ts, object_id).
+    one = latest_per_key(orders.where(F.col("order_key").isNotNull()), ["order_key"],
+                         ["update_ts", "object_id"], ["order_status", "user_key", "restaurant_key", "order_ts"])
+    known = (one
              .join(users.select(F.col("user_id").alias("user_key")), "user_key", "left_semi")
              .join(broadcast_if_small(restaurants.select(F.col("restaurant_id").alias("restaurant_key"))),
                    "restaurant_key", "left_semi")

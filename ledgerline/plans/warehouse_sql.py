@@ -48,22 +48,26 @@ user_latest AS {_latest('user_docs')},
 restaurant_latest AS {_latest('restaurant_docs')},
 order_latest AS {_latest('order_docs')},
 dim_users AS (
-  SELECT * FROM (
-    SELECT json_extract_string(object_value, '$._id') AS user_id,
-           json_extract_string(object_value, '$.name') AS user_name,
-           json_extract_string(object_value, '$.login') AS user_login
-    FROM user_latest)
-  WHERE user_id IS NOT NULL AND user_name IS NOT NULL AND user_login IS NOT NULL),
+  SELECT user_id, user_name, user_login FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY update_ts DESC, object_id DESC) AS rn FROM (
+      SELECT object_id, update_ts, json_extract_string(object_value, '$._id') AS user_id,
+             json_extract_string(object_value, '$.name') AS user_name,
+             json_extract_string(object_value, '$.login') AS user_login
+      FROM user_latest)
+    WHERE user_id IS NOT NULL AND user_name IS NOT NULL AND user_login IS NOT NULL)
+  WHERE rn = 1),
 dim_restaurants AS (
-  SELECT * FROM (
-    SELECT json_extract_string(object_value, '$._id') AS restaurant_id,
-           json_extract_string(object_value, '$.name') AS restaurant_name,
-           {_timestamp('object_value', '$.update_ts', _WHOLE_SECONDS)} AS active_from,
-           TIMESTAMP '2099-12-31 00:00:00' AS active_to
-    FROM restaurant_latest)
-  WHERE restaurant_id IS NOT NULL AND restaurant_name IS NOT NULL AND active_from IS NOT NULL),
+  SELECT restaurant_id, restaurant_name, active_from, active_to FROM (
+    SELECT *, row_number() OVER (PARTITION BY restaurant_id ORDER BY update_ts DESC, object_id DESC) AS rn FROM (
+      SELECT object_id, update_ts, json_extract_string(object_value, '$._id') AS restaurant_id,
+             json_extract_string(object_value, '$.name') AS restaurant_name,
+             {_timestamp('object_value', '$.update_ts', _WHOLE_SECONDS)} AS active_from,
+             TIMESTAMP '2099-12-31 00:00:00' AS active_to
+      FROM restaurant_latest)
+    WHERE restaurant_id IS NOT NULL AND restaurant_name IS NOT NULL AND active_from IS NOT NULL)
+  WHERE rn = 1),
 order_fields AS (
-  SELECT json_extract_string(object_value, '$._id') AS order_key,
+  SELECT object_id, update_ts, json_extract_string(object_value, '$._id') AS order_key,
          json_extract_string(object_value, '$.final_status') AS order_status,
          json_extract_string(object_value, '$.user.id') AS user_key,
          json_extract_string(object_value, '$.restaurant.id') AS restaurant_key,
@@ -73,8 +77,10 @@ dim_timestamps AS (
   SELECT DISTINCT order_ts AS ts FROM order_fields
   WHERE order_status IN ('CLOSED', 'CANCELLED') AND order_ts IS NOT NULL),
 dim_orders AS (
-  SELECT order_key, order_status, user_key, restaurant_key, order_ts FROM order_fields
-  WHERE order_key IS NOT NULL
+  SELECT order_key, order_status, user_key, restaurant_key, order_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_key ORDER BY update_ts DESC, object_id DESC) AS rn
+    FROM order_fields WHERE order_key IS NOT NULL)
+  WHERE rn = 1
     AND user_key IN (SELECT user_id FROM dim_users)
     AND restaurant_key IN (SELECT restaurant_id FROM dim_restaurants)
     AND order_ts IN (SELECT ts FROM dim_timestamps)),
