@@ -94,21 +94,23 @@ def string(value: Column, path: str) -> Column:
 
 def integer(value: Column, path: str) -> Column:
     """An integer given as a JSON integer or as quoted decimal digits."""
-    k = kind(value, path)
-    s = text(value, path)
+    n = node(value, path)
+    k = F.schema_of_variant(n)
+    s = F.try_variant_get(n, "$", "string")
     return (
-        F.when(k.isin(*_INTEGER_TYPES), F.try_variant_get(value, path, "int"))
+        F.when(k.isin(*_INTEGER_TYPES), F.try_variant_get(n, "$", "int"))
         .when((k == "STRING") & F.regexp_like(s, F.lit(r"^[0-9]{1,9}$")), s.try_cast("int"))
     )
 
 
 def money(value: Column, path: str) -> Column:
     """A JSON number with at most two decimals, as ``decimal(14,2)``."""
-    k = kind(value, path)
+    n = node(value, path)
+    k = F.schema_of_variant(n)
     exact = k.isin(*_INTEGER_TYPES) | F.regexp_like(k, F.lit(r"^DECIMAL\([0-9]+,[012]\)$"))
-    as_double = F.try_variant_get(value, path, "double")
+    as_double = F.try_variant_get(n, "$", "double")
     whole_cents = (k == "DOUBLE") & (F.round(as_double, 2) == as_double)
-    return F.when(exact | whole_cents, F.try_variant_get(value, path, MONEY))
+    return F.when(exact | whole_cents, F.try_variant_get(n, "$", MONEY))
 
 
 def timestamp(value: Column, path: str, fraction: bool = False) -> Column:
@@ -125,3 +127,36 @@ def timestamp_text(s: Column, fraction: bool = False) -> Column:
 def missing(raw_text: Column) -> Column:
     """True when a value's raw JSON text shows it absent or null."""
     return raw_text.isNull() | (raw_text == "null")
+
+
+def absent_or_null(value: Column, path: str) -> Column:
+    """True when the value at a path is absent or JSON null (no text is built)."""
+    n = node(value, path)
+    return n.isNull() | F.coalesce(F.is_variant_null(n), F.lit(False))
+
+
+def absent(value: Column, path: str) -> Column:
+    """True when the key at a path is absent (an explicit JSON null is present)."""
+    return node(value, path).isNull()
+
+
+def parsed(df, text_col: str, opener: str = "{", name: str = "_v"):
+    """``df`` with the variant of ``text_col`` in column ``name``, keeping only rows whose
+    text parses as a JSON object (``opener`` '{') or array ('[').
+
+    The text is parsed once; later columns read fields from the variant.
+    """
+    with_value = df.withColumn(name, parse(text_col))
+    return with_value.where(F.col(name).isNotNull() & starts_as(text_col, opener))
+
+
+def checked(value: Column, path: str, typed: Column, prefix: str) -> list[Column]:
+    """A typed value with its checks: ``prefix``, ``prefix_missing`` and ``prefix_raw``.
+
+    ``prefix_missing`` is true when the value is absent or JSON null;
+    ``prefix_raw`` holds the value's JSON text only when it is present but
+    does not convert, so the text is built for rejects alone.
+    """
+    gone = absent_or_null(value, path)
+    return [typed.alias(prefix), gone.alias(f"{prefix}_missing"),
+            F.when(~gone & typed.isNull(), raw(value, path)).alias(f"{prefix}_raw")]

@@ -39,8 +39,8 @@ def staged_pages(pages: DataFrame) -> DataFrame:
     ``request_id`` and ``request_date`` come from the latest fetch of the body
     (ties: greatest request id); ``record_count`` is the number of records.
     """
-    parsed = J.parse("response")
-    bodies = (array_pages(pages)
+    parsed = F.col("_v")
+    bodies = (J.parsed(pages.select(*PAGE_COLUMNS), "response", "[")
               .select("request_id", "request_date",
                       J.canonical(parsed).alias("body"),
                       F.array_size(J.array_of(parsed, "$")).alias("record_count"))
@@ -59,14 +59,17 @@ def merge_pages(staged: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per record of every array response: request, position and the record."""
-    return (array_pages(pages)
+    """One row per record of every array response: request, position and the record.
+
+    Each response is parsed once.
+    """
+    return (J.parsed(pages.select(*PAGE_COLUMNS), "response", "[")
             .select("request_id", "request_date",
-                    F.posexplode(J.array_of(J.parse("response"), "$")).alias("position", "record")))
+                    F.posexplode(J.array_of(F.col("_v"), "$")).alias("position", "record")))
 
 
 def delivery_fields(elements: DataFrame) -> DataFrame:
-    """Typed and raw fields of delivery records."""
+    """Typed delivery record fields with their checks."""
     r = F.col("record")
     return elements.select(
         "request_id", "request_date", "position",
@@ -74,26 +77,23 @@ def delivery_fields(elements: DataFrame) -> DataFrame:
         J.text(r, "$.order_id").alias("order_id"),
         J.text(r, "$.courier_id").alias("courier_id"),
         J.text(r, "$.address").alias("address"),
-        J.timestamp(r, "$.delivery_ts", fraction=True).alias("delivery_ts"),
-        J.integer(r, "$.rate").alias("rate"),
-        J.money(r, "$.sum").alias("sum"),
-        J.money(r, "$.tip_sum").alias("tip_sum"),
+        *J.checked(r, "$.delivery_ts", J.timestamp(r, "$.delivery_ts", fraction=True), "delivery_ts"),
+        *J.checked(r, "$.rate", J.integer(r, "$.rate"), "rate"),
+        *J.checked(r, "$.sum", J.money(r, "$.sum"), "sum"),
+        *J.checked(r, "$.tip_sum", J.money(r, "$.tip_sum"), "tip_sum"),
         J.text(r, "$.delivery_ts").alias("delivery_ts_text"),
         J.text(r, "$.rate").alias("rate_text"),
-        J.raw(r, "$.delivery_ts").alias("delivery_ts_raw"),
-        J.raw(r, "$.rate").alias("rate_raw"),
-        J.raw(r, "$.sum").alias("sum_raw"),
-        J.raw(r, "$.tip_sum").alias("tip_sum_raw"),
-        J.raw(r, "$.address").alias("address_raw"),
-        J.raw(r, "$.order_id").alias("order_id_raw"),
-        J.raw(r, "$.courier_id").alias("courier_id_raw"),
+        J.absent_or_null(r, "$.address").alias("address_missing"),
+        J.absent_or_null(r, "$.order_id").alias("order_id_missing"),
+        J.absent_or_null(r, "$.courier_id").alias("courier_id_missing"),
     )
 
 
 DELIVERY_RECORD_COLUMNS = (
     "order_id", "courier_id", "address", "delivery_ts", "rate", "sum", "tip_sum",
-    "delivery_ts_text", "rate_text", "delivery_ts_raw", "rate_raw", "sum_raw", "tip_sum_raw",
-    "address_raw", "order_id_raw", "courier_id_raw",
+    "delivery_ts_text", "rate_text", "delivery_ts_missing", "rate_missing", "sum_missing", "tip_sum_missing",
+    "address_missing", "order_id_missing", "courier_id_missing",
+    "delivery_ts_raw", "rate_raw", "sum_raw", "tip_sum_raw",
 )
 
 
@@ -115,10 +115,10 @@ def courier_records(pages: DataFrame) -> DataFrame:
               .select("request_id", "request_date", "position",
                       J.text(r, "$._id").alias("courier_id"),
                       J.text(r, "$.name").alias("courier_name"),
-                      J.raw(r, "$.name").alias("name_raw"))
+                      J.absent_or_null(r, "$.name").alias("name_missing"))
               .where(F.col("courier_id").isNotNull()))
     return latest_per_key(fields, ["courier_id"], ["request_date", "request_id", "position"],
-                          ["courier_name", "name_raw"])
+                          ["courier_name", "name_missing"])
 
 
 def conflicting_deliveries(pages: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ def _product_key() -> Column:
 def check_not_null(wh: Warehouse) -> DataFrame:
     """Required fields that are missing or JSON null in the records the warehouse would load."""
     m = J.missing
+    c = F.col
     users = wh.latest_users.select("object_id", J.parse("object_value").alias("v"))
     restaurants = wh.latest_restaurants.select("object_id", J.parse("object_value").alias("v"))
     v = F.col("v")
@@ -50,25 +51,25 @@ def check_not_null(wh: Warehouse) -> DataFrame:
         _flags(restaurants, "restaurant", F.col("object_id"),
                {"_id": m(J.raw(v, "$._id")), "name": m(J.raw(v, "$.name")),
                 "update_ts": m(J.raw(v, "$.update_ts"))}, "field"),
-        _flags(wh.order_fields, "order", F.col("object_id"),
-               {"_id": F.col("order_key").isNull(), "date": m(F.col("date_raw")),
-                "final_status": m(F.col("final_status_raw")), "restaurant.id": m(F.col("restaurant_raw")),
-                "user.id": m(F.col("user_raw"))}, "field"),
+        _flags(wh.order_fields, "order", c("object_id"),
+               {"_id": c("order_key").isNull(), "date": c("date_missing"),
+                "final_status": c("final_status_missing"), "restaurant.id": c("restaurant_missing"),
+                "user.id": c("user_missing")}, "field"),
         _flags(wh.picked_menu_elements, "product", _product_key(),
-               {"_id": F.col("product_id").isNull(), "name": m(F.col("name_raw")),
-                "price": m(F.col("price_raw"))}, "field"),
-        _flags(wh.delivery_records, "delivery", F.col("delivery_id"),
-               {"delivery_id": F.col("delivery_id").isNull(), "order_id": m(F.col("order_id_raw")),
-                "courier_id": m(F.col("courier_id_raw")), "delivery_ts": m(F.col("delivery_ts_raw")),
-                "rate": m(F.col("rate_raw")), "sum": m(F.col("sum_raw")), "tip_sum": m(F.col("tip_sum_raw")),
-                "address": m(F.col("address_raw"))}, "field"),
-        _flags(wh.courier_records, "courier", F.col("courier_id"),
-               {"_id": F.col("courier_id").isNull(), "name": m(F.col("name_raw"))}, "field"),
+               {"_id": c("product_id").isNull(), "name": c("name_missing"),
+                "price": c("product_price_missing")}, "field"),
+        _flags(wh.delivery_records, "delivery", c("delivery_id"),
+               {"delivery_id": c("delivery_id").isNull(), "order_id": c("order_id_missing"),
+                "courier_id": c("courier_id_missing"), "delivery_ts": c("delivery_ts_missing"),
+                "rate": c("rate_missing"), "sum": c("sum_missing"), "tip_sum": c("tip_sum_missing"),
+                "address": c("address_missing")}, "field"),
+        _flags(wh.courier_records, "courier", c("courier_id"),
+               {"_id": c("courier_id").isNull(), "name": c("name_missing")}, "field"),
         _flags(wh.payment_elements, "sale_line", _sale_key(),
-               {"product_id": m(F.col("product_id_raw")), "quantity": m(F.col("quantity_raw")),
-                "price": m(F.col("price_raw")), "product_cost": m(F.col("product_cost_raw")),
-                "bonus_payment": m(F.col("bonus_payment_raw")), "bonus_grant": m(F.col("bonus_grant_raw")),
-                "order_id": m(F.col("order_id_raw"))}, "field"),
+               {"product_id": c("product_id_missing"), "quantity": c("count_missing"),
+                "price": c("price_missing"), "product_cost": c("total_sum_missing"),
+                "bonus_payment": c("bonus_payment_missing"), "bonus_grant": c("bonus_grant_missing"),
+                "order_id": c("order_id_missing")}, "field"),
     ]
     return _union(parts).distinct()
 
@@ -137,18 +138,17 @@ def coerce_typed_rows(wh: Warehouse) -> DataFrame:
         return df.select(F.lit(source).alias("source"), c(key).cast("string").alias("record_key"),
                          F.lit("_json").alias("field"), F.lit(None).cast("string").alias("raw"))
 
-    def values(df: DataFrame, source: str, key: Column, fields: dict[str, tuple[str, str]]) -> DataFrame:
-        """``fields``: reported name -> (typed column, raw column)."""
+    def values(df: DataFrame, source: str, key: Column, fields: dict[str, str]) -> DataFrame:
+        """``fields``: reported name -> column holding the JSON text of values that do not convert."""
         rows = [df.select(F.lit(source).alias("source"), key.alias("record_key"), F.lit(name).alias("field"),
                           c(raw_col).alias("raw"))
-                .where(~J.missing(c(raw_col)) & c(typed).isNull())
-                for name, (typed, raw_col) in fields.items()]
+                .where(c(raw_col).isNotNull())
+                for name, raw_col in fields.items()]
         return _union(rows)
 
     v = F.col("v")
     restaurants = (wh.latest_restaurants.select("object_id", J.parse("object_value").alias("v"))
-                   .select("object_id", J.timestamp(v, "$.update_ts").alias("ts"),
-                           J.raw(v, "$.update_ts").alias("ts_raw")))
+                   .select("object_id", *J.checked(v, "$.update_ts", J.timestamp(v, "$.update_ts"), "ts")))
     menu = wh.picked_menu_elements.join(
         wh.dim_restaurants.select(c("restaurant_id").alias("restaurant_key")), "restaurant_key", "left_semi")
     parts = [
@@ -156,17 +156,14 @@ def coerce_typed_rows(wh: Warehouse) -> DataFrame:
         payloads(documents.rejected_versions(raw.restaurant_docs), "restaurant_docs", "object_id"),
         payloads(documents.rejected_versions(raw.user_docs), "user_docs", "object_id"),
         payloads(sales.rejected_events(raw.bonus_outbox), "bonus_outbox", "event_id"),
-        values(wh.order_fields, "order_docs", c("object_id"), {"date": ("order_ts", "date_raw")}),
-        values(restaurants, "restaurant_docs", c("object_id"), {"update_ts": ("ts", "ts_raw")}),
-        values(menu, "restaurant_docs", c("restaurant_key"), {"price": ("product_price", "price_raw")}),
+        values(wh.order_fields, "order_docs", c("object_id"), {"date": "date_raw"}),
+        values(restaurants, "restaurant_docs", c("object_id"), {"update_ts": "ts_raw"}),
+        values(menu, "restaurant_docs", c("restaurant_key"), {"price": "product_price_raw"}),
         values(wh.delivery_records, "delivery_pages", c("delivery_id"),
-               {"delivery_ts": ("delivery_ts", "delivery_ts_raw"), "rate": ("rate", "rate_raw"),
-                "sum": ("sum", "sum_raw"), "tip_sum": ("tip_sum", "tip_sum_raw")}),
+               {"delivery_ts": "delivery_ts_raw", "rate": "rate_raw", "sum": "sum_raw", "tip_sum": "tip_sum_raw"}),
         values(wh.payment_elements, "bonus_outbox", c("event_id").cast("string"),
-               {"quantity": ("count", "quantity_raw"), "price": ("price", "price_raw"),
-                "product_cost": ("total_sum", "product_cost_raw"),
-                "bonus_payment": ("bonus_payment", "bonus_payment_raw"),
-                "bonus_grant": ("bonus_grant", "bonus_grant_raw")}),
+               {"quantity": "count_raw", "price": "price_raw", "product_cost": "total_sum_raw",
+                "bonus_payment": "bonus_payment_raw", "bonus_grant": "bonus_grant_raw"}),
     ]
     return _union(parts).distinct()
 
@@ -178,8 +175,8 @@ def apply_defaults(winning: DataFrame) -> DataFrame:
     ``defaulted`` names the keys that were filled.
     """
     zero = F.lit(0).cast("decimal(14,2)")
-    absent_paid = F.col("bonus_payment_raw").isNull()
-    absent_granted = F.col("bonus_grant_raw").isNull()
+    absent_paid = F.col("bonus_payment_absent")
+    absent_granted = F.col("bonus_grant_absent")
     return winning.select(
         "event_id", "product_id",
         F.when(absent_paid, zero).otherwise(F.col("bonus_payment")).alias("bonus_payment"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import json as J
 from ledgerline.functions.keys import surrogate_id
 from ledgerline.operators.latest import broadcast_if_small, latest_per_key
+from ledgerline.plans import documents
 from ledgerline.plans.documents import valid_versions
 
 # Upper bound of an open validity interval.
@@ -80,19 +81,33 @@ def dim_restaurants(latest_restaurants: DataFrame) -> DataFrame:
                       "active_from", open_end().alias("active_to"))
 
 
-def order_fields(latest_orders: DataFrame) -> DataFrame:
-    v = J.parse("object_value")
-    return latest_orders.select(
-        "object_id", "update_ts",
+ORDER_FIELDS = ("order_key", "order_status", "user_key", "restaurant_key", "order_ts", "date_missing",
+                "date_raw", "final_status_missing", "user_missing", "restaurant_missing")
+
+
+def order_fields(order_docs: DataFrame) -> DataFrame:
+    """Fields of each order document's latest usable version.
+
+    Each version's text is parsed once, for both the validity check and the
+    fields; the latest version per ``object_id`` is then chosen as in
+    ``documents.latest_versions``. Works on raw versions and on a set that
+    already holds one latest version per document.
+    """
+    v = F.col("_v")
+    versions = J.parsed(order_docs.select(*documents.DOCUMENT_COLUMNS), "object_value").select(
+        "object_id", "update_ts", "object_value",
         J.text(v, "$._id").alias("order_key"),
         J.text(v, "$.final_status").alias("order_status"),
         J.text(v, "$.user.id").alias("user_key"),
         J.text(v, "$.restaurant.id").alias("restaurant_key"),
-        J.timestamp(v, "$.date").alias("order_ts"),
-        J.raw(v, "$.date").alias("date_raw"),
-        J.raw(v, "$.final_status").alias("final_status_raw"),
-        J.raw(v, "$.user.id").alias("user_raw"),
-        J.raw(v, "$.restaurant.id").alias("restaurant_raw"))
+        *J.checked(v, "$.date", J.timestamp(v, "$.date"), "order_ts"),
+        J.absent_or_null(v, "$.final_status").alias("final_status_missing"),
+        J.absent_or_null(v, "$.user.id").alias("user_missing"),
+        J.absent_or_null(v, "$.restaurant.id").alias("restaurant_missing"))
+    versions = versions.withColumnRenamed("order_ts_missing", "date_missing").withColumnRenamed(
+        "order_ts_raw", "date_raw")
+    return latest_per_key(versions, ["object_id"], ["update_ts", "object_value"], list(ORDER_FIELDS)).drop(
+        "object_value")
 
 
 def dim_timestamps(orders: DataFrame) -> DataFrame:
@@ -148,9 +163,8 @@ def menu_elements(restaurant_docs: DataFrame, restaurants: DataFrame) -> DataFra
             .select("restaurant_key", "update_ts", "version_rank", "position",
                     J.text(e, "$._id").alias("product_id"),
                     J.text(e, "$.name").alias("product_name"),
-                    J.money(e, "$.price").alias("product_price"),
-                    J.raw(e, "$.name").alias("name_raw"),
-                    J.raw(e, "$.price").alias("price_raw"))
+                    J.absent_or_null(e, "$.name").alias("name_missing"),
+                    *J.checked(e, "$.price", J.money(e, "$.price"), "product_price"))
             .where(F.col("product_id").isNotNull()))
 
 
@@ -163,7 +177,8 @@ def picked_menu_elements(restaurant_docs: DataFrame, restaurants: DataFrame) ->
     return latest_per_key(menu_elements(restaurant_docs, restaurants),
                           ["restaurant_key", "product_id"],
                           ["update_ts", "version_rank", "position"],
-                          ["product_name", "product_price", "name_raw", "price_raw"])
+                          ["product_name", "product_price", "name_missing", "product_price_missing",
+                           "product_price_raw"])
 
 
 def dim_products(picked: DataFrame) -> DataFrame:

@@ -24,39 +24,39 @@ FACT_COLUMNS = ("order_key", "product_id", "product_restaurant_key", "count", "p
 
 
 def bonus_events(outbox: DataFrame) -> DataFrame:
-    """Payment events whose body parses as a JSON object."""
-    return (outbox.where((F.col("event_type") == BONUS_EVENT) & J.is_object("event_value"))
+    """Payment events (body not yet checked)."""
+    return (outbox.where(F.col("event_type") == BONUS_EVENT)
             .select(F.col("id").alias("event_id"), "event_ts", "event_value"))
 
 
 def rejected_events(outbox: DataFrame) -> DataFrame:
     """Payment events whose body does not parse."""
-    return (outbox.where((F.col("event_type") == BONUS_EVENT) & ~J.is_object("event_value"))
-            .select(F.col("id").alias("event_id"), "event_ts", "event_value"))
+    return bonus_events(outbox).where(~J.is_object("event_value"))
 
 
 def payment_elements(events: DataFrame) -> DataFrame:
-    """One row per product payment element, typed, with raw text for checks."""
-    v = J.parse("event_value")
-    e = F.col("element")
-    exploded = events.select(
+    """One row per product payment element of events whose body parses, typed, with checks.
+
+    Each body is parsed once. ``<field>_missing`` flags absent or null values
+    and ``<field>_raw`` keeps the JSON text of values that do not convert.
+    """
+    v = F.col("_v")
+    exploded = J.parsed(events, "event_value").select(
         "event_id", J.text(v, "$.order_id").alias("order_id"),
-        J.raw(v, "$.order_id").alias("order_id_raw"),
+        J.absent_or_null(v, "$.order_id").alias("order_id_missing"),
         F.posexplode(J.array_of(v, "$.product_payments")).alias("position", "element"))
+    e = F.col("element")
     return exploded.select(
-        "event_id", "order_id", "order_id_raw", "position",
+        "event_id", "order_id", "order_id_missing", "position",
         J.text(e, "$.product_id").alias("product_id"),
-        J.integer(e, "$.quantity").alias("count"),
-        J.money(e, "$.price").alias("price"),
-        J.money(e, "$.product_cost").alias("total_sum"),
-        J.money(e, "$.bonus_payment").alias("bonus_payment"),
-        J.money(e, "$.bonus_grant").alias("bonus_grant"),
-        J.raw(e, "$.product_id").alias("product_id_raw"),
-        J.raw(e, "$.quantity").alias("quantity_raw"),
-        J.raw(e, "$.price").alias("price_raw"),
-        J.raw(e, "$.product_cost").alias("product_cost_raw"),
-        J.raw(e, "$.bonus_payment").alias("bonus_payment_raw"),
-        J.raw(e, "$.bonus_grant").alias("bonus_grant_raw"))
+        J.absent_or_null(e, "$.product_id").alias("product_id_missing"),
+        *J.checked(e, "$.quantity", J.integer(e, "$.quantity"), "count"),
+        *J.checked(e, "$.price", J.money(e, "$.price"), "price"),
+        *J.checked(e, "$.product_cost", J.money(e, "$.product_cost"), "total_sum"),
+        *J.checked(e, "$.bonus_payment", J.money(e, "$.bonus_payment"), "bonus_payment"),
+        *J.checked(e, "$.bonus_grant", J.money(e, "$.bonus_grant"), "bonus_grant"),
+        J.absent(e, "$.bonus_payment").alias("bonus_payment_absent"),
+        J.absent(e, "$.bonus_grant").alias("bonus_grant_absent"))
 
 
 def winning_lines(elements: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def winning_lines(elements: DataFrame) -> DataFrame:
     """
     keyed = elements.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     return latest_per_key(keyed, ["order_id", "product_id"], ["event_id", "position"],
-                          list(LINE_VALUES) + ["bonus_payment_raw", "bonus_grant_raw"])
+                          list(LINE_VALUES) + ["bonus_payment_absent", "bonus_grant_absent"])
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:

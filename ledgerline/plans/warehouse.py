@@ -41,7 +41,7 @@ class Warehouse:
 
     @cached_property
     def order_fields(self) -> DataFrame:
-        return dimensions.order_fields(self.latest_orders)
+        return dimensions.order_fields(self.raw.order_docs)
 
     # API records.
     @cached_property

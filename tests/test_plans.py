@@ -19,7 +19,8 @@ def test_marts_stay_in_the_jvm(spark, sf_small):
 
 def test_event_type_filter_is_pushed_to_the_scan(spark, sf_small):
     plan = _plan(jobs.fact_product_sales(spark, sf_small))
-    assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,bonus_transaction)]" in plan
+    scan = next(line for line in plan.splitlines() if "bonus_outbox.parquet" in line)
+    assert "EqualTo(event_type,bonus_transaction)" in scan.split("PushedFilters: ")[1]
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
