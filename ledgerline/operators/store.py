@@ -7,14 +7,15 @@ highest version that Spark committed (it holds the ``_SUCCESS`` marker). A
 job that dies mid-write leaves an uncommitted folder that readers ignore, and
 its rerun writes the next version. Nothing is ever deleted here.
 
-Cursors live in the same store as the table ``_cursors``, one row per
-workflow. A load writes its data first and its cursor last, so a stop between
-the two replays the batch, and replays are idempotent upserts.
+Cursors live in the same store, as small versioned JSON files under
+``_cursors``. A load writes its data first and its cursor last, so a stop
+between the two replays the batch, and replays are idempotent upserts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,27 +96,64 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
-    # Cursors.
+    # Cursors: a few bytes per workflow, kept as JSON files written through the
+    # cluster file system (write a temporary file, then rename it into place),
+    # so saving or reading a position needs no Spark job.
+    def _cursor_state(self) -> dict[str, dict]:
+        base = self._Path(f"{self.root}/{CURSOR_TABLE}")
+        if not self._fs.exists(base):
+            return {}
+        names = [st.getPath().getName() for st in self._fs.listStatus(base)]
+        done = sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
+        if not done:
+            return {}
+        stream = self._fs.open(self._Path(f"{self.root}/{CURSOR_TABLE}/v={done[-1]}.json"))
+        try:
+            jvm = self.spark.sparkContext._jvm
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
     def cursors(self) -> DataFrame:
-        return self.read(CURSOR_TABLE, CURSOR_SCHEMA)
+        rows = [(w, c.get("last_loaded_id"), _parse_ts(c.get("last_loaded_ts")), c.get("last_loaded_key"),
+                 c.get("last_loaded_offset")) for w, c in self._cursor_state().items()]
+        return self.spark.createDataFrame(rows, CURSOR_SCHEMA)
 
     def cursor(self, workflow: str) -> Cursor | None:
-        rows = self.cursors().where(F.col("workflow_key") == workflow).limit(1).collect()
-        if not rows:
+        c = self._cursor_state().get(workflow)
+        if c is None:
             return None
-        r = rows[0]
-        return Cursor(r["last_loaded_id"], r["last_loaded_ts"], r["last_loaded_key"], r["last_loaded_offset"])
+        return Cursor(c.get("last_loaded_id"), _parse_ts(c.get("last_loaded_ts")), c.get("last_loaded_key"),
+                      c.get("last_loaded_offset"))
 
     def save_cursor(self, workflow: str, cursor: Cursor) -> None:
         self.save_cursors({workflow: cursor})
 
     def save_cursors(self, cursors: dict[str, Cursor]) -> None:
-        """Save several workflows' positions in one write, so they move together."""
-        rows = self.spark.createDataFrame(
-            [(w, c.last_loaded_id, c.last_loaded_ts, c.last_loaded_key, c.last_loaded_offset)
-             for w, c in cursors.items()], CURSOR_SCHEMA)
-        merged = self.cursors().join(rows.select("workflow_key"), "workflow_key", "left_anti").unionByName(rows)
-        self.write(CURSOR_TABLE, merged.coalesce(1))
+        """Save several workflows' positions in one file, so they move together."""
+        state = self._cursor_state()
+        for w, c in cursors.items():
+            state[w] = {"last_loaded_id": c.last_loaded_id,
+                        "last_loaded_ts": c.last_loaded_ts.isoformat() if c.last_loaded_ts else None,
+                        "last_loaded_key": c.last_loaded_key, "last_loaded_offset": c.last_loaded_offset}
+        base = f"{self.root}/{CURSOR_TABLE}"
+        self._fs.mkdirs(self._Path(base))
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._Path(base))]
+        taken = [int(n[2:].split(".")[0]) for n in names if n.startswith("v=") and n[2:].split(".")[0].isdigit()]
+        version = max(taken, default=0) + 1
+        temp = self._Path(f"{base}/_v={version}.json.tmp")
+        out = self._fs.create(temp, False)
+        try:
+            out.write(bytearray(json.dumps(state, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(temp, self._Path(f"{base}/v={version}.json")):
+            raise RuntimeError(f"could not publish cursor version {version}")
+
+
+def _parse_ts(text: str | None) -> dt.datetime | None:
+    return dt.datetime.fromisoformat(text) if text else None
 
 
 def upsert(target: DataFrame | None, changes: DataFrame, keys: list[str],
