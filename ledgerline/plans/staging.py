@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
+from ledgerline.functions.time import ts_lit
 from ledgerline.operators.store import Cursor, TableStore, upsert
 from ledgerline.plans import api, documents
 from ledgerline.sources.batches import after_key, batch_edge, pages_after, through_key
@@ -184,7 +185,7 @@ def cursor_report(store: TableStore, workflows: list[str]) -> DataFrame:
             .select("workflow_key",
                     F.when(is_id, F.coalesce("last_loaded_id", F.lit(DEFAULT_ID).cast("bigint")))
                     .alias("last_loaded_id"),
-                    F.when(is_ts, F.coalesce("last_loaded_ts", F.lit(DEFAULT_TS).cast("timestamp_ntz")))
+                    F.when(is_ts, F.coalesce("last_loaded_ts", ts_lit(DEFAULT_TS)))
                     .alias("last_loaded_ts"),
                     F.when(is_ts, F.col("last_loaded_key")).alias("last_loaded_key"),
                     F.when(is_offset, F.coalesce("last_loaded_offset", F.lit(DEFAULT_OFFSET).cast("bigint")))

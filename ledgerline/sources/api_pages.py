@@ -16,10 +16,12 @@ It must be picklable, since executors call it.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,9 @@ def fetch_pages(spark: SparkSession, fetch: Fetch, store: TableStore, table: str
     Returns the landed responses (request_id, request_date, response, with the
     page's offset) and the offset after the last full page.
     """
+    # The per-partition fetch loop travels to executors by value, so it runs
+    # where only PySpark is installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     offset = start_offset
     waves = 0
     while max_waves is None or waves < max_waves:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
+from ledgerline.functions.time import lit, ts_lit
 from ledgerline.operators.ranking import with_positions
 from ledgerline.plans import api
 
@@ -20,7 +21,7 @@ def after_key(cols: list[str], values: list) -> F.Column:
     """Rows strictly after ``values`` in the lexicographic order of ``cols``."""
     cond = None
     for c, v in reversed(list(zip(cols, values))):
-        col, val = F.col(c), F.lit(v)
+        col, val = F.col(c), lit(v)
         cond = col > val if cond is None else (col > val) | ((col == val) & cond)
     return cond
 
@@ -60,7 +61,7 @@ def next_batch_by_ts(docs: DataFrame, cursor_ts, cursor_key: str | None, n: int)
     rows sharing a time and id but differing in value each count.
     """
     if cursor_key is None:
-        after = F.col("update_ts") > F.lit(cursor_ts).cast("timestamp_ntz")
+        after = F.col("update_ts") > ts_lit(cursor_ts)
     else:
         after = after_key(["update_ts", "object_id"], [cursor_ts, cursor_key])
     return (docs.select("object_id", "update_ts", "object_value").where(after).distinct()
@@ -69,7 +70,7 @@ def next_batch_by_ts(docs: DataFrame, cursor_ts, cursor_key: str | None, n: int)
 
 def pages_after(pages: DataFrame, cursor_date, cursor_request: str | None) -> DataFrame:
     """Pages strictly after ``(cursor_date, cursor_request)`` in fetch order."""
-    date = F.lit(cursor_date).cast("timestamp_ntz")
+    date = ts_lit(cursor_date)
     if cursor_request is None:
         return pages.where(F.col("request_date") > date)
     return pages.where((F.col("request_date") > date)

@@ -12,6 +12,8 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.time import ts_lit
+
 # Declared schema of each raw table.
 RAW_SCHEMAS = {
     "loyalty_ranks": "id int, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)",
@@ -73,13 +75,13 @@ class RawTables:
 
     def arrived_before(self, cutoff) -> "RawTables":
         """The input as it stood at ``cutoff``: rows whose arrival time is earlier."""
-        bound = F.lit(cutoff).cast("timestamp_ntz")
+        bound = ts_lit(cutoff)
         return replace(self, **{name: self.table(name).where(F.col(c) < bound)
                                 for name, c in ARRIVAL_COLUMN.items()})
 
     def arrived_from(self, cutoff) -> "RawTables":
         """Rows arriving at or after ``cutoff``; the loyalty tables are kept whole."""
-        bound = F.lit(cutoff).cast("timestamp_ntz")
+        bound = ts_lit(cutoff)
         return replace(self, **{name: self.table(name).where(F.col(c) >= bound)
                                 for name, c in ARRIVAL_COLUMN.items()})
 
