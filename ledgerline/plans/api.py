@@ -61,11 +61,12 @@ def merge_pages(staged: DataFrame, pages: DataFrame) -> DataFrame:
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per record of every array response: request, position and the record.
 
-    Each response is parsed once.
+    Each response is parsed once. A response that is not an array has nothing
+    to explode, so no filter precedes the parse.
     """
-    return (J.parsed(pages.select(*PAGE_COLUMNS), "response", "[")
+    return (pages.select(*PAGE_COLUMNS)
             .select("request_id", "request_date",
-                    F.posexplode(J.array_of(F.col("_v"), "$")).alias("position", "record")))
+                    F.posexplode(J.array_of(J.parse("response"), "$")).alias("position", "record")))
 
 
 def delivery_fields(elements: DataFrame) -> DataFrame:

@@ -93,9 +93,12 @@ def order_fields(order_docs: DataFrame) -> DataFrame:
     ``documents.latest_versions``. Works on raw versions and on a set that
     already holds one latest version per document.
     """
+    # Usable versions win over unusable ones inside the aggregate, so no
+    # filter precedes the parse; groups whose winner is unusable are dropped.
     v = F.col("_v")
-    versions = J.parsed(order_docs.select(*documents.DOCUMENT_COLUMNS), "object_value").select(
+    versions = order_docs.select(*documents.DOCUMENT_COLUMNS).withColumn("_v", J.parse("object_value")).select(
         "object_id", "update_ts", "object_value",
+        (F.col("_v").isNotNull() & J.starts_as("object_value", "{")).alias("usable"),
         J.text(v, "$._id").alias("order_key"),
         J.text(v, "$.final_status").alias("order_status"),
         J.text(v, "$.user.id").alias("user_key"),
@@ -106,8 +109,8 @@ def order_fields(order_docs: DataFrame) -> DataFrame:
         J.absent_or_null(v, "$.restaurant.id").alias("restaurant_missing"))
     versions = versions.withColumnRenamed("order_ts_missing", "date_missing").withColumnRenamed(
         "order_ts_raw", "date_raw")
-    return latest_per_key(versions, ["object_id"], ["update_ts", "object_value"], list(ORDER_FIELDS)).drop(
-        "object_value")
+    latest = latest_per_key(versions, ["object_id"], ["usable", "update_ts", "object_value"], list(ORDER_FIELDS))
+    return latest.where(F.col("usable")).drop("usable", "object_value")
 
 
 def dim_timestamps(orders: DataFrame) -> DataFrame:

@@ -40,8 +40,10 @@ def payment_elements(events: DataFrame) -> DataFrame:
     Each body is parsed once. ``<field>_missing`` flags absent or null values
     and ``<field>_raw`` keeps the JSON text of values that do not convert.
     """
+    # No filter on the parsed body: a body that does not parse has no array
+    # to explode, and a filter here would be pushed below the spread of the scan.
     v = F.col("_v")
-    exploded = J.parsed(events, "event_value").select(
+    exploded = events.withColumn("_v", J.parse("event_value")).select(
         "event_id", J.text(v, "$.order_id").alias("order_id"),
         J.absent_or_null(v, "$.order_id").alias("order_id_missing"),
         F.posexplode(J.array_of(v, "$.product_payments")).alias("position", "element"))

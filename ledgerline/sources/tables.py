@@ -45,8 +45,23 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """Read one raw table with its declared schema, spread over the cluster's cores.
+
+    Parquet splits a scan at row groups. A table stored as a few large row
+    groups would otherwise be parsed by a few tasks while the other cores wait,
+    so when the scan yields fewer splits than the default parallelism its rows
+    are dealt round-robin across that many partitions. Large tables, stored as
+    many files or row groups, are read as they are. Parsing steps keep their
+    filters after the parse, so the parse itself stays on the spread rows.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 @dataclass(frozen=True)
