@@ -1,12 +1,14 @@
 """Surrogate keys for dimensions.
 
-A dimension's surrogate id is a 63-bit hash of its natural key. It is a pure
-function of the key, so reruns, batch splits and partitioning all give a key
-the same id without any lookup, sequence or single-partition numbering.
-Composite keys hash each part separately, so ``('a/b', 'c')`` and
-``('a', 'b/c')`` differ. Collisions are possible in principle and are reported
-by the surrogate key check; ``ledgerline.operators.merge.assign_ids`` resolves
-one against ids already stored.
+A dimension's surrogate id is the first 60 bits of the MD5 digest of its
+natural key text, as a non-negative bigint. It is a pure function of the key,
+so reruns, batch splits and partitioning all give a key the same id without
+any lookup, sequence or single-partition numbering, and any engine with MD5
+computes the same value. A composite key is the text of its parts joined by
+'/'. Collisions are possible in principle (about 0.4% odds for one collision
+among 10^8 keys) and are reported by the surrogate key check;
+``ledgerline.operators.merge.assign_ids`` resolves one against ids already
+stored by re-hashing the new key with a salt.
 """
 
 from __future__ import annotations
@@ -14,16 +16,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_POSITIVE = 0x7FFFFFFFFFFFFFFF
+
+def _digest_id(text: Column) -> Column:
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+
+
+def natural_key(*parts: Column | str) -> Column:
+    """The key text: one part as it is, several joined by '/'."""
+    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
+    return cols[0] if len(cols) == 1 else F.concat_ws("/", *cols)
 
 
 def surrogate_id(*parts: Column | str) -> Column:
     """Stable non-negative bigint id for a natural key made of ``parts``."""
-    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    return F.xxhash64(*cols).bitwiseAND(F.lit(_POSITIVE))
+    return _digest_id(natural_key(*parts))
 
 
 def salted_id(salt: Column, *parts: Column | str) -> Column:
     """Alternative id for a key whose plain id is already taken."""
-    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    return F.xxhash64(salt, *cols).bitwiseAND(F.lit(_POSITIVE))
+    return _digest_id(F.concat(salt.cast("string"), F.lit("#"), natural_key(*parts)))

@@ -9,6 +9,13 @@ a property of the Spark side only.
 
 from __future__ import annotations
 
+def _id(key: str) -> str:
+    return f"('0x' || substr(md5({key}), 1, 15))::BIGINT"
+
+
+_PRODUCT_KEY = "product_id || '/' || restaurant_key"
+
+
 _WHOLE_SECONDS = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _WITH_FRACTION = _WHOLE_SECONDS + r"(\.[0-9]{1,9})?"
 
@@ -201,21 +208,22 @@ def _tier(rate_sum: str, rate_count: str) -> str:
 _SHARE = "CASE tier WHEN 1 THEN 0.05 WHEN 2 THEN 0.07 WHEN 3 THEN 0.08 ELSE 0.10 END"
 _FLOOR = "CASE tier WHEN 1 THEN 100 WHEN 2 THEN 150 WHEN 3 THEN 175 ELSE 200 END"
 
-DIM_USERS_SQL = WAREHOUSE_CTES + "SELECT user_id, user_name, user_login FROM dim_users"
+DIM_USERS_SQL = WAREHOUSE_CTES + f"SELECT {_id('user_id')} AS id, user_id, user_name, user_login FROM dim_users"
 DIM_RESTAURANTS_SQL = WAREHOUSE_CTES + (
-    "SELECT restaurant_id, restaurant_name, active_from, active_to FROM dim_restaurants")
-DIM_TIMESTAMPS_SQL = WAREHOUSE_CTES + """
-SELECT ts, CAST(year(ts) AS SMALLINT) AS year, CAST(month(ts) AS SMALLINT) AS month,
+    f"SELECT {_id('restaurant_id')} AS id, restaurant_id, restaurant_name, active_from, active_to "
+    "FROM dim_restaurants")
+DIM_TIMESTAMPS_SQL = WAREHOUSE_CTES + f"""
+SELECT {_id("strftime(ts, '%Y-%m-%d %H:%M:%S')")} AS id, ts, CAST(year(ts) AS SMALLINT) AS year, CAST(month(ts) AS SMALLINT) AS month,
        CAST(day(ts) AS SMALLINT) AS day, strftime(ts, '%H:%M:%S') AS time, CAST(ts AS DATE) AS date
 FROM dim_timestamps"""
 DIM_PRODUCTS_SQL = WAREHOUSE_CTES + (
-    "SELECT product_id, restaurant_key, product_name, product_price, active_from, active_to "
-    "FROM dim_products")
+    f"SELECT {_id(_PRODUCT_KEY)} AS id, product_id, restaurant_key, product_name, "
+    "product_price, active_from, active_to FROM dim_products")
 DIM_ORDERS_SQL = WAREHOUSE_CTES + (
-    "SELECT order_key, order_status, user_key, restaurant_key, order_ts FROM dim_orders")
+    f"SELECT {_id('order_key')} AS id, order_key, order_status, user_key, restaurant_key, order_ts FROM dim_orders")
 DIM_DELIVERIES_SQL = WAREHOUSE_CTES + (
-    "SELECT delivery_id, delivery_ts, rate, sum, tip_sum, address FROM dim_deliveries")
-DIM_COURIERS_SQL = WAREHOUSE_CTES + "SELECT courier_id, courier_name FROM dim_couriers"
+    f"SELECT {_id('delivery_id')} AS id, delivery_id, delivery_ts, rate, sum, tip_sum, address FROM dim_deliveries")
+DIM_COURIERS_SQL = WAREHOUSE_CTES + f"SELECT {_id('courier_id')} AS id, courier_id, courier_name FROM dim_couriers"
 ORDER_DELIVERY_BRIDGE_SQL = WAREHOUSE_CTES + "SELECT order_key, delivery_id, courier_id FROM bridge"
 FACT_PRODUCT_SALES_SQL = WAREHOUSE_CTES + "SELECT * FROM fact"
 
@@ -228,7 +236,8 @@ def _courier_ledger_sql(keep_tier: bool) -> str:
          sum(tip_sum * lines) AS tips
   FROM courier_orders GROUP BY ALL),
 tiered AS (SELECT *, {_tier('rate_sum', 'rate_count')} AS tier FROM monthly)
-SELECT t.courier_id AS courier_key, c.courier_name, t.settlement_year, t.settlement_month,
+SELECT {_id('t.courier_id')} AS courier_id, t.courier_id AS courier_key, c.courier_name, t.settlement_year,
+       t.settlement_month,
        CAST(t.orders_count AS INTEGER) AS orders_count,
        CAST(t.total AS DECIMAL(14,2)) AS orders_total_sum,
        CAST(t.rate_sum AS DOUBLE) / t.rate_count AS rate_avg,
@@ -267,7 +276,8 @@ pay AS (
          sum(greatest({_SHARE} * o.total, {_FLOOR})) AS order_sum
   FROM courier_orders o JOIN tiered t USING (courier_id, settlement_year, settlement_month)
   GROUP BY ALL)
-SELECT t.courier_id AS courier_key, c.courier_name, t.settlement_year, t.settlement_month,
+SELECT {_id('t.courier_id')} AS courier_id, t.courier_id AS courier_key, c.courier_name, t.settlement_year,
+       t.settlement_month,
        CAST(t.orders_count AS INTEGER) AS orders_count,
        CAST(t.total AS DECIMAL(14,2)) AS orders_total_sum,
        CAST(t.rate_sum AS DOUBLE) / t.rate_count AS rate_avg,
@@ -288,7 +298,8 @@ def settlement_report_sql(as_of: str) -> str:
   FROM order_totals
   WHERE CAST(order_ts AS DATE) BETWEEN CAST(DATE '{as_of}' - INTERVAL 1 MONTH AS DATE) AND DATE '{as_of}'
   GROUP BY ALL)
-SELECT d.restaurant_key, r.restaurant_name, d.settlement_date,
+SELECT CAST({_id('d.restaurant_key')} AS VARCHAR) AS restaurant_id, d.restaurant_key, r.restaurant_name,
+       d.settlement_date,
        CAST(d.orders_count AS INTEGER) AS orders_count,
        CAST(d.total AS DECIMAL(14,2)) AS orders_total_sum,
        CAST(d.paid AS DECIMAL(14,2)) AS orders_bonus_payment_sum,
@@ -417,3 +428,14 @@ GROUP BY ALL"""
 DOCUMENT_VERSION_HISTORY_SQL = " UNION ALL ".join(
     f"({_history(t, c)})" for t, c in (("order_docs", "orders"), ("restaurant_docs", "restaurants"),
                                       ("user_docs", "users")))
+
+
+SURROGATE_KEYS_SQL = WAREHOUSE_CTES + f"""
+SELECT entity, natural_key, {_id('natural_key')} AS id FROM (
+  SELECT 'dim_users' AS entity, user_id AS natural_key FROM dim_users
+  UNION ALL SELECT 'dim_restaurants', restaurant_id FROM dim_restaurants
+  UNION ALL SELECT 'dim_timestamps', strftime(ts, '%Y-%m-%d %H:%M:%S') FROM dim_timestamps
+  UNION ALL SELECT 'dim_products', product_id || '/' || restaurant_key FROM dim_products
+  UNION ALL SELECT 'dim_orders', order_key FROM dim_orders
+  UNION ALL SELECT 'dim_deliveries', delivery_id FROM dim_deliveries
+  UNION ALL SELECT 'dim_couriers', courier_id FROM dim_couriers)"""
