@@ -9,6 +9,9 @@ a property of the Spark side only.
 
 from __future__ import annotations
 
+import re
+
+
 def _id(key: str) -> str:
     return f"('0x' || substr(md5({key}), 1, 15))::BIGINT"
 
@@ -439,3 +442,35 @@ SELECT entity, natural_key, {_id('natural_key')} AS id FROM (
   UNION ALL SELECT 'dim_orders', order_key FROM dim_orders
   UNION ALL SELECT 'dim_deliveries', delivery_id FROM dim_deliveries
   UNION ALL SELECT 'dim_couriers', courier_id FROM dim_couriers)"""
+
+
+def _arrived_before(sql: str, cutoff: str) -> str:
+    """``sql`` over the input as it stood at ``cutoff``: rows that arrived earlier."""
+    t = f"TIMESTAMP '{cutoff}'"
+    for table, col in (("user_docs", "update_ts"), ("order_docs", "update_ts"), ("restaurant_docs", "update_ts"),
+                       ("delivery_pages", "request_date"), ("courier_pages", "request_date")):
+        sql = re.sub(rf"FROM {table}\b", f"FROM (SELECT * FROM <{table}> WHERE {col} < {t}) AS {table}", sql)
+        sql = sql.replace(f"<{table}>", table)
+    return sql.replace("FROM (SELECT DISTINCT * FROM bonus_outbox)",
+                       f"FROM (SELECT DISTINCT * FROM bonus_outbox WHERE event_ts < {t})")
+
+
+def late_arriving_sales_sql(cutoff: str) -> str:
+    """Complete winning lines that cannot enter the fact by ``cutoff``, with their missing parents."""
+    return _arrived_before(WAREHOUSE_CTES, cutoff) + """
+, lines AS (
+  SELECT * FROM winning_lines
+  WHERE count IS NOT NULL AND price IS NOT NULL AND total_sum IS NOT NULL AND bonus_payment IS NOT NULL
+    AND bonus_grant IS NOT NULL),
+courier_known AS (
+  SELECT order_id, bool_or(courier_id IN (SELECT courier_id FROM dim_couriers)) AS known
+  FROM delivery_latest WHERE order_id IS NOT NULL GROUP BY order_id),
+flags AS (
+  SELECT l.event_id, l.order_id AS order_key, l.product_id,
+         list_filter([
+           CASE WHEN l.order_id NOT IN (SELECT order_key FROM dim_orders) THEN 'order' END,
+           CASE WHEN l.product_id NOT IN (SELECT product_id FROM dim_products) THEN 'product' END,
+           CASE WHEN l.order_id NOT IN (SELECT order_id FROM qualifying) THEN 'delivery' END,
+           CASE WHEN NOT coalesce(k.known, true) THEN 'courier' END], lambda x: x IS NOT NULL) AS missing
+  FROM lines l LEFT JOIN courier_known k USING (order_id))
+SELECT event_id, order_key, product_id, missing FROM flags WHERE len(missing) > 0"""

@@ -53,11 +53,14 @@ CASES = {
     "stream_outbox_events": (jobs.stream_outbox_events, S.STAGE_OUTBOX_EVENTS_SQL),
     "stream_delivery_pages": (jobs.stream_delivery_pages, W.DIM_DELIVERIES_SQL),
     "stream_courier_pages": (jobs.stream_courier_pages, W.DIM_COURIERS_SQL),
+    "late_arriving_sales": (jobs.late_arriving_sales, W.late_arriving_sales_sql(jobs.DEFAULT_CUTOFF)),
+    "surrogate_keys": (jobs.surrogate_keys, W.SURROGATE_KEYS_SQL),
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.
 ODD_CASES = ("dim_users", "dim_products", "dim_orders", "dim_deliveries", "fact_product_sales", "courier_ledger",
-             "courier_ledger_per_order", "settlement_report", "document_version_history", "cursor_state")
+             "courier_ledger_per_order", "settlement_report", "document_version_history", "cursor_state",
+             "late_arriving_sales")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
