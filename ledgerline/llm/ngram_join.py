@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bit_filter import bit_words
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.storage import join_groups, stored
 from ledgerline.llm.text_hashes import U64, mix, shingle_sets
@@ -187,12 +188,7 @@ def _sets(width: int, wanted: np.ndarray):
 def _bit_map(classes: DataFrame) -> np.ndarray:
     """A bit per hashed (class, document), 2 ** 22 bits for any number of rows; extra hits only cost work."""
     at = F.col("c").bitwiseXOR(F.col("rep")).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = (classes.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).collect())
-    wanted = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for row in words:
-        wanted[row["word"]] = row["bits"]
-    return wanted
+    return bit_words(classes.select(at.alias("at")), 1 << FILTER_BITS)
 
 
 def _similar(num: int, den: int):
