@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(_BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(_BASE))
 _powers: dict[int, np.ndarray] = {_BASE: np.ones(1, U64), _BASE_INVERSE: np.ones(1, U64)}
 
 
@@ -48,8 +48,9 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Rows ``first`` to ``last`` with their bytes and offsets, at most ``limit`` bytes or one row each. Null counts as empty."""
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES,
+                rows: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Rows ``first`` to ``last`` with their bytes and offsets: at most ``rows`` rows, and ``limit`` bytes or one row. Null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -57,6 +58,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(last, first + rows)
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
@@ -66,7 +68,7 @@ class PrefixHashes:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, U64)
-        values = _BYTE_VALUES[data]
+        values = BYTE_VALUES[data]
         values *= powers(_BASE, len(data))
         np.cumsum(values, out=self.sums[1:])
 
