@@ -41,15 +41,14 @@ class BitFilter:
         places = F.explode(F.array(*[empty._place(keys.columns, k) for k in range(hashes)]))
         return cls(bit_words(keys.select(places.alias("at")), bits).tobytes(), bits, hashes, seed)
 
-    def _place(self, columns: list, k: int) -> Column:
-        return F.pmod(F.xxhash64(*columns, F.lit(self.seed * 64 + k)), F.lit(self.bits).cast("bigint"))
+    def _place(self, columns: list, k: int | Column) -> Column:
+        return F.pmod(F.xxhash64(*columns, F.lit(self.seed), F.lit(k)), F.lit(self.bits).cast("bigint"))
 
     def holds(self, *columns: str | Column) -> Column:
         """Whether the key may be in the filter; false is certain."""
-        found = F.lit(True)
-        for k in range(self.hashes):
+        def is_set(k: int | Column) -> Column:
             place = self._place(list(columns), k)
             byte = F.substr(F.lit(self.data), (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))
-            value = F.conv(F.hex(byte), 16, 10).cast("int")
-            found = found & (F.getbit(value, place.bitwiseAND(F.lit(7)).cast("int")) == 1)
-        return found
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place.bitwiseAND(F.lit(7)).cast("int")) == 1
+
+        return is_set(0) if self.hashes == 1 else F.forall(F.sequence(F.lit(0), F.lit(self.hashes - 1)), is_set)

@@ -112,6 +112,7 @@ def _entries(width: int, num: int, den: int, long_cells: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_long = np.unpackbits(long_cells).astype(bool)
         held, size = [], 0
+        sent: set[int] = set()  # copies of a text enter once per task
 
         def flush():
             h, c, part = (np.concatenate(x) for x in zip(*held))
@@ -121,6 +122,9 @@ def _entries(width: int, num: int, den: int, long_cells: np.ndarray):
             if not len(found):
                 continue
             key = _set_key(found)
+            if key in sent:
+                continue
+            sent.add(key)
             enter = len(found) - -(-num * len(found) // den) + 1
             late = is_long[found >> U64(64 - CELL_BITS)]
             chosen = np.concatenate([found[~late], found[late]])[:enter]
@@ -136,7 +140,7 @@ def _entries(width: int, num: int, den: int, long_cells: np.ndarray):
     return run
 
 
-def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by list, those whose list has another document; parts of long lists pass whole. Repeats go."""
     before = (None, None)
     waiting: tuple | None = None  # the last row of the batch before, if nothing has kept it yet
@@ -208,7 +212,7 @@ def _similar(num: int, den: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+def verified_pairs(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     first = sets.select(F.col("c").alias("u"), F.col("shingles").alias("x"))
     second = sets.select(F.col("c").alias("v"), F.col("shingles").alias("y"))
     return (pairs.join(first, "u").join(second, "v").select("u", "v", "x", "y")
@@ -234,7 +238,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     entries = texts.mapInArrow(_entries(width, num, den, long_cells), "h bigint, c bigint, part int")
     lists = stored(entries.repartition("h", "part").sortWithinPartitions("h", "c")
-                   .mapInArrow(_shared_lists, "h bigint, c bigint"), "lists")
+                   .mapInArrow(shared_lists, "h bigint, c bigint"), "lists")
     sizes = lists.groupBy("h").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
     lists = stored(join_groups(lists, sizes, "h"), "sized")
     short, long = lists.where(F.col("k") <= SHORT_LIST), lists.where(F.col("k") > SHORT_LIST)
@@ -252,7 +256,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = stored(met.select("u", "v"), "pairs")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("c")).union(long.select("c")).distinct()
     sets = stored(texts.mapInArrow(_sets(width, _bit_map(classes.join(wanted, "c"))), "c bigint, shingles binary"), "sets")
-    links = stored(_verified(pairs, sets, num, den), "similar")
+    links = stored(verified_pairs(pairs, sets, num, den), "similar")
 
     roots = connected_components(links)
     long = stored(long.select("h", "c"), "long")
@@ -265,7 +269,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         sized = classes.select("c", "n")
         more = (more.join(sized.toDF("u", "nu"), "u").join(sized.toDF("v", "nv"), "v")
                 .where(f"{den} * least(nu, nv) >= {num} * greatest(nu, nv)").select("u", "v"))
-        links = links.union(stored(_verified(more, sets, num, den), "similar"))
+        links = links.union(stored(verified_pairs(more, sets, num, den), "similar"))
         roots = connected_components(links)
 
     named = (classes.join(roots.withColumnRenamed("node", "c"), "c", "left")
