@@ -14,7 +14,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bit_filter import bit_words
@@ -23,7 +23,9 @@ from ledgerline.llm.ngram_join import PIVOTS, SHORT_LIST, shared_lists, verified
 from ledgerline.llm.storage import join_groups, stored
 from ledgerline.llm.text_hashes import LOWER, U64, PrefixHashes, find_words, mix, shingle_hashes, text_slices
 
-REACH = 6  # words on either side that decide on a cut
+REACH = 4  # words on either side that decide on a cut
+
+PLACES = "id bigint, c bigint, start bigint, end bigint, nth bigint, words bigint"
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -53,6 +55,7 @@ class Paragraphs:
         shingles, at = shingle_hashes(words, np.append(begins, len(words)), width)
         whole = stops - begins >= width
         self.row = (np.searchsorted(first, begins, "right") - 1)[whole]
+        self.nth, self.words = np.flatnonzero(whole), (stops - begins)[whole]
         letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         self.start = (letters[starts[begins[whole]]] - letters[offsets[self.row]]).astype(np.int64)
         self.end = (letters[ends[stops[whole] - 1]] - letters[offsets[self.row]]).astype(np.int64)
@@ -101,8 +104,8 @@ def _occurrences(width: int, wanted: np.ndarray | None = None):
         bits = None if wanted is None else np.unpackbits(wanted.view(np.uint8), bitorder="little").astype(bool)
         for ids, found in _slices(batches, width):
             hit = slice(None) if bits is None else bits[found.key & (len(bits) - 1)]
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(found.row[hit])), *(pa.array(x[hit]) for x in (found.key, found.start, found.end))],
-                                             ["id", "c", "start", "end"])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(found.row[hit])), *(pa.array(x[hit]) for x in (found.key, found.start, found.end, found.nth, found.words))],
+                                             ["id", "c", "start", "end", "nth", "words"])
 
     return run
 
@@ -122,16 +125,16 @@ def _shingles(width: int, wanted: np.ndarray):
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75,
-                      recall: float = 0.98) -> DataFrame:
+                      recall: float = 0.98, min_words: int = 20) -> DataFrame:
     """Occurrences of paragraphs that stand in several documents: id, ``start``, ``end``, ``passage_id``, ``first_id``, ``removed``.
 
     ``start`` and ``end`` count code points of the text, end exclusive. Of linked paragraphs the first
     occurrence in the smallest id stays, the others are to be removed. A passage of 50 words or more holds
-    whole paragraphs however it is embedded; sentences of a dozen words do not reach that far and
-    are left alone. Null and short texts have no paragraphs. A null id counts as the largest.
+    several whole paragraphs however it is embedded. Repeated paragraphs that stand together count as one run,
+    and runs under ``min_words``, such as common sentences, are left alone. Null and short texts have no paragraphs. A null id counts as the largest.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    placed = texts.mapInArrow(_occurrences(width), "id bigint, c bigint, start bigint, end bigint")
+    placed = texts.mapInArrow(_occurrences(width), PLACES)
     lists = stored(texts.mapInArrow(_bands(width, bands_for(percent / 100, recall)), "h bigint, c bigint, part int")
                    .repartition("h").sortWithinPartitions("h", "c").mapInArrow(shared_lists, "h bigint, c bigint"), "lists")
     sized = join_groups(lists, lists.groupBy("h").agg(F.count(F.lit(1)).alias("k")).where("k > 1"), "h")
@@ -151,7 +154,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = seen.groupBy("root").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("most <> least.id")
     repeated = stored(join_groups(seen.select("c", "root"), groups.select("root", "least"), "root"), "repeated")
     held = bit_words(repeated.select(F.col("c").bitwiseAND(F.lit(bits - 1)).alias("at")), bits)
-    found = join_groups(texts.mapInArrow(_occurrences(width, held), "id bigint, c bigint, start bigint, end bigint"), repeated, "c")
+    found = join_groups(texts.mapInArrow(_occurrences(width, held), PLACES), repeated, "c")
+    by_place = Window.partitionBy("id").orderBy("nth")
+    run = Window.partitionBy("id", F.col("nth") - F.col("order"))
+    found = (found.withColumn("order", F.dense_rank().over(by_place)).withColumn("run_words", F.sum("words").over(run))
+             .where(F.col("run_words") >= min_words))
     stays = F.col("id").eqNullSafe(F.col("least.id")) & (F.col("start") == F.col("least.start"))
     return found.select(F.col("id").alias(id_col), "start", "end", F.col("root").alias("passage_id"), F.col("least.id").alias("first_id"),
                         (~stays).alias("removed"))

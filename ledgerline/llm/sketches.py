@@ -8,17 +8,26 @@ The sketch of two documents together is the union of theirs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it in a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shingle_hashes(text: Column, width: int = 5) -> Column:
     """Hashes of all runs of ``width`` words; a shorter text has one for all its words, a null or blank text none."""
+    def runs(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - width, F.lit(0)))
+        whole = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(width)]))
+        return F.when(F.size(hashes) > 0, whole).otherwise(F.array().cast("array<bigint>"))
+
     words = F.filter(F.split(F.coalesce(text.cast("string"), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    runs = F.transform(F.sequence(F.lit(0), F.size(hashes) - width),
-                       lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(width)]))
-    return F.when(F.size(hashes) >= width, runs).when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
+    return _with(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
 def sketch(hashes: Column, fraction: float = 0.25) -> Column:
@@ -27,8 +36,12 @@ def sketch(hashes: Column, fraction: float = 0.25) -> Column:
     So no text with words has an empty sketch, and equal texts have equal sketches.
     """
     limit = int(-(2**63) + 2**64 * fraction)
-    low = F.filter(hashes, lambda h: h < F.lit(limit))
-    return F.array_sort(F.array_union(low, F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull())))
+
+    def lowest(all_hashes: Column) -> Column:
+        least = F.filter(F.array(F.array_min(all_hashes)), lambda h: h.isNotNull())
+        return F.array_sort(F.array_union(F.filter(all_hashes, lambda h: h < F.lit(limit)), least))
+
+    return _with(hashes, lowest)
 
 
 def as_text(sketched: Column) -> Column:
