@@ -1,8 +1,9 @@
 """Bloom filters built and read by DataFrame functions alone.
 
-A filter is a byte string on the driver. Spark aggregates it 64 bits at a time,
-so its size follows the number of bits asked for and never the number of rows,
-and it goes to the executors as a literal: a look-up needs no join.
+Spark aggregates a filter 64 bits at a time, so its size follows the number of bits
+asked for and never the number of rows. A ``BitFilter`` is a literal: small enough for a
+query plan, and read without a join. A ``BitTable`` is a table of at most bits / 64 rows,
+which its size bound allows to broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
+
 
 def bit_words(positions: DataFrame, bits: int) -> np.ndarray:
     """``bits`` bits as 64-bit words, with those named by the one bigint column of ``positions`` set."""
@@ -52,3 +55,26 @@ class BitFilter:
             return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place.bitwiseAND(F.lit(7)).cast("int")) == 1
 
         return is_set(0) if self.hashes == 1 else F.forall(F.sequence(F.lit(0), F.lit(self.hashes - 1)), is_set)
+
+
+class BitTable:
+    """One hashed bit per key: finds every key it was built from, and few others until it fills up."""
+
+    def __init__(self, keys: DataFrame, bits: int = 1 << 22):
+        self.bits = bits
+        at = self._place(keys.columns)
+        placed = keys.select(F.shiftright(at, 6).alias("_word"), self._bit(at).alias("_bit"))
+        self.words = stored(placed.groupBy("_word").agg(F.bit_or("_bit").alias("_set")), "bits")
+
+    def _place(self, columns: list[str]) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(self.bits).cast("bigint"))
+
+    @staticmethod
+    def _bit(at: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), at.bitwiseAND(F.lit(63)).cast("int"))
+
+    def mark(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        """``rows`` with a boolean column: whether the key may be among those given."""
+        at = self._place(list(columns))
+        found = rows.withColumn("_word", F.shiftright(at, 6)).join(F.broadcast(self.words), "_word", "left")
+        return found.withColumn(name, F.coalesce(F.col("_set").bitwiseAND(self._bit(at)) != 0, F.lit(False))).drop("_word", "_set")

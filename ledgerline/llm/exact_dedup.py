@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bit_filter import BitFilter
+from ledgerline.llm.bit_filter import BitTable
 from ledgerline.llm.storage import join_groups
 
-FILTER_BITS = 1 << 22
 
-
-def _repeated(rows: DataFrame, *key: str) -> BitFilter:
-    """A filter of fixed size over the keys that several rows share."""
-    return BitFilter.build(rows.groupBy(*key).count().where("count > 1").select(*key), FILTER_BITS)
+def _repeated(rows: DataFrame, *key: str) -> BitTable:
+    """A table of fixed size over the keys that several rows share."""
+    return BitTable(rows.groupBy(*key).count().where("count > 1").select(*key))
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (),
@@ -31,11 +29,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     own = {"_id": F.col(id_col), "_size": F.octet_length(text)}
     rows = docs.select(*dict.fromkeys([*carry, id_col, text_col])).withColumns(own)
-    same_size = _repeated(rows, "_size").holds("_size")
-    start = F.when(same_size, F.xxhash64(F.substring(text, 1, head)))
-    same_start = _repeated(rows.withColumn("_start", start).where("_start IS NOT NULL"), "_size", "_start")
-
-    likely = F.coalesce(same_size & same_start.holds("_size", start), F.lit(False))
+    rows = _repeated(rows, "_size").mark(rows, "_same_size", "_size")
+    rows = rows.withColumn("_start", F.when(F.col("_same_size"), F.xxhash64(F.substring(text, 1, head))))
+    rows = _repeated(rows.where("_same_size"), "_size", "_start").mark(rows, "_same_start", "_size", "_start")
+    likely = F.col("_same_size") & F.col("_same_start")
     alone = rows.where(~likely).select(*carry, F.col("_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
                                        F.lit(True).alias("kept"))
     hashed = rows.where(likely).withColumn("_hash", F.sha2(text, 256))

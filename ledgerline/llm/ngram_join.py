@@ -243,17 +243,19 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lists = stored(join_groups(lists, sizes, "h"), "sized")
     short, long = lists.where(F.col("k") <= SHORT_LIST), lists.where(F.col("k") > SHORT_LIST)
 
-    # A pair needs T common shingles. Unread lists can add at most the larger set's unread part,
-    # long lists at most as many as either document has entered.
-    unread = long.groupBy("c").agg(F.count(F.lit(1)).alias("long"))
-    known = classes.join(unread, "c", "left").select("c", "n", F.coalesce("long", F.lit(0)).alias("long"))
+    entered = lists.groupBy("c").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("k") > SHORT_LIST).alias("long"))
+    known = stored(classes.join(entered, "c").select("c", "n", "shared", "long"), "known")
+
+    def possible(met: DataFrame, common: str) -> DataFrame:
+        """Pairs that can still have the T common shingles they need: unread lists add at most the larger set's unread part."""
+        met = met.join(known.toDF("u", "nu", "shared_u", "long_u"), "u").join(known.toDF("v", "nv", "shared_v", "long_v"), "v")
+        return (met.where(f"{den} * least(nu, nv) >= {num} * greatest(nu, nv)")
+                .where(f"{common} + greatest(nu, nv) * {num} / {den} >= {num} * (nu + nv) / {num + den} - 0.001").select("u", "v"))
+
     met = (short.select("h", F.col("c").alias("u")).join(short.select("h", F.col("c").alias("v")), "h")
            .where("u < v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("common")))
-    met = (met.join(known.toDF("u", "nu", "long_u"), "u").join(known.toDF("v", "nv", "long_v"), "v")
-           .where(f"{den} * least(nu, nv) >= {num} * greatest(nu, nv)")
-           .where(f"common + least(long_u, long_v) + greatest(nu, nv) * {num} / {den}"
-                  f" >= {num} * (nu + nv) / {num + den} - 0.001"))
-    pairs = stored(met.select("u", "v"), "pairs")
+    met = possible(met, "common + least(long_u, long_v)")
+    pairs = stored(met, "pairs")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("c")).union(long.select("c")).distinct()
     sets = stored(texts.mapInArrow(_sets(width, _bit_map(classes.join(wanted, "c"))), "c bigint, shingles binary"), "sets")
     links = stored(verified_pairs(pairs, sets, num, den), "similar")
@@ -266,9 +268,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             break
         last = attempt == 2
         more = _with_all(apart) if last else _with_pivots(apart, attempt)
-        sized = classes.select("c", "n")
-        more = (more.join(sized.toDF("u", "nu"), "u").join(sized.toDF("v", "nv"), "v")
-                .where(f"{den} * least(nu, nv) >= {num} * greatest(nu, nv)").select("u", "v"))
+        more = possible(more, "least(shared_u, shared_v)")
         links = links.union(stored(verified_pairs(more, sets, num, den), "similar"))
         roots = connected_components(links)
 

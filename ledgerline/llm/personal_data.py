@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bit_filter import BitFilter
+from ledgerline.llm.bit_filter import BitTable
 from ledgerline.llm.storage import join_groups, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -25,7 +25,6 @@ PATTERNS = {
 TERM = r"[\p{L}][\p{L}\p{N}]{2,}+"
 LIKELY = r"@|[0-9]\.[0-9]|[0-9][\x20().-]*[0-9]"
 SPANS = "array<struct<kind:string,start:int,end:int,found:string>>"
-FILTER_BITS = 1 << 22
 
 
 def _digits(found: Column) -> Column:
@@ -106,9 +105,9 @@ def revealing_terms(docs: DataFrame, id_col: str, text_col: str, generalise_at:
     together = stored(met.groupBy("term", "value").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support), "together")
     if together.isEmpty():
         return holding.select("_id", F.array().cast(SPANS).alias("terms")).limit(0)
-    wanted = BitFilter.build(together.select("term").distinct(), FILTER_BITS)
+    wanted = BitTable(together.select("term").distinct())
     words = F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(TERM), F.lit(0)))
-    seen = lines.select(F.explode(F.filter(words, lambda w: wanted.holds(w))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    seen = wanted.mark(lines.select(F.explode(words).alias("term")), "wanted", "term").where("wanted").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     total = lines.count()
     valued = holding.select("place", F.explode("values").alias("value")).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     known = -F.log(F.col("n_value") / F.lit(total))
@@ -145,10 +144,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     terms = stored(revealing_terms(texts, id_col, "text", generalise_at, remove_at, support), "terms")
-    some = F.coalesce(BitFilter.build(terms.select("_id"), FILTER_BITS).holds(id_col), F.lit(False))
-    found = texts.withColumn("protected", protected_spans(F.col("text")))
+    found = BitTable(terms.select("_id")).mark(texts, "_some", id_col).withColumn("protected", protected_spans(F.col("text")))
     none = F.array().cast(SPANS)
     # Only texts that may have terms are shuffled to meet them.
-    return (found.where(~some).withColumn("terms", none)
-            .unionByName(found.where(some).join(terms.withColumnRenamed("_id", id_col), id_col, "left")
+    return (found.where("NOT _some").drop("_some").withColumn("terms", none)
+            .unionByName(found.where("_some").drop("_some").join(terms.withColumnRenamed("_id", id_col), id_col, "left")
                          .withColumn("terms", F.coalesce("terms", none))))
