@@ -262,15 +262,14 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     roots = connected_components(links)
     long = stored(long.select("h", "c"), "long")
-    for attempt in range(3):
+    for attempt, draw in enumerate((_with_pivots, _with_pivots, _with_all)):
         apart = _apart(long, roots)
         if apart.isEmpty():
             break
-        last = attempt == 2
-        more = _with_all(apart) if last else _with_pivots(apart, attempt)
-        more = possible(more, "least(shared_u, shared_v)")
-        links = links.union(stored(verified_pairs(more, sets, num, den), "similar"))
-        roots = connected_components(links)
+        more = possible(draw(apart, attempt), "least(shared_u, shared_v)")
+        links = stored(verified_pairs(more, sets, num, den), "similar")
+        if not links.isEmpty():
+            roots = _joined(roots, links)
 
     named = (classes.join(roots.withColumnRenamed("node", "c"), "c", "left")
              .withColumn("root", F.coalesce("root", "c")))
@@ -282,6 +281,16 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         F.nullif("component_id", F.lit(NO_ID)).alias("component_id"))
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links: only the roots are linked anew."""
+    for end in ("u", "v"):
+        links = (links.join(roots.toDF(end, "_root"), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root"))
+    tops = connected_components(links.select("u", "v"))
+    moved = roots.join(tops.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    # A linked text that had no component until now is its own old root.
+    return stored(moved.union(tops.join(roots, "node", "left_anti").select("node", "root")), "roots")
+
+
 def _apart(long: DataFrame, roots: DataFrame) -> DataFrame:
     """Long lists that still hold several components: each member with its root and whether it is outside the largest one."""
     labelled = long.join(roots.withColumnRenamed("node", "c"), "c", "left").withColumn("root", F.coalesce("root", "c"))
@@ -303,7 +312,7 @@ def _with_pivots(apart: DataFrame, attempt: int) -> DataFrame:
     return join_groups(outside, pivots, "h").where("root <> r").select(F.col("c").alias("u"), "v").distinct()
 
 
-def _with_all(apart: DataFrame) -> DataFrame:
+def _with_all(apart: DataFrame, attempt: int) -> DataFrame:
     """Each member outside the largest component with all members of other components of its list."""
     members = apart.select("h", F.col("c").alias("v"), F.col("root").alias("r"))
     return apart.where("outside").join(members, "h").where("root <> r").select(F.col("c").alias("u"), "v").distinct()
