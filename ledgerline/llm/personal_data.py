@@ -83,6 +83,14 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _terms_outside(line: Column, inside: Column) -> Column:
+    """The words of a line that are not part of a protected value."""
+    def apart(term: Column) -> Column:
+        return ~F.exists(inside, lambda s: (term["start"] < s["end"]) & (s["start"] < term["end"]))
+
+    return F.filter(find_spans(line, TERM, "term"), apart)
+
+
 def revealing_terms(docs: DataFrame, id_col: str, text_col: str, generalise_at: float = 0.6, remove_at: float = 0.9,
                     support: int = 3) -> DataFrame:
     """Per row id with such terms: ``terms``, spans of kind ``term`` or ``removed``.
@@ -95,12 +103,12 @@ def revealing_terms(docs: DataFrame, id_col: str, text_col: str, generalise_at:
     lines = docs.select(F.explode(F.split(text, "\n")).alias("line"))
     likely = docs.where(text.rlike(LIKELY)).select(F.col(id_col).alias("_id"), F.explode(find_spans(text, r"[^\n]++", "line")).alias("l"))
     holding = (likely.where(F.col("l.found").rlike(LIKELY))
-               .select("_id", F.col("l.start").alias("before"), F.col("l.found").alias("line"), F.xxhash64("l.found").alias("place"),
-                       F.array_distinct(F.transform(protected_spans(F.col("l.found")), lambda s: s["found"])).alias("values"))
-               .where(F.size("values") > 0))
+               .select("_id", F.col("l.start").alias("before"), F.col("l.found").alias("line"), protected_spans(F.col("l.found")).alias("inside"))
+               .where(F.size("inside") > 0)
+               .select("_id", "before", F.xxhash64("line").alias("place"), _terms_outside(F.col("line"), F.col("inside")).alias("terms"),
+                       F.array_distinct(F.transform("inside", lambda s: s["found"])).alias("values")))
     holding = stored(holding, "holding")
-    met = (holding.select("values", "place", F.array_distinct(F.transform(find_spans(F.col("line"), TERM, "term"),
-                                                                         lambda s: F.lower(s["found"]))).alias("terms")).distinct()
+    met = (holding.select("values", "place", F.array_distinct(F.transform("terms", lambda s: F.lower(s["found"]))).alias("terms")).distinct()
            .select("place", F.explode("values").alias("value"), "terms").select("place", "value", F.explode("terms").alias("term")))
     together = stored(met.groupBy("term", "value").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support), "together")
     if together.isEmpty():
@@ -115,7 +123,7 @@ def revealing_terms(docs: DataFrame, id_col: str, text_col: str, generalise_at:
     telling = (together.join(seen, "term").join(valued, "value").withColumn("disclosure", told / F.greatest(known, F.lit(1e-9)))
                .where(F.col("disclosure") >= generalise_at)
                .select("term", "value", F.when(F.col("disclosure") >= remove_at, "removed").otherwise("term").alias("kind")))
-    placed = (holding.select("_id", "before", "values", F.explode(find_spans(F.col("line"), TERM, "term")).alias("s"))
+    placed = (holding.select("_id", "before", "values", F.explode("terms").alias("s"))
               .select("_id", F.explode("values").alias("value"), F.lower("s.found").alias("term"), F.col("s.found").alias("found"),
                       (F.col("before") + F.col("s.start")).alias("start"), (F.col("before") + F.col("s.end")).alias("end")))
     marked = join_groups(placed.withColumn("pair", F.struct("term", "value")), telling.select(F.struct("term", "value").alias("pair"), "kind"), "pair")
