@@ -99,7 +99,7 @@ def integer(value: Column, path: str) -> Column:
     s = F.try_variant_get(n, "$", "string")
     return (
         F.when(k.isin(*_INTEGER_TYPES), F.try_variant_get(n, "$", "int"))
-        .when((k == "STRING") & F.regexp_like(s, F.lit(r"^[0-9]{1,9}$")), s.try_cast("int"))
+        .when((k == "STRING") & F.regexp_like(s, F.lit(r"^[0-9]+$")), s.try_cast("int"))
     )
 
 

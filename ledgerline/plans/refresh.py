@@ -75,15 +75,15 @@ def publish_settlement_report(store: TableStore, wh: Warehouse, as_of) -> DataFr
 
 
 def refresh_settlement_report(store: TableStore, wh: Warehouse, as_of) -> DataFrame:
-    """Recompute the days whose inputs changed; return the stored rows of the as-of window."""
+    """Recompute the days of the as-of window whose inputs changed; return the window's stored rows. Other days stay."""
+    in_window = F.col("settlement_date").between(*marts.settlement_window(as_of))
     new_inputs = settlement_inputs(wh, as_of)
     old_inputs = store.read("settlement_inputs")
-    touched = store.write("settlement_touched", _touched(old_inputs, new_inputs, SETTLEMENT_PERIOD))
+    touched = store.write("settlement_touched", _touched(old_inputs, new_inputs, SETTLEMENT_PERIOD).where(in_window))
     recomputed = marts.settlement_from_orders(new_inputs.join(touched, SETTLEMENT_PERIOD, "left_semi"),
                                               wh.dim_restaurants)
     stored = store.read("settlement_report")
     mart = stored.join(touched, SETTLEMENT_PERIOD, "left_anti").unionByName(recomputed.select(*stored.columns))
     result = store.write("settlement_report", mart)
     store.write("settlement_inputs", new_inputs)
-    first, last = marts.settlement_window(as_of)
-    return result.where(F.col("settlement_date").between(first, last))
+    return result.where(in_window)

@@ -150,8 +150,8 @@ def orders_without_delivery(orders: DataFrame, complete_lines: DataFrame, produc
 
 
 def cancelled_orders_paid(fact: DataFrame, orders: DataFrame) -> DataFrame:
-    """Fact orders whose status is not exactly CLOSED."""
-    open_orders = orders.where(F.col("order_status") != "CLOSED").select("order_key", "order_status")
+    """Fact orders whose status is not exactly CLOSED; a missing status counts."""
+    open_orders = orders.where(~F.col("order_status").eqNullSafe("CLOSED")).select("order_key", "order_status")
     return (fact.join(open_orders, "order_key")
             .groupBy("order_key", "order_status", "courier_id")
             .agg(F.sum("total_sum").alias("order_total"))

@@ -33,8 +33,8 @@ def _integer(j: str, p: str) -> str:
     return (f"CASE WHEN json_type({j}, '{p}') IN ('BIGINT', 'UBIGINT') "
             f"THEN TRY_CAST(json_extract_string({j}, '{p}') AS INTEGER) "
             f"WHEN json_type({j}, '{p}') = 'VARCHAR' "
-            f"AND regexp_full_match(json_extract_string({j}, '{p}'), '[0-9]{{1,9}}') "
-            f"THEN CAST(json_extract_string({j}, '{p}') AS INTEGER) END")
+            f"AND regexp_full_match(json_extract_string({j}, '{p}'), '[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string({j}, '{p}') AS INTEGER) END")
 
 
 def _timestamp(j: str, p: str, pattern: str) -> str:
@@ -408,7 +408,7 @@ WHERE o.order_key NOT IN (SELECT order_key FROM bridge)"""
 
 CANCELLED_ORDERS_PAID_SQL = WAREHOUSE_CTES + """
 SELECT f.order_key, o.order_status, f.courier_id, CAST(sum(f.total_sum) AS DECIMAL(14,2)) AS order_total
-FROM fact f JOIN dim_orders o USING (order_key) WHERE o.order_status <> 'CLOSED' GROUP BY ALL"""
+FROM fact f JOIN dim_orders o USING (order_key) WHERE o.order_status IS DISTINCT FROM 'CLOSED' GROUP BY ALL"""
 
 
 def top_settlement_rows_sql(as_of: str, n: int = 10000) -> str:

@@ -50,7 +50,9 @@ def fetch_pages(spark: SparkSession, fetch: Fetch, store: TableStore, table: str
     """Fetch pages from ``start_offset`` in parallel waves until an empty page.
 
     Returns the landed responses (request_id, request_date, response, with the
-    page's offset) and the offset after the last full page.
+    page's offset) and the offset after the last record. A page shorter than
+    ``limit`` with more records behind it means that the server caps its pages:
+    records would be skipped, so the fetch fails.
     """
     # The per-partition fetch loop travels to executors by value, so it runs
     # where only PySpark is installed.
@@ -70,11 +72,15 @@ def fetch_pages(spark: SparkSession, fetch: Fetch, store: TableStore, table: str
         keep = landed.select("request_id", "request_date", "response", "offset", "status")
         store.write(table, keep if old is None else old.unionByName(keep))
         waves += 1
+        short = False
         for page in range(wave):
             n = sizes.get(page)
             if n is None:
                 raise RuntimeError(f"page at offset {offset} could not be fetched; stopping here")
-            offset += n
-            if n < limit:
+            if n == 0:
                 return store.read(table), offset
+            if short:
+                raise RuntimeError(f"the page before offset {offset} is short but not the last; ask for smaller pages")
+            offset += n
+            short = n < limit
     return store.read(table), offset

@@ -30,14 +30,12 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_trigger
                  file_pattern: str | None = None) -> DataFrame:
     """A raw table read as a stream of the Parquet files landing in ``folder``.
 
-    ``file_pattern`` selects the table's files when several tables share the
-    folder (for example ``'bonus_outbox*.parquet'``).
+    ``file_pattern`` selects the table when several share the folder (for example
+    ``'bonus_outbox*.parquet'``). What it matches may be files or folders of files.
     """
     reader = (spark.readStream.schema(RAW_SCHEMAS[table])
               .option("maxFilesPerTrigger", files_per_trigger))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_pattern}" if file_pattern else folder)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
