@@ -28,7 +28,7 @@ NEVER = np.int64(1) << 40
 STEP = U64(0xD6E8FEB86659FD93)
 # Longer words are rare; they are merged one by one.
 LATTICE_BYTES = 48
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 BLANK = "▁"
 
 
@@ -274,7 +274,7 @@ class PieceModel:
         texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), BLANK, " ")
         blank, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
         texts = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(blank, texts, nothing))
-        for _, _, data, offsets in text_slices(texts, 4 << 20):
+        for _, _, data, offsets in text_slices(texts):
             cut = data == 32
             cut[1:] &= data[:-1] != 32
             cut[offsets[:-1][offsets[:-1] < len(data)]] = True
