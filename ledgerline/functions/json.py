@@ -34,9 +34,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _with_end_mark(text: Column | str) -> tuple[Column, Column]:
+    """The text as first element of a JSON array that ends in the text's own hash, and that hash.
+
+    Spark's parser stops after the first value and ignores what follows it. Inside the
+    array, text after the value either breaks the syntax or moves the hash from its place.
+    """
+    mark = F.xxhash64(_col(text))
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(","), mark.cast("string"), F.lit("]"))), mark
+
+
+def is_valid(text: Column | str) -> Column:
+    """True when the whole text is one JSON value."""
+    pair, mark = _with_end_mark(text)
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.lit(False))
+
+
 def parse(text: Column | str) -> Column:
-    """Variant value of JSON text; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Variant value of JSON text; NULL when the text is not exactly one JSON value."""
+    pair, mark = _with_end_mark(text)
+    # Both arguments are always evaluated, so generated code parses the text once.
+    value = F.array(F.try_variant_get(pair, "$[0]", "variant"))
+    return F.get(value, F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, 0))
 
 
 def starts_as(text: Column | str, opener: str) -> Column:
@@ -46,12 +65,12 @@ def starts_as(text: Column | str, opener: str) -> Column:
 
 def is_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object."""
-    return F.coalesce(starts_as(text, "{") & parse(text).isNotNull(), F.lit(False))
+    return F.coalesce(starts_as(text, "{") & is_valid(text), F.lit(False))
 
 
 def is_array(text: Column | str) -> Column:
     """True when the text parses as a JSON array."""
-    return F.coalesce(starts_as(text, "[") & parse(text).isNotNull(), F.lit(False))
+    return F.coalesce(starts_as(text, "[") & is_valid(text), F.lit(False))
 
 
 def canonical(value: Column) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.store import TableStore
-from ledgerline.plans import api, contracts, documents, marts, rebuild, reports, sales, staging
+from ledgerline.plans import api, contracts, documents, exports, history, marts, rebuild, reports, sales, staging
 from ledgerline.plans.incremental import SalesLoader
 from ledgerline.plans.staging import STAGED_SCHEMAS
 from ledgerline.plans.warehouse import Warehouse
@@ -245,6 +245,34 @@ def stage_courier_pages(spark: SparkSession, source_dir: str, batch_size: int =
     return _staged(spark, source_dir, "courier_pages", batch_size)
 
 
+def stage_document_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Document-store exports landed as plain JSON: latest version per collection and document."""
+    staged = exports.load_exports(_store(spark, "document-exports"), exports.read_exports(spark, source_dir))
+    return staged.select("collection", "object_id", "update_ts", "object_value")
+
+
+def restaurant_menu_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products added, removed and repriced by each menu version."""
+    return history.restaurant_menu_changes(RawTables.read(spark, source_dir).restaurant_docs)
+
+
+def loyalty_rank_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rank an account was given, with the payments made under it."""
+    raw = RawTables.read(spark, source_dir)
+    return history.loyalty_rank_history(raw.loyalty_users, raw.loyalty_ranks, raw.bonus_outbox)
+
+
+def courier_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in deliveries, rating and payout of each courier against the month before."""
+    return history.courier_month_over_month(_wh(spark, source_dir).courier_ledger)
+
+
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders on which the order system and the loyalty system disagree."""
+    raw = RawTables.read(spark, source_dir)
+    return history.order_payment_reconciliation(raw.order_docs, raw.bonus_outbox)
+
+
 def cursor_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staging load run over all input; the saved position of each workflow."""
     store = _store(spark, "cursor-state")
