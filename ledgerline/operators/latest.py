@@ -1,4 +1,4 @@
-"""Latest row per key, and size-checked broadcast joins.
+"""Latest row per key.
 
 ``latest_per_key`` keeps, for each key, the row that is greatest in a given
 ordering. It is a hash aggregate of ``max(struct(order..., payload...))``, so
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a join side that is shipped to every executor.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    payload: Sequence[str] | None = None) -> DataFrame:
@@ -31,18 +28,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     cols = order + [c for c in payload if c not in order]
     winner = F.max(F.struct(*cols)).alias("_w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for a DataFrame, without running it."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a join side for broadcast when its estimated size is within ``limit``.
-
-    Beyond the limit the join stays a shuffle join; adaptive execution may
-    still switch it to a broadcast once the real size is known.
-    """
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df

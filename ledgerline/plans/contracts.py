@@ -33,6 +33,15 @@ def _sale_key() -> Column:
     return F.concat_ws("/", F.col("event_id").cast("string"), F.coalesce(F.col("product_id"), F.lit("")))
 
 
+def _document_key(value: Column) -> Column:
+    """A document's own ``_id``, or its object id where it has none."""
+    return F.coalesce(J.text(value, "$._id"), F.col("object_id"))
+
+
+def _order_key() -> Column:
+    return F.coalesce("order_key", "object_id")
+
+
 def _product_key() -> Column:
     return F.concat_ws("/", F.col("product_id"), F.col("restaurant_key"))
 
@@ -45,13 +54,13 @@ def check_not_null(wh: Warehouse) -> DataFrame:
     restaurants = wh.latest_restaurants.select("object_id", J.parse("object_value").alias("v"))
     v = F.col("v")
     parts = [
-        _flags(users, "user", F.col("object_id"),
+        _flags(users, "user", _document_key(v),
                {"_id": m(J.raw(v, "$._id")), "name": m(J.raw(v, "$.name")), "login": m(J.raw(v, "$.login"))},
                "field"),
-        _flags(restaurants, "restaurant", F.col("object_id"),
+        _flags(restaurants, "restaurant", _document_key(v),
                {"_id": m(J.raw(v, "$._id")), "name": m(J.raw(v, "$.name")),
                 "update_ts": m(J.raw(v, "$.update_ts"))}, "field"),
-        _flags(wh.order_fields, "order", c("object_id"),
+        _flags(wh.order_fields, "order", _order_key(),
                {"_id": c("order_key").isNull(), "date": c("date_missing"),
                 "final_status": c("final_status_missing"), "restaurant.id": c("restaurant_missing"),
                 "user.id": c("user_missing")}, "field"),
@@ -88,7 +97,7 @@ def check_ranges(wh: Warehouse) -> DataFrame:
                {"count_ge_0": c("count") < 0, "price_ge_0": c("price") < 0,
                 "total_sum_ge_0": c("total_sum") < 0, "bonus_payment_ge_0": c("bonus_payment") < 0,
                 "bonus_grant_ge_0": c("bonus_grant") < 0}, "rule"),
-        _flags(wh.order_fields, "order", c("object_id"),
+        _flags(wh.order_fields, "order", _order_key(),
                {"year_2022_2499": ~year.between(2022, 2499)}, "rule"),
     ]
     return _union(parts).distinct()
@@ -116,8 +125,8 @@ def check_foreign_keys(wh: Warehouse) -> DataFrame:
 
     orders, elements, records = wh.order_fields, wh.payment_elements, wh.delivery_records
     parts = [
-        broken(orders, "order_user", c("object_id"), c("user_key"), wh.dim_users, "user_id"),
-        broken(orders, "order_restaurant", c("object_id"), c("restaurant_key"), wh.dim_restaurants,
+        broken(orders, "order_user", _order_key(), c("user_key"), wh.dim_users, "user_id"),
+        broken(orders, "order_restaurant", _order_key(), c("restaurant_key"), wh.dim_restaurants,
                "restaurant_id"),
         broken(elements, "event_order", c("event_id").cast("string"), c("order_id"), wh.dim_orders, "order_key"),
         broken(elements, "event_product", _sale_key(), c("product_id"), wh.dim_products, "product_id"),
@@ -130,13 +139,17 @@ def check_foreign_keys(wh: Warehouse) -> DataFrame:
 
 
 def coerce_typed_rows(wh: Warehouse) -> DataFrame:
-    """Payloads that do not parse and values that do not fit their declared types."""
+    """Payloads that do not parse and values that do not fit their declared types.
+
+    A menu price is found by its document and product, a sale line by its event and its
+    place in the event, from 1. Times may carry a fraction.
+    """
     raw = wh.raw
     c = F.col
 
-    def payloads(df: DataFrame, source: str, key: str) -> DataFrame:
+    def payloads(df: DataFrame, source: str, key: str, text: str) -> DataFrame:
         return df.select(F.lit(source).alias("source"), c(key).cast("string").alias("record_key"),
-                         F.lit("_json").alias("field"), F.lit(None).cast("string").alias("raw"))
+                         F.lit("_json").alias("field"), c(text).alias("raw"))
 
     def values(df: DataFrame, source: str, key: Column, fields: dict[str, str]) -> DataFrame:
         """``fields``: reported name -> column holding the JSON text of values that do not convert."""
@@ -148,20 +161,20 @@ def coerce_typed_rows(wh: Warehouse) -> DataFrame:
 
     v = F.col("v")
     restaurants = (wh.latest_restaurants.select("object_id", J.parse("object_value").alias("v"))
-                   .select("object_id", *J.checked(v, "$.update_ts", J.timestamp(v, "$.update_ts"), "ts")))
+                   .select("object_id", *J.checked(v, "$.update_ts", J.timestamp(v, "$.update_ts", fraction=True), "ts")))
     menu = wh.picked_menu_elements.join(
         wh.dim_restaurants.select(c("restaurant_id").alias("restaurant_key")), "restaurant_key", "left_semi")
     parts = [
-        payloads(documents.rejected_versions(raw.order_docs), "order_docs", "object_id"),
-        payloads(documents.rejected_versions(raw.restaurant_docs), "restaurant_docs", "object_id"),
-        payloads(documents.rejected_versions(raw.user_docs), "user_docs", "object_id"),
-        payloads(sales.rejected_events(raw.bonus_outbox), "bonus_outbox", "event_id"),
+        payloads(documents.rejected_versions(raw.order_docs), "order_docs", "object_id", "object_value"),
+        payloads(documents.rejected_versions(raw.restaurant_docs), "restaurant_docs", "object_id", "object_value"),
+        payloads(documents.rejected_versions(raw.user_docs), "user_docs", "object_id", "object_value"),
+        payloads(sales.rejected_events(raw.bonus_outbox), "bonus_outbox", "event_id", "event_value"),
         values(wh.order_fields, "order_docs", c("object_id"), {"date": "date_raw"}),
         values(restaurants, "restaurant_docs", c("object_id"), {"update_ts": "ts_raw"}),
-        values(menu, "restaurant_docs", c("restaurant_key"), {"price": "product_price_raw"}),
+        values(menu, "restaurant_docs", F.concat_ws("/", "object_id", F.coalesce("product_id", F.lit(""))), {"price": "product_price_raw"}),
         values(wh.delivery_records, "delivery_pages", c("delivery_id"),
                {"delivery_ts": "delivery_ts_raw", "rate": "rate_raw", "sum": "sum_raw", "tip_sum": "tip_sum_raw"}),
-        values(wh.payment_elements, "bonus_outbox", c("event_id").cast("string"),
+        values(wh.payment_elements, "bonus_outbox", F.concat_ws("/", "event_id", c("position") + 1),
                {"quantity": "count_raw", "price": "price_raw", "product_cost": "total_sum_raw",
                 "bonus_payment": "bonus_payment_raw", "bonus_grant": "bonus_grant_raw"}),
     ]
@@ -204,7 +217,7 @@ def surrogate_keys(wh: Warehouse) -> DataFrame:
         wh.dim_restaurants.select(F.lit("dim_restaurants").alias("entity"), c("restaurant_id").alias("natural_key"),
                                   "id"),
         wh.dim_timestamps.select(F.lit("dim_timestamps").alias("entity"),
-                                 F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("natural_key"), "id"),
+                                 F.col("ts").cast("string").alias("natural_key"), "id"),
         wh.dim_products.select(F.lit("dim_products").alias("entity"),
                                F.concat_ws("/", "product_id", "restaurant_key").alias("natural_key"), "id"),
         wh.dim_orders.select(F.lit("dim_orders").alias("entity"), c("order_key").alias("natural_key"), "id"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.keys import surrogate_id
-from ledgerline.operators.latest import broadcast_if_small, latest_per_key
+from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import documents
 from ledgerline.plans.documents import valid_versions
 
@@ -63,7 +63,7 @@ def restaurant_fields(latest_restaurants: DataFrame) -> DataFrame:
         "object_id", "update_ts", "object_value",
         J.text(v, "$._id").alias("restaurant_id"),
         J.text(v, "$.name").alias("restaurant_name"),
-        J.timestamp(v, "$.update_ts").alias("active_from"))
+        J.timestamp(v, "$.update_ts", fraction=True).alias("active_from"))
 
 
 def dim_restaurants(latest_restaurants: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def order_fields(order_docs: DataFrame) -> DataFrame:
         J.text(v, "$.final_status").alias("order_status"),
         J.text(v, "$.user.id").alias("user_key"),
         J.text(v, "$.restaurant.id").alias("restaurant_key"),
-        *J.checked(v, "$.date", J.timestamp(v, "$.date"), "order_ts"),
+        *J.checked(v, "$.date", J.timestamp(v, "$.date", fraction=True), "order_ts"),
         J.absent_or_null(v, "$.final_status").alias("final_status_missing"),
         J.absent_or_null(v, "$.user.id").alias("user_missing"),
         J.absent_or_null(v, "$.restaurant.id").alias("restaurant_missing"))
@@ -118,7 +118,7 @@ def dim_timestamps(orders: DataFrame) -> DataFrame:
     ts = (orders.where(F.col("order_status").isin(*FINAL_STATUSES) & F.col("order_ts").isNotNull())
           .select(F.col("order_ts").alias("ts")).distinct())
     return ts.select(
-        surrogate_id(F.date_format("ts", "yyyy-MM-dd HH:mm:ss")).alias("id"), "ts",
+        surrogate_id(F.col("ts").cast("string")).alias("id"), "ts",
         F.year("ts").cast("smallint").alias("year"),
         F.month("ts").cast("smallint").alias("month"),
         F.dayofmonth("ts").cast("smallint").alias("day"),
@@ -138,7 +138,7 @@ def dim_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame,
                          ["update_ts", "object_id"], ["order_status", "user_key", "restaurant_key", "order_ts"])
     known = (one
              .join(users.select(F.col("user_id").alias("user_key")), "user_key", "left_semi")
-             .join(broadcast_if_small(restaurants.select(F.col("restaurant_id").alias("restaurant_key"))),
+             .join(restaurants.select(F.col("restaurant_id").alias("restaurant_key")),
                    "restaurant_key", "left_semi")
              .join(timestamps.select(F.col("ts").alias("order_ts")), "order_ts", "left_semi"))
     return known.select(surrogate_id("order_key").alias("id"), "order_key", "order_status",
@@ -154,16 +154,16 @@ def menu_elements(restaurant_docs: DataFrame, restaurants: DataFrame) -> DataFra
     """
     v = J.parse("object_value")
     versions = (valid_versions(restaurant_docs)
-                .select("update_ts", "object_value", J.text(v, "$._id").alias("restaurant_key"))
-                .join(broadcast_if_small(restaurants.select(F.col("restaurant_id").alias("restaurant_key"))),
+                .select("object_id", "update_ts", "object_value", J.text(v, "$._id").alias("restaurant_key"))
+                .join(restaurants.select(F.col("restaurant_id").alias("restaurant_key")),
                       "restaurant_key", "left_semi"))
     ties = Window.partitionBy("restaurant_key", "update_ts").orderBy("object_value")
     ranked = versions.withColumn("version_rank", F.row_number().over(ties))
     e = F.col("element")
     return (ranked
-            .select("restaurant_key", "update_ts", "version_rank",
+            .select("object_id", "restaurant_key", "update_ts", "version_rank",
                     F.posexplode(J.array_of(J.parse("object_value"), "$.menu")).alias("position", "element"))
-            .select("restaurant_key", "update_ts", "version_rank", "position",
+            .select("object_id", "restaurant_key", "update_ts", "version_rank", "position",
                     J.text(e, "$._id").alias("product_id"),
                     J.text(e, "$.name").alias("product_name"),
                     J.absent_or_null(e, "$.name").alias("name_missing"),
@@ -181,7 +181,7 @@ def picked_menu_elements(restaurant_docs: DataFrame, restaurants: DataFrame) ->
                           ["restaurant_key", "product_id"],
                           ["update_ts", "version_rank", "position"],
                           ["product_name", "product_price", "name_missing", "product_price_missing",
-                           "product_price_raw"])
+                           "product_price_raw", "object_id"])
 
 
 def dim_products(picked: DataFrame) -> DataFrame:

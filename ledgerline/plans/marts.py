@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import (PAYOUT_TIERS, processing_fee, tier_floor, tier_number,
                                         tier_pay, tier_share, tip_share, to_money)
-from ledgerline.operators.latest import broadcast_if_small
 
 LEDGER_COLUMNS = ("courier_id", "courier_key", "courier_name", "settlement_year", "settlement_month",
                   "orders_count", "orders_total_sum", "rate_avg", "order_processing_fee",
@@ -48,7 +47,7 @@ def _courier_orders(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _with_courier(monthly: DataFrame, couriers: DataFrame) -> DataFrame:
-    c = broadcast_if_small(couriers.select(F.col("id").alias("courier_sk"), "courier_id", "courier_name"))
+    c = couriers.select(F.col("id").alias("courier_sk"), "courier_id", "courier_name")
     return monthly.join(c, "courier_id")
 
 
@@ -157,9 +156,8 @@ def _settlement_measures() -> list[Column]:
 
 
 def _with_restaurant(df: DataFrame, restaurants: DataFrame) -> DataFrame:
-    r = broadcast_if_small(restaurants.select(F.col("id").alias("restaurant_sk"),
-                                              F.col("restaurant_id").alias("restaurant_key"),
-                                              "restaurant_name"))
+    r = restaurants.select(F.col("id").alias("restaurant_sk"),
+                                              F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
     return df.join(r, "restaurant_key")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import to_money
-from ledgerline.operators.latest import broadcast_if_small
 
 
 def courier_delivery_scorecard(bridge: DataFrame, deliveries: DataFrame, couriers: DataFrame,
@@ -21,7 +20,7 @@ def courier_delivery_scorecard(bridge: DataFrame, deliveries: DataFrame, courier
                     F.count_if(F.col("rate").isin(1, 2)).alias("low_rated"),
                     F.sum("tip_sum").alias("tips_sum"),
                     F.count_if(F.to_date("delivery_ts") > F.to_date("order_ts")).alias("next_day")))
-    c = broadcast_if_small(couriers.select("courier_id", "courier_name"))
+    c = couriers.select("courier_id", "courier_name")
     return (monthly.join(c, "courier_id")
             .select(F.col("courier_id").alias("courier_key"), "courier_name",
                     F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
@@ -42,8 +41,7 @@ def cross_midnight_deliveries(bridge: DataFrame, orders: DataFrame, deliveries:
 def product_sales_by_month(fact: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per menu product and month of the order."""
     o = orders.select("order_key", "order_ts")
-    p = broadcast_if_small(products.select("product_id", F.col("restaurant_key").alias("product_restaurant_key"),
-                                           "product_name"))
+    p = products.select("product_id", F.col("restaurant_key").alias("product_restaurant_key"), "product_name")
     # Order grain first: an order's lines of one product collapse before the monthly group.
     per_order = (fact.join(o, "order_key")
                  .groupBy("order_key", "product_id", "product_restaurant_key",

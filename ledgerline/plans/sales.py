@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
-from ledgerline.operators.latest import broadcast_if_small, latest_per_key
+from ledgerline.operators.latest import latest_per_key
 
 BONUS_EVENT = "bonus_transaction"
 
@@ -85,7 +85,7 @@ def qualifying_deliveries(records: DataFrame, deliveries: DataFrame, couriers: D
     return (records.select("delivery_id", "order_id", "courier_id")
             .where(F.col("order_id").isNotNull())
             .join(deliveries.select("delivery_id", "delivery_ts"), "delivery_id")
-            .join(broadcast_if_small(couriers.select("courier_id")), "courier_id", "left_semi"))
+            .join(couriers.select("courier_id"), "courier_id", "left_semi"))
 
 
 def order_delivery_bridge(records: DataFrame, orders: DataFrame, deliveries: DataFrame,
@@ -101,8 +101,7 @@ def resolved_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     """Complete lines whose order and product are known, one row per menu holding the product."""
     return (complete_lines(lines)
             .join(orders.select(F.col("order_key").alias("order_id")), "order_id", "left_semi")
-            .join(broadcast_if_small(products.select("product_id", F.col("restaurant_key")
-                                                     .alias("product_restaurant_key"))), "product_id")
+            .join(products.select("product_id", F.col("restaurant_key").alias("product_restaurant_key")), "product_id")
             .withColumnRenamed("order_id", "order_key"))
 
 
@@ -141,10 +140,10 @@ def unresolved_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     name couriers not yet known.
     """
     has_order = orders.select(F.col("order_key").alias("order_id"), F.lit(True).alias("_o"))
-    has_product = broadcast_if_small(products.select("product_id").distinct().withColumn("_p", F.lit(True)))
+    has_product = products.select("product_id").distinct().withColumn("_p", F.lit(True))
     has_delivery = qualifying.select("order_id").distinct().withColumn("_d", F.lit(True))
     courier_known = (records.select("order_id", "courier_id").where(F.col("order_id").isNotNull())
-                     .join(broadcast_if_small(couriers.select("courier_id", F.lit(True).alias("_k"))),
+                     .join(couriers.select("courier_id", F.lit(True).alias("_k")),
                            "courier_id", "left")
                      .groupBy("order_id")
                      .agg(F.max(F.coalesce("_k", F.lit(False))).alias("_c")))

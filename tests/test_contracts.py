@@ -26,9 +26,9 @@ def dirty_dir(spark, tmp_path_factory):
     orders = [
         doc("o1", "2024-02-01 10:00:00", {"_id": "o1", "date": "2024-02-01 10:00:00", "final_status": "CLOSED",
                                           "restaurant": {"id": "r1"}, "user": {"id": "u1"}}),
-        doc("o2", "2021-02-01 10:00:00", {"_id": "o2", "date": "2021-02-01 10:00:00", "final_status": "CLOSED",
+        doc("x2", "2021-02-01 10:00:00", {"_id": "o2", "date": "2021-02-01 10:00:00", "final_status": "CLOSED",
                                           "restaurant": {"id": "r1"}, "user": {"id": "u1"}}),
-        doc("o3", "2024-02-01 11:00:00", {"_id": "o3", "date": "2024-02-01 11:00:00", "final_status": "CLOSED",
+        doc("x3", "2024-02-01 11:00:00", {"_id": "o3", "date": "2024-02-01 11:00:00", "final_status": "CLOSED",
                                           "restaurant": {"id": "rX"}, "user": None}),
         doc("o4", "2024-02-01 12:00:00", '{"_id": "o4", "date": '),
     ]
@@ -103,10 +103,10 @@ def test_foreign_keys(spark, dirty_dir):
 
 def test_typed_rows(spark, dirty_dir):
     got = _set(jobs.coerce_typed_rows(spark, dirty_dir), "source", "record_key", "field", "raw")
-    assert ("order_docs", "o4", "_json", None) in got
-    assert ("bonus_outbox", "3", "_json", None) in got
-    assert ("bonus_outbox", "1", "quantity", "4.5") in got
-    assert ("restaurant_docs", "r1", "price", '"5"') in got
+    assert ("order_docs", "o4", "_json", '{"_id": "o4", "date": ') in got
+    assert ("bonus_outbox", "3", "_json", '{"order_id": "o1", "product_') in got
+    assert ("bonus_outbox", "1/2", "quantity", "4.5") in got
+    assert ("restaurant_docs", "r1/p2", "price", '"5"') in got
     assert not any(s == "bonus_outbox" and k == "4" for s, k, _, _ in got)
     assert not any(f == "rate" and raw == '"5"' for _, _, f, raw in got)
 
