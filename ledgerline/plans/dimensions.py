@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import json as J
 from ledgerline.functions.keys import surrogate_id
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.operators.merge import merge_dimension
 from ledgerline.plans import documents
 from ledgerline.plans.documents import valid_versions
 
@@ -50,6 +51,21 @@ def dim_users(latest_users: DataFrame) -> DataFrame:
     return one.select(surrogate_id("user_id").alias("id"), "user_id", "user_name", "user_login")
 
 
+def merge_users(users: DataFrame, staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """``users`` after new document ``versions`` join the ``staged`` latest ones; known users keep their ids.
+
+    A document may come to describe another user, so every user that a changed
+    document described before or describes now is worked out anew.
+    """
+    staged = staged.select(*documents.DOCUMENT_COLUMNS)
+    incoming = documents.latest_versions(versions)
+    latest = latest_per_key(staged.unionByName(incoming), ["object_id"], ["update_ts", "object_value"])
+    before = staged.join(incoming.select("object_id"), "object_id", "left_semi")
+    touched = user_fields(before.unionByName(incoming)).where("user_id IS NOT NULL").select("user_id").distinct()
+    described = user_fields(latest).join(touched, "user_id", "left_semi").select(*documents.DOCUMENT_COLUMNS)
+    return merge_dimension(users, dim_users(described), ["user_id"], touched)
+
+
 def rejected_users(latest_users: DataFrame) -> DataFrame:
     """Latest user versions lacking ``_id``, name or login."""
     return (user_fields(latest_users)

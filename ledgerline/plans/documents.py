@@ -45,15 +45,17 @@ def staged_documents(docs: DataFrame) -> DataFrame:
     return canonical_documents(latest_versions(docs))
 
 
-def merge_documents(staged: DataFrame, versions: DataFrame) -> DataFrame:
-    """Merge new versions into staged documents; a stored version yields only to a newer one.
+def merge_documents(staged: DataFrame | None, versions: DataFrame) -> DataFrame:
+    """Merge new versions into staged documents (None: nothing staged yet); a stored version yields only to a newer one.
 
-    Staged rows and new versions compete under the same ordering, so merging
-    a batch twice, or in any split, gives the same table.
+    Versions of the same time compete by their text as it came, kept in
+    ``original_value``, since the canonical text may sort differently. So
+    merging a batch twice, or in any split, gives the same table.
     """
-    incoming = canonical_documents(latest_versions(versions))
-    return latest_per_key(staged.select(*DOCUMENT_COLUMNS).unionByName(incoming),
-                          ["object_id"], ["update_ts", "object_value"])
+    incoming = latest_versions(versions).withColumnRenamed("object_value", "original_value")
+    incoming = incoming.withColumn("object_value", J.canonical(J.parse("original_value")))
+    both = incoming if staged is None else staged.select(*incoming.columns).unionByName(incoming)
+    return latest_per_key(both, ["object_id"], ["update_ts", "original_value"]).select(*DOCUMENT_COLUMNS, "original_value")
 
 
 def version_history(docs: DataFrame, collection: str) -> DataFrame:

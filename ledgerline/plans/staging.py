@@ -108,8 +108,7 @@ def load_documents(store: TableStore, workflow: str, docs: DataFrame, table: str
             break
         batch = pending.where(through_key(keys, edge))
         staged = store.read(table)
-        store.write(table, documents.staged_documents(batch) if staged is None
-                    else documents.merge_documents(staged, batch))
+        store.write(table, documents.merge_documents(staged, batch))
         _append_rejects(store, table, documents.rejected_versions(batch))
         best = batch_edge(documents.valid_versions(batch), keys, None)
         cursor = store.cursor(workflow) or Cursor(last_loaded_ts=DEFAULT_TS)

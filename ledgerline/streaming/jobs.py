@@ -68,8 +68,7 @@ def stream_document_changes(stream: DataFrame, store: TableStore, checkpoint: st
     """
     def merge(batch: DataFrame, epoch: int) -> None:
         staged = store.read(table)
-        store.write(table, documents.staged_documents(batch) if staged is None
-                    else documents.merge_documents(staged, batch))
+        store.write(table, documents.merge_documents(staged, batch))
         rejects = documents.rejected_versions(batch)
         old = store.read(f"{table}_rejects")
         store.write(f"{table}_rejects", rejects if old is None else old.unionByName(rejects).distinct())

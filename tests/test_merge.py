@@ -8,7 +8,7 @@ from ledgerline.functions.keys import surrogate_id
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.merge import assign_ids, merge_dimension
 from ledgerline.operators.store import TableStore, upsert
-from ledgerline.plans import documents
+from ledgerline.plans import dimensions, documents
 from builders import doc
 
 
@@ -36,13 +36,38 @@ def test_document_merge_keeps_newer_version_whatever_the_arrival_order(spark):
     bad = doc("o1", "2024-01-01 12:00:00", '{"_id": "o1", "s": ')  # made-up truncated body
     schema = "object_id string, update_ts timestamp_ntz, object_value string"
     newer_first = documents.merge_documents(
-        documents.staged_documents(spark.createDataFrame([v2], schema)), spark.createDataFrame([v1, bad], schema))
+        documents.merge_documents(None, spark.createDataFrame([v2], schema)), spark.createDataFrame([v1, bad], schema))
     older_first = documents.merge_documents(
-        documents.staged_documents(spark.createDataFrame([v1], schema)), spark.createDataFrame([v2, bad], schema))
+        documents.merge_documents(None, spark.createDataFrame([v1], schema)), spark.createDataFrame([v2, bad], schema))
     assert _rows(newer_first) == _rows(older_first)
     assert '"CLOSED"' in newer_first.first().object_value
 
 
+def test_document_versions_of_one_time_compete_by_their_original_text(spark):
+    schema = "object_id string, update_ts timestamp_ntz, object_value string"
+    # As given the first text is greater; with sorted keys the second would be.
+    rows = [doc("o1", "2024-01-01 10:00:00", '{"b": 1, "a": 1}'), doc("o1", "2024-01-01 10:00:00", '{"a": 2, "b": 1}')]
+    whole = _rows(documents.staged_documents(spark.createDataFrame(rows, schema)))
+    for first, second in (rows, rows[::-1]):
+        staged = documents.merge_documents(None, spark.createDataFrame([first], schema))
+        merged = documents.merge_documents(staged, spark.createDataFrame([second], schema))
+        assert _rows(merged.select(*documents.DOCUMENT_COLUMNS)) == whole
+
+
+def test_user_merge_follows_documents_that_change_their_user(spark):
+    schema = "object_id string, update_ts timestamp_ntz, object_value string"
+    def user(object_id, ts, user_id):
+        return doc(object_id, ts, {"_id": user_id, "name": f"{user_id} of {object_id}", "login": user_id})
+    early = spark.createDataFrame([user("d1", "2024-01-01 10:00:00", "u1"), user("d2", "2024-01-01 10:00:00", "u2"),
+                                   user("d3", "2024-01-01 11:00:00", "u2")], schema)
+    # d1 now describes another user, and u2 falls back to its other document.
+    late = spark.createDataFrame([user("d1", "2024-01-02 10:00:00", "u9"), user("d3", "2024-01-02 10:00:00", "u3")], schema)
+    staged = documents.latest_versions(early)
+    target = dimensions.dim_users(staged)
+    merged = dimensions.merge_users(target, staged, late)
+    assert _rows(merged) == _rows(dimensions.dim_users(documents.latest_versions(early.union(late))))
+
+
 def test_merge_dimension_keeps_ids_and_removes_rejected(spark):
     target = spark.createDataFrame([("u1", "Ann"), ("u2", "Bob")], "user_id string, user_name string")
     target = target.select(surrogate_id("user_id").alias("id"), "user_id", "user_name")
