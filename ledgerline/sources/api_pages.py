@@ -1,16 +1,15 @@
 """Parallel paging of an HTTP API that has no total count.
 
 The deliveries and couriers APIs serve sorted slices of records with
-``offset`` and ``limit`` and signal the end with an empty page. Pages are
-fetched in waves: the driver plans the offsets of one wave, executors fetch
-them in parallel (one page per row of a ``mapInPandas`` over ``spark.range``),
-and the wave is written to the landing table before anything reads it, so a
-re-run task cannot yield a second copy of a page. Paging stops after the
-first wave holding an empty page, and the offset advances only over the
-contiguous run of full pages before it.
+``offset`` and ``limit`` and signal the end with an empty page. The first page
+shows how many records the server really returns; further pages are then
+fetched in waves of that size, in parallel on the executors. Each wave is
+written to storage before anything reads it, so a re-run task cannot yield a
+second copy of a page. A page that is shorter than expected ends its wave, and
+paging goes on right behind its last record.
 
-The fetch function is injected: ``fetch(offset, limit) -> (status, body)``.
-It must be picklable, since executors call it.
+The fetch function is injected: ``fetch(offset, limit) -> (status, headers,
+body)``. It must be picklable, since executors call it.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from __future__ import annotations
 import datetime as dt
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,11 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
-from ledgerline.operators.store import TableStore
+from ledgerline.operators.store import Cursor, TableStore
 
 PAGE_SCHEMA = "page long, request_id string, request_date timestamp_ntz, status int, response string"
+LANDED_SCHEMA = "request_id string, request_date timestamp_ntz, response string, offset long, status int"
 
-Fetch = Callable[[int, int], tuple[int, str]]
+Fetch = Callable[[int, int], tuple[int, Mapping[str, str], str]]
+
+
+def response_identity(headers: Mapping[str, str]) -> tuple[str, dt.datetime]:
+    """The request id and UTC time that a response names; a new id and the current time where it names none."""
+    named = {k.lower(): v for k, v in headers.items()}
+    when = parsedate_to_datetime(named["date"]) if "date" in named else dt.datetime.now(dt.timezone.utc)
+    if when.tzinfo is not None:
+        when = when.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return named.get("x-request-id") or str(uuid.uuid4()), when
 
 
 def _fetcher(fetch: Fetch, start: int, limit: int):
@@ -38,49 +48,51 @@ def _fetcher(fetch: Fetch, start: int, limit: int):
         for batch in batches:
             rows = []
             for page in batch["id"]:
-                status, body = fetch(start + int(page) * limit, limit)
-                rows.append((int(page), str(uuid.uuid4()), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                             int(status), body))
+                status, headers, body = fetch(start + int(page) * limit, limit)
+                rows.append((int(page), *response_identity(headers), int(status), body))
             yield pd.DataFrame(rows, columns=["page", "request_id", "request_date", "status", "response"])
     return run
 
 
-def fetch_pages(spark: SparkSession, fetch: Fetch, store: TableStore, table: str, start_offset: int = 0,
-                limit: int = 10, wave: int = 64, max_waves: int | None = None) -> tuple[DataFrame, int]:
-    """Fetch pages from ``start_offset`` in parallel waves until an empty page.
+def fetch_pages(spark: SparkSession, fetch: Fetch, store: TableStore, table: str, limit: int = 10, wave: int = 64,
+                max_waves: int | None = None) -> tuple[DataFrame, int]:
+    """Fetch pages from the offset saved for ``table`` (at first 0) until an empty one.
 
-    Returns the landed responses (request_id, request_date, response, with the
-    page's offset) and the offset after the last record. A page shorter than
-    ``limit`` with more records behind it means that the server caps its pages:
-    records would be skipped, so the fetch fails.
+    Returns the landed non-empty responses (request_id, request_date, response,
+    offset, status) and the offset after the last record. The offset is saved
+    after the responses; a fetch that broke off between the two replaces the
+    responses beyond the saved offset, so none is lost or landed twice. A
+    response that is no array with status 200 stops the fetch with an error once
+    the pages before it have landed.
     """
     # The per-partition fetch loop travels to executors by value, so it runs
     # where only PySpark is installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    offset = start_offset
+    saved = store.cursor(table)
+    offset = saved.last_loaded_offset if saved else 0
+    size = None  # records per page, once a page has shown it
     waves = 0
     while max_waves is None or waves < max_waves:
-        fetched = (spark.range(wave, numPartitions=max(1, min(wave, spark.sparkContext.defaultParallelism)))
-                   .mapInPandas(_fetcher(fetch, offset, limit), PAGE_SCHEMA)
-                   .withColumn("offset", F.lit(offset) + F.col("page") * F.lit(limit)))
+        pages, step = (1, limit) if size is None else (wave, size)
+        fetched = (spark.range(pages, numPartitions=min(pages, spark.sparkContext.defaultParallelism))
+                   .mapInPandas(_fetcher(fetch, offset, step), PAGE_SCHEMA)
+                   .withColumn("offset", F.lit(offset).cast("long") + F.col("page") * F.lit(step)))
         landed = store.write(f"{table}_wave", fetched)
-        parsed = J.parse("response")
-        sizes = {r["page"]: r["n"] for r in landed.select(
-            "page", F.when((F.col("status") == 200) & J.is_array("response"),
-                           F.array_size(J.array_of(parsed, "$"))).alias("n")).collect()}
-        old = store.read(table)
-        keep = landed.select("request_id", "request_date", "response", "offset", "status")
-        store.write(table, keep if old is None else old.unionByName(keep))
+        records = F.when((F.col("status") == 200) & J.is_array("response"), F.array_size(J.array_of(J.parse("response"), "$")))
+        counts = [r["n"] for r in landed.select("page", records.alias("n")).orderBy("page").collect()]
+        whole = next((k for k, n in enumerate(counts) if n != step), pages)
+        ends = counts[whole] if whole < pages else None
+        taken = whole + (1 if ends else 0)
+        if taken:
+            old = store.read(table, LANDED_SCHEMA).where(F.col("offset") < offset)
+            new = landed.where(F.col("page") < taken)
+            store.write(table, old.unionByName(new.select(*old.columns)))
+            offset += sum(counts[:taken])
+            store.save_cursor(table, Cursor(last_loaded_offset=offset))
+        if whole < pages and ends is None:
+            raise RuntimeError(f"page at offset {offset} could not be fetched; stopping here")
+        if ends == 0:
+            break
+        size = counts[0] if size is None else None if ends else size
         waves += 1
-        short = False
-        for page in range(wave):
-            n = sizes.get(page)
-            if n is None:
-                raise RuntimeError(f"page at offset {offset} could not be fetched; stopping here")
-            if n == 0:
-                return store.read(table), offset
-            if short:
-                raise RuntimeError(f"the page before offset {offset} is short but not the last; ask for smaller pages")
-            offset += n
-            short = n < limit
-    return store.read(table), offset
+    return store.read(table, LANDED_SCHEMA), offset

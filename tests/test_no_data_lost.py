@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
-from ledgerline.operators.store import TableStore
+from ledgerline.operators.store import Cursor, TableStore
 from ledgerline.plans import marts, refresh, reports
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.api_pages import fetch_pages
@@ -25,17 +26,42 @@ def test_streams_read_files_and_folders_of_files(spark, sf_small, tmp_path):
 
 
 def _api(total: int, cap: int):
-    def fetch(offset: int, limit: int) -> tuple[int, str]:
-        return 200, json.dumps([{"n": k} for k in range(offset, min(total, offset + min(limit, cap)))])
+    """A made-up service of numbered records that never returns more than ``cap`` at once."""
+    def fetch(offset: int, limit: int) -> tuple[int, dict, str]:
+        headers = {"X-Request-Id": f"r{offset}", "Date": f"Mon, 01 Jan 2024 00:{offset // 60:02}:{offset % 60:02} GMT"}
+        return 200, headers, json.dumps([{"n": k} for k in range(offset, min(total, offset + min(limit, cap)))])
     return fetch
 
 
-def test_fetch_ends_at_an_empty_page_and_fails_on_capped_pages(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    landed, offset = fetch_pages(spark, _api(23, 10), store, "whole", limit=10, wave=4)
-    assert offset == 23
-    with pytest.raises(RuntimeError, match="short"):
-        fetch_pages(spark, _api(100, 5), store, "capped", limit=10, wave=4)
+def _landed(pages) -> list:
+    return sorted((r["offset"], r["request_id"], r["request_date"], [x["n"] for x in json.loads(r["response"])]) for r in pages.collect())
+
+
+@pytest.mark.parametrize("total, cap", [(23, 10), (40, 5), (0, 5)])
+def test_fetch_gets_every_record_also_of_capped_pages(spark, tmp_path, total, cap):
+    landed, offset = fetch_pages(spark, _api(total, cap), TableStore(spark, str(tmp_path)), "records", limit=10, wave=3)
+    rows = _landed(landed)
+    assert offset == total and [n for r in rows for n in r[3]] == list(range(total))
+    assert all(r[1] == f"r{r[0]}" and r[2] == dt.datetime(2024, 1, 1) + dt.timedelta(seconds=r[0]) for r in rows)
+
+
+def test_resumed_fetch_equals_an_unbroken_one(spark, tmp_path):
+    whole, _ = fetch_pages(spark, _api(33, 5), TableStore(spark, str(tmp_path / "whole")), "records", wave=2)
+    store = TableStore(spark, str(tmp_path / "broken"))
+    fetch_pages(spark, _api(33, 5), store, "records", wave=2, max_waves=2)
+    # Stopped after the responses were written and before the offset was.
+    store.save_cursor("records", Cursor(last_loaded_offset=5))
+    resumed, offset = fetch_pages(spark, _api(33, 5), store, "records", wave=2)
+    assert offset == 33 and _landed(resumed) == _landed(whole)
+
+
+def test_failed_page_stops_the_fetch_but_keeps_the_pages_before(spark, tmp_path):
+    good, store = _api(40, 5), TableStore(spark, str(tmp_path))
+    def failing(offset: int, limit: int):
+        return good(offset, limit) if offset < 10 else (503, {}, "")
+    with pytest.raises(RuntimeError, match="offset 10"):
+        fetch_pages(spark, failing, store, "records", wave=4)
+    assert store.cursor("records").last_loaded_offset == 10
 
 
 def test_long_quoted_integers_convert_when_they_fit(spark):
