@@ -18,6 +18,7 @@ from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.passages import repeated_passages
 from ledgerline.llm.piece_coder import KnownWords, PieceModel
 from ledgerline.llm.sharding import assign_shards, jump_hash
+from ledgerline.llm.text_hashes import mix, word_hashes
 from ledgerline.llm.url_filter import judge_urls
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "sa") for b in ("n", "dor", "vi", "pe", "lish", "mo", "")]
@@ -83,6 +84,23 @@ def test_passages_in_other_sentences_are_found(docs, texts):
     assert not {2, 3, 7} & {r["doc_id"] for r in rows}
 
 
+def test_similar_paragraphs_around_a_common_phrase_are_linked(spark):
+    # Made-up texts: all begin with one phrase, and each has a partner that ends in another word.
+    # Words whose hashes rise are never cut apart, so each text is one paragraph.
+    made = [f"w{i}" for i in range(20_000)]
+    starts = np.cumsum([0, *map(len, made)])
+    ranks = mix(word_hashes(np.frombuffer("".join(made).encode(), np.uint8), starts)[0])
+    made = [made[i] for i in np.argsort(ranks)]
+    phrase, rng, texts = made[:12], random.Random(11), []
+    for _ in range(300):
+        *own, last, other = (made[i] for i in sorted(rng.sample(range(12, len(made)), 9)))
+        texts += [" ".join([*phrase, *own, last]), " ".join([*phrase, *own, other])]
+    groups = {}
+    for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect():
+        groups.setdefault(r["passage_id"], []).append(r["doc_id"])
+    assert sorted(map(sorted, groups.values())) == [[i, i + 1] for i in range(0, len(texts), 2)]
+
+
 def test_shards_move_only_to_the_new_one(docs):
     keys = np.arange(20_000, dtype=np.int64) * 7919
     for n in (1, 2, 8, 40):
