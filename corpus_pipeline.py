@@ -3,6 +3,7 @@
 ``run`` applies the stages in turn; each reads what the one before has written.
 All but the last return the columns of ``documents``: doc_id, text, lang, source, n_chars.
 Other columns are dropped at the start of each stage, so their names cannot clash.
+Each row is judged on its own, also when its doc_id is null or repeats another's.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ from ledgerline.llm.language_id import fit_languages, identify_languages
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.piece_coder import PieceModel, encode_pieces
-from ledgerline.llm.storage import stored
+from ledgerline.llm.storage import join_groups, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a unique ``_key``, stored so that it stays the same in every read."""
+    return stored(docs.select(*COLUMNS).withColumn("_key", F.monotonically_increasing_id()), "keyed")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every learnt language; without any label all with letters stay."""
     docs = docs.select(*COLUMNS)
@@ -36,17 +42,22 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents linked by similar shingle sets keep the one with the smallest doc_id."""
-    docs = docs.select(*COLUMNS)
-    extra = jaccard_components(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*COLUMNS)
+    """Of each group of documents linked by similar shingle sets keep the one with the smallest doc_id; null counts as the largest."""
+    docs = _keyed(docs)
+    groups = stored(jaccard_components(docs, id_col="_key").select("_key", "component_id"), "groups")
+    # Only groups of several rows have a row whose key is not the group's.
+    several = groups.where("component_id <> _key").select("component_id").distinct()
+    members = join_groups(groups, several, "component_id").join(docs.select("_key", "doc_id"), "_key")
+    stays = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("stays"))
+    extra = join_groups(members, stays, "component_id").where("_key <> stays").select("_key")
+    return docs.join(extra, "_key", "left_anti").select(*COLUMNS)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights. Rows that repeat a doc_id share its repeats."""
-    docs = docs.select(*COLUMNS)
-    repeats = stored(mix_sources(docs).groupBy("doc_id").agg(F.max("repeats").alias("repeats")).where("repeats > 0"), "repeats")
-    return (docs.join(repeats, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(*COLUMNS))
+    """Repeat or drop documents so that the sources reach their target weights."""
+    docs = _keyed(docs)
+    repeats = stored(mix_sources(docs, carry=["_key"]).select("_key", "repeats").where("repeats > 0"), "repeats")
+    return (docs.join(repeats, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(*COLUMNS))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

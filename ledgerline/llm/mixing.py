@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import inf
 
 import pandas as pd
@@ -55,8 +56,9 @@ def _extra_documents(classes: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, epochs: float = 2.0,
-                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 7) -> DataFrame:
-    """Per row of ``docs``: id, ``size`` in words, ``source_size``, its source's ``target`` and ``repeats``.
+                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 7,
+                carry: Sequence[str] = ()) -> DataFrame:
+    """Per row of ``docs``: id, ``carry`` columns, ``size`` in words, ``source_size``, its source's ``target`` and ``repeats``.
 
     Sources in code point order, null last, take ``weights`` in turn and share
     ``share`` times all words; none gets more than ``epochs`` times its own. A source
@@ -67,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     size = word_count(F.col(text_col))
-    rows = stored(docs.select(F.col(id_col).alias("_id"), source.alias("source_key"), size.alias("size"))
+    rows = stored(docs.select(F.col(id_col).alias("_id"), *carry, source.alias("source_key"), size.alias("size"))
                   .withColumn("size_class", F.floor(4 * F.log2(F.col("size") + 1)).cast("int")), "sizes")
     by_class = stored(rows.groupBy("source_key", "size_class")
                       .agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words")), "classes")
@@ -88,4 +90,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     group = F.concat_ws("|", F.col("size_class"), F.col("source_key"))
     planned = join_groups(placed.withColumn("_group", group).drop("source_key", "size_class"), plan.withColumn("_group", group), "_group")
     repeats = F.col("whole") + (F.col("_rank") < F.col("extra")).cast("int")
-    return planned.select(F.col("_id").alias(id_col), "size", "source_size", "target", repeats.alias("repeats"))
+    return planned.select(F.col("_id").alias(id_col), *carry, "size", "source_size", "target", repeats.alias("repeats"))

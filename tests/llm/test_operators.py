@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies, mix_by_weight
 from ledgerline.llm import personal_data, sketches
 from ledgerline.llm.exact_dedup import exact_copies
 from ledgerline.llm.language_id import fit_languages, identify_languages
@@ -176,6 +177,18 @@ def test_pieces_equal_the_library_and_decode_back():
     assert model.decode(pa.array(got, pa.list_(pa.int32()))).to_pylist() == [*texts, ""]
 
 
+def test_stages_judge_rows_with_null_or_repeated_ids_on_their_own(spark):
+    # Made-up texts: a near copy shares its id with a text of its own, and two rows have no id.
+    rng = random.Random(3)
+    first, own, *unnamed = (_prose(rng, 80) for _ in range(4))
+    rows = [(1, first), (2, first + " end"), (2, own), (None, unnamed[0]), (None, unnamed[1]), (None, own + " end")]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars int")
+    kept = drop_near_copies(spark, docs, "")
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, first), (2, own), (None, unnamed[0]), (None, unnamed[1])}
+    # One source alone gets 1.5 times its words, so every text stays at least once.
+    assert {r["text"] for r in mix_by_weight(spark, docs, "").collect()} == {t for _, t in rows}
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     for result in (jaccard_components(none), exact_copies(none, carry=["doc_id"]), repeated_passages(none), mix_sources(none),
