@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import personal_data
+from ledgerline.llm.collocations import mine_collocations
 from ledgerline.llm.exact_dedup import exact_copies
 from ledgerline.llm.language_id import fit_languages, identify_languages
+from ledgerline.llm.line_dedup import drop_shared_lines, kept_text
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.passages import repeated_passages
-from ledgerline.llm.piece_coder import PieceModel, decode_pieces, encode_pieces
+from ledgerline.llm.piece_coder import PieceModel, encode_pieces
 from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.url_filter import judge_urls
 
@@ -100,6 +102,16 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document as piece ids, and whether they decode to its text."""
     model = PieceModel.load(model_file or default_piece_model())
-    docs = read_documents(spark, source_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = decode_pieces(encode_pieces(docs, model, carry=["doc_id", "text"]), model)
-    return coded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("round_trip"))
+    coded = encode_pieces(read_documents(spark, source_dir), model, check="round_trip")
+    return coded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "round_trip")
+
+
+def kept_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines each document loses to later ones that share them, and the hash of what stays."""
+    found = drop_shared_lines(read_documents(spark, source_dir).select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(kept_text(F.col("text"), F.col("keep")), 256).alias("kept_sha256"), "keep")
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most beyond chance."""
+    return mine_collocations(read_documents(spark, source_dir))

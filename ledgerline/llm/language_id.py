@@ -17,7 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.llm.text_hashes import text_slices
 
@@ -77,7 +76,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Learn centroids from at most ``per_language`` whole texts of each language, drawn by a hash of the id.
 
     Rows without text, letters or language teach nothing. The sample bounds what the
-    driver receives: one vector of fixed size per drawn text. Raises ValueError if no row is usable.
+    driver receives: one vector of fixed size per drawn text. If no row is usable, the model has no languages.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
@@ -88,7 +87,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     drawn = (usable.where(draw < chance).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
              .mapInArrow(_sample_counts, "lang string, counts binary").collect())
     if not drawn:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel((), np.empty((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), min_similarity)
     names = np.array([r["lang"] for r in drawn])
     rows = np.stack([np.frombuffer(r["counts"], np.float16) for r in drawn]).astype(np.float32)
     order = np.lexsort([rows.sum(axis=1), names])
@@ -106,21 +105,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     The whole text counts. A null text, or one without a letter, is ``und`` with
     similarity 0 and not accepted; any other text gets the nearest learned language and
-    is accepted if the cosine reaches the model's minimum.
+    is accepted if the cosine reaches the model's minimum. A model without languages
+    calls every text ``und``. A carried column named like a result gives way to it.
     """
     languages = np.array(model.languages)
-    schema = T.StructType([docs.schema[c] for c in carry])
-    for name, kind in (("language", T.StringType()), ("similarity", T.DoubleType()), ("accepted", T.BooleanType())):
-        schema = schema.add(name, kind)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(len(carry))
-            best, cosine = (np.concatenate(x) for x in zip(*map(model.nearest, trigram_counts(texts)))) if len(batch) else ([], [])
+    found = "language string, similarity double, accepted boolean"
+
+    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
             known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
-            score = pc.if_else(known, pa.array(cosine, pa.float64()), 0.0)
-            named = pc.if_else(known, pa.array(languages[np.asarray(best, np.int64)], pa.string()), UNKNOWN)
+            if len(languages) and len(texts):
+                best, cosine = (np.concatenate(x) for x in zip(*map(model.nearest, trigram_counts(texts))))
+                score = pc.if_else(known, pa.array(cosine, pa.float64()), 0.0)
+                named = pc.if_else(known, pa.array(languages[best], pa.string()), UNKNOWN)
+            else:
+                score, named = pa.array(np.zeros(len(texts))), pa.array([UNKNOWN] * len(texts), pa.string())
             accepted = pc.and_(known, pc.greater_equal(score, model.min_similarity))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(carry)], named, score, accepted], schema.names)
+            yield pa.StructArray.from_arrays([named, score, accepted], ["language", "similarity", "accepted"])
 
-    return docs.select(*carry, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
+    # Only the text goes to Python, and only the result comes back.
+    judged = F.arrow_udf(judge, found)(F.col(text_col).cast("string"))
+    carry = [c for c in carry if c not in ("language", "similarity", "accepted")]
+    return docs.select(*carry, judged.alias("_found")).select(*carry, "_found.*")

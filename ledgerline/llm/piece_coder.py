@@ -29,6 +29,8 @@ STEP = U64(0xD6E8FEB86659FD93)
 # Longer words are rare; they are merged one by one.
 LATTICE_BYTES = 48
 CACHED_WORDS = 150_000
+# Rows whose texts are copied at a time.
+BATCH_ROWS = 500
 BLANK = "▁"
 
 
@@ -313,18 +315,27 @@ class PieceModel:
         return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts).cast(pa.string())
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Each row's ``carry`` columns with ``pieces``, the ids of its whole text. Null and empty texts have none."""
+def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", carry: Sequence[str] = ("doc_id",),
+                  check: str | None = None) -> DataFrame:
+    """Each row's ``carry`` columns with ``pieces``, the ids of its whole text. Null and empty texts have none.
+
+    ``check`` names a further boolean column: whether the ids decode to the text. The text
+    itself does not come back from the tasks. A carried column named like a result gives way to it.
+    """
+    carry = [c for c in carry if c not in ("pieces", check)]
     schema = T.StructType([docs.schema[c] for c in carry]).add("pieces", T.ArrayType(T.IntegerType()))
+    if check:
+        schema = schema.add(check, T.BooleanType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, known = _kept(model)
-        for batch in batches:
+        for batch in (whole.slice(k, BATCH_ROWS) for whole in batches for k in range(0, len(whole), BATCH_ROWS)):
             done = 0
             for block in coder.encode(batch.column(len(carry)), known):
                 part = batch.slice(done, len(block))
                 done += len(block)
-                yield pa.RecordBatch.from_arrays([*part.columns[:len(carry)], block], schema.names)
+                checked = [pc.equal(coder.decode(block), part.column(len(carry)).fill_null(""))] if check else []
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(carry)], block, *checked], schema.names)
 
     return docs.select(*carry, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
 
@@ -337,8 +348,8 @@ def decode_pieces(coded: DataFrame, model: PieceModel, pieces_col: str = "pieces
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
+            for first in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(first, BATCH_ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns, model.decode(part.column(at))], schema.names)
 
     return coded.select(*kept).mapInArrow(run, schema)
