@@ -23,6 +23,8 @@ from ledgerline.sources.tables import DOCUMENT_TABLES, RAW_SCHEMAS, RawTables
 
 # Default settlement day of the settlement jobs.
 DEFAULT_AS_OF = "2025-03-31"
+# Default day on which couriers are paid for the month before.
+DEFAULT_PAYOUT_DAY = "2025-03-10"
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -150,7 +152,8 @@ def orders_with_multiple_deliveries(spark: SparkSession, source_dir: str) -> Dat
 def orders_without_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid orders that never enter the fact for lack of a delivery."""
     wh = _wh(spark, source_dir)
-    return reports.orders_without_delivery(wh.dim_orders, sales.complete_lines(wh.winning_lines),
+    paid = sales.paid_orders(sales.bonus_events(wh.raw.bonus_outbox))
+    return reports.orders_without_delivery(wh.dim_orders, paid, sales.complete_lines(wh.winning_lines),
                                            wh.dim_products, wh.order_delivery_bridge)
 
 
@@ -273,6 +276,25 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     return history.order_payment_reconciliation(raw.order_docs, raw.bonus_outbox)
 
 
+def paid_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines charged at another price than the menu showed when the order was placed."""
+    wh = _wh(spark, source_dir)
+    return history.paid_price_audit(wh.fact_product_sales, wh.dim_orders, wh.raw.restaurant_docs)
+
+
+def courier_payout_corrections(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_PAYOUT_DAY) -> DataFrame:
+    """What late data changes in the payouts settled on ``as_of``."""
+    wh = _wh(spark, source_dir)
+    paid = Warehouse(wh.raw.arrived_before(_timestamp(as_of))).courier_ledger
+    return history.courier_payout_corrections(paid, wh.courier_ledger, wh.dim_couriers, as_of)
+
+
+def loyalty_balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonuses granted and paid per account and month against the balances reported."""
+    raw = RawTables.read(spark, source_dir)
+    return history.loyalty_balance_reconciliation(raw.loyalty_users, raw.bonus_outbox)
+
+
 def cursor_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staging load run over all input; the saved position of each workflow."""
     store = _store(spark, "cursor-state")

@@ -130,21 +130,22 @@ def orders_with_multiple_deliveries(records: DataFrame, bridge: DataFrame) -> Da
                     "chosen_delivery_id", "chosen_courier_id"))
 
 
-def orders_without_delivery(orders: DataFrame, complete_lines: DataFrame, products: DataFrame,
-                            bridge: DataFrame) -> DataFrame:
-    """Paid orders in the order dimension that have no bridge row, with what was paid.
+def orders_without_delivery(orders: DataFrame, paid_orders: DataFrame, complete_lines: DataFrame,
+                            products: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Orders of the order dimension that a payment event names and that have no bridge row, with what was paid.
 
     ``paid_total`` adds the cost of the lines the fact would keep: winning,
     complete, and naming a known product (each line once, however many menus
-    hold its product).
+    hold its product). It is 0 when no line of the order can be kept.
     """
     kept = complete_lines.join(products.select("product_id"), "product_id", "left_semi")
     paid = (kept.groupBy(F.col("order_id").alias("order_key"))
             .agg(F.sum("total_sum").alias("paid_total")))
-    return (orders.join(paid, "order_key")
+    return (orders.join(paid_orders.select("order_key"), "order_key", "left_semi")
             .join(bridge.select("order_key"), "order_key", "left_anti")
+            .join(paid, "order_key", "left")
             .select("order_key", "order_status", "restaurant_key", "order_ts",
-                    to_money(F.col("paid_total")).alias("paid_total")))
+                    to_money(F.coalesce("paid_total", F.lit(0))).alias("paid_total")))
 
 
 def cancelled_orders_paid(fact: DataFrame, orders: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def rejected_events(outbox: DataFrame) -> DataFrame:
     return bonus_events(outbox).where(~J.is_object("event_value"))
 
 
+def paid_orders(events: DataFrame) -> DataFrame:
+    """``order_key`` of every payment event whose body parses, whatever its lines hold."""
+    return J.parsed(events, "event_value").select(J.text(F.col("_v"), "$.order_id").alias("order_key")).where("order_key IS NOT NULL")
+
+
 def payment_elements(events: DataFrame) -> DataFrame:
     """One row per product payment element of events whose body parses, typed, with checks.
 
@@ -73,10 +78,10 @@ def winning_lines(elements: DataFrame) -> DataFrame:
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
-    """Winning lines whose values are all present and convertible."""
+    """Winning lines whose values are all present, convertible and not negative."""
     cond = F.lit(True)
     for c in LINE_VALUES:
-        cond = cond & F.col(c).isNotNull()
+        cond = cond & (F.col(c) >= 0)
     return lines.where(cond)
 
 

@@ -187,8 +187,7 @@ fact AS (
   JOIN dim_products p ON p.product_id = w.product_id
   JOIN bridge b ON b.order_key = w.order_id
   WHERE w.order_id IN (SELECT order_key FROM dim_orders)
-    AND w.count IS NOT NULL AND w.price IS NOT NULL AND w.total_sum IS NOT NULL
-    AND w.bonus_payment IS NOT NULL AND w.bonus_grant IS NOT NULL),
+    AND w.count >= 0 AND w.price >= 0 AND w.total_sum >= 0 AND w.bonus_payment >= 0 AND w.bonus_grant >= 0),
 order_totals AS (
   SELECT f.order_key, o.restaurant_key, o.order_ts, f.delivery_id, f.courier_id,
          count(*) AS lines, sum(f.total_sum) AS total, sum(f.bonus_payment) AS bonus_payment,
@@ -398,13 +397,16 @@ FROM (SELECT order_id, count(DISTINCT delivery_id) AS deliveries FROM delivery_l
 LEFT JOIN bridge b ON b.order_key = m.order_id"""
 
 ORDERS_WITHOUT_DELIVERY_SQL = WAREHOUSE_CTES + """
-SELECT o.order_key, o.order_status, o.restaurant_key, o.order_ts, CAST(p.paid AS DECIMAL(14,2)) AS paid_total
+SELECT o.order_key, o.order_status, o.restaurant_key, o.order_ts, CAST(coalesce(p.paid, 0) AS DECIMAL(14,2)) AS paid_total
 FROM dim_orders o
-JOIN (SELECT order_id, sum(total_sum) AS paid FROM winning_lines
-      WHERE count IS NOT NULL AND price IS NOT NULL AND total_sum IS NOT NULL AND bonus_payment IS NOT NULL
-        AND bonus_grant IS NOT NULL AND product_id IN (SELECT product_id FROM dim_products)
+LEFT JOIN (SELECT order_id, sum(total_sum) AS paid FROM winning_lines
+      WHERE count >= 0 AND price >= 0 AND total_sum >= 0 AND bonus_payment >= 0 AND bonus_grant >= 0
+        AND product_id IN (SELECT product_id FROM dim_products)
       GROUP BY ALL) p ON p.order_id = o.order_key
-WHERE o.order_key NOT IN (SELECT order_key FROM bridge)"""
+WHERE o.order_key NOT IN (SELECT order_key FROM bridge)
+  AND o.order_key IN (SELECT json_extract_string(event_value, '$.order_id') FROM bonus_outbox
+                      WHERE event_type = 'bonus_transaction' AND json_valid(event_value)
+                        AND json_type(event_value) = 'OBJECT')"""
 
 CANCELLED_ORDERS_PAID_SQL = WAREHOUSE_CTES + """
 SELECT f.order_key, o.order_status, f.courier_id, CAST(sum(f.total_sum) AS DECIMAL(14,2)) AS order_total
@@ -460,8 +462,7 @@ def late_arriving_sales_sql(cutoff: str) -> str:
     return _arrived_before(WAREHOUSE_CTES, cutoff) + """
 , lines AS (
   SELECT * FROM winning_lines
-  WHERE count IS NOT NULL AND price IS NOT NULL AND total_sum IS NOT NULL AND bonus_payment IS NOT NULL
-    AND bonus_grant IS NOT NULL),
+  WHERE count >= 0 AND price >= 0 AND total_sum >= 0 AND bonus_payment >= 0 AND bonus_grant >= 0),
 courier_known AS (
   SELECT order_id, bool_or(courier_id IN (SELECT courier_id FROM dim_couriers)) AS known
   FROM delivery_latest WHERE order_id IS NOT NULL GROUP BY order_id),
@@ -474,3 +475,82 @@ flags AS (
            CASE WHEN NOT coalesce(k.known, true) THEN 'courier' END], lambda x: x IS NOT NULL) AS missing
   FROM lines l LEFT JOIN courier_known k USING (order_id))
 SELECT event_id, order_key, product_id, missing FROM flags WHERE len(missing) > 0"""
+
+
+PAID_PRICE_AUDIT_SQL = WAREHOUSE_CTES + f"""
+, versions AS (
+  SELECT restaurant_key, version_ts, object_value FROM (
+    SELECT json_extract_string(object_value, '$._id') AS restaurant_key, update_ts AS version_ts, object_value,
+           row_number() OVER (PARTITION BY json_extract_string(object_value, '$._id'), update_ts ORDER BY object_value DESC) AS rn
+    FROM restaurant_docs
+    WHERE json_valid(object_value) AND json_type(object_value) = 'OBJECT' AND json_type(object_value, '$.menu') = 'ARRAY'
+      AND json_extract_string(object_value, '$._id') IS NOT NULL)
+  WHERE rn = 1),
+menu_prices AS (
+  SELECT restaurant_key, version_ts, product_id, price FROM (
+    SELECT restaurant_key, version_ts, json_extract_string(element, '$._id') AS product_id, {_money('element', '$.price')} AS price,
+           row_number() OVER (PARTITION BY restaurant_key, version_ts, json_extract_string(element, '$._id') ORDER BY pos DESC) AS rn
+    FROM (SELECT restaurant_key, version_ts, unnest(json_extract(object_value, '$.menu[*]')) AS element,
+                 generate_subscripts(json_extract(object_value, '$.menu[*]'), 1) AS pos FROM versions))
+  WHERE rn = 1),
+sold AS (
+  SELECT f.order_key, f.product_id, o.restaurant_key, o.order_ts, f.count, f.price AS paid_price,
+         (SELECT max(version_ts) FROM versions v WHERE v.restaurant_key = o.restaurant_key AND v.version_ts <= o.order_ts) AS version_ts
+  FROM fact f JOIN dim_orders o ON o.order_key = f.order_key AND o.restaurant_key = f.product_restaurant_key)
+SELECT order_key, product_id, restaurant_key, order_ts, count, paid_price, m.price AS menu_price,
+       CAST(count * (paid_price - m.price) AS DECIMAL(14,2)) AS overcharge
+FROM sold LEFT JOIN menu_prices m USING (restaurant_key, version_ts, product_id)
+WHERE m.price IS DISTINCT FROM paid_price"""
+
+
+def courier_payout_corrections_sql(as_of: str) -> str:
+    """What a month's couriers are owed by all rows against what the rows before ``as_of`` gave."""
+    year, month = map(int, as_of.split("-")[:2])
+    year, month = (year - 1, 12) if month == 1 else (year, month - 1)
+    early = _arrived_before(COURIER_LEDGER_SQL, f"{as_of} 00:00:00")
+    settled = f"WHERE settlement_year = {year} AND settlement_month = {month}"
+    return f"""
+SELECT courier_key, c.courier_name, {year} AS settlement_year, {month} AS settlement_month,
+       coalesce(p.courier_reward_sum, 0) AS paid_sum, coalesce(d.courier_reward_sum, 0) AS due_sum,
+       coalesce(d.courier_reward_sum, 0) - coalesce(p.courier_reward_sum, 0) AS correction
+FROM (SELECT * FROM ({early}) {settled}) p
+FULL JOIN (SELECT * FROM ({COURIER_LEDGER_SQL}) {settled}) d USING (courier_key)
+LEFT JOIN ({DIM_COURIERS_SQL}) c ON c.courier_id = courier_key"""
+
+
+LOYALTY_BALANCE_RECONCILIATION_SQL = f"""
+WITH events AS (
+  SELECT DISTINCT id, event_ts, event_type, event_value FROM bonus_outbox
+  WHERE event_type IN ('bonus_transaction', 'user_balance') AND json_valid(event_value)
+    AND json_type(event_value) = 'OBJECT' AND json_type(event_value, '$.user_id') = 'VARCHAR'),
+items AS (
+  SELECT id, product_id, granted, paid FROM (
+    SELECT id, json_extract_string(el, '$.product_id') AS product_id, {_money('el', '$.bonus_grant')} AS granted,
+           {_money('el', '$.bonus_payment')} AS paid,
+           row_number() OVER (PARTITION BY id, coalesce(json_extract_string(el, '$.product_id'), '#' || pos) ORDER BY pos DESC) AS rn
+    FROM (SELECT id, unnest(json_extract(event_value, '$.product_payments[*]')) AS el,
+                 generate_subscripts(json_extract(event_value, '$.product_payments[*]'), 1) AS pos
+          FROM events WHERE event_type = 'bonus_transaction' AND json_type(event_value, '$.product_payments') = 'ARRAY'))
+  WHERE rn = 1),
+sums AS (SELECT id, sum(coalesce(granted, 0)) AS granted, sum(coalesce(paid, 0)) AS paid FROM items GROUP BY id),
+flow AS (
+  SELECT json_extract_string(event_value, '$.user_id') AS user_id, e.id, event_ts, date_trunc('month', event_ts) AS period,
+         coalesce(granted, 0) AS granted, coalesce(paid, 0) AS paid,
+         CASE WHEN event_type = 'user_balance' THEN {_money('event_value', '$.balance')} END AS balance
+  FROM events e LEFT JOIN sums USING (id)
+  WHERE event_type = 'bonus_transaction' OR {_money('event_value', '$.balance')} IS NOT NULL),
+running AS (
+  SELECT *, sum(granted - paid) OVER (PARTITION BY user_id ORDER BY event_ts, id) AS net FROM flow),
+reports AS (
+  SELECT user_id, period, balance, net FROM running WHERE balance IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, period ORDER BY event_ts DESC, id DESC) = 1),
+chained AS (
+  SELECT *, lag(balance) OVER w + net - lag(net) OVER w AS expected FROM reports
+  WINDOW w AS (PARTITION BY user_id ORDER BY period)),
+months AS (SELECT user_id, period, sum(granted) AS granted, sum(paid) AS paid FROM flow GROUP BY ALL)
+SELECT a.id AS account_id, CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS month,
+       CAST(granted AS DECIMAL(14,2)) AS bonus_granted, CAST(paid AS DECIMAL(14,2)) AS bonus_paid,
+       balance AS reported_balance, CAST(expected AS DECIMAL(14,2)) AS expected_balance,
+       CAST(balance - expected AS DECIMAL(14,2)) AS difference
+FROM months LEFT JOIN chained USING (user_id, period)
+JOIN (SELECT DISTINCT id, order_user_id FROM loyalty_users) a ON a.order_user_id = user_id"""

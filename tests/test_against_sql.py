@@ -54,13 +54,17 @@ CASES = {
     "stream_delivery_pages": (jobs.stream_delivery_pages, W.DIM_DELIVERIES_SQL),
     "stream_courier_pages": (jobs.stream_courier_pages, W.DIM_COURIERS_SQL),
     "late_arriving_sales": (jobs.late_arriving_sales, W.late_arriving_sales_sql(jobs.DEFAULT_CUTOFF)),
+    "paid_price_audit": (jobs.paid_price_audit, W.PAID_PRICE_AUDIT_SQL),
+    "courier_payout_corrections": (jobs.courier_payout_corrections, W.courier_payout_corrections_sql(jobs.DEFAULT_PAYOUT_DAY)),
+    "loyalty_balance_reconciliation": (jobs.loyalty_balance_reconciliation, W.LOYALTY_BALANCE_RECONCILIATION_SQL),
     "surrogate_keys": (jobs.surrogate_keys, W.SURROGATE_KEYS_SQL),
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.
 ODD_CASES = ("dim_users", "dim_products", "dim_orders", "dim_deliveries", "fact_product_sales", "courier_ledger",
              "courier_ledger_per_order", "settlement_report", "document_version_history", "cursor_state",
-             "late_arriving_sales")
+             "late_arriving_sales", "orders_without_delivery", "paid_price_audit", "courier_payout_corrections",
+             "loyalty_balance_reconciliation")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

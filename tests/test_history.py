@@ -10,7 +10,7 @@ from builders import doc, event, ts
 
 from ledgerline.functions import json as J
 from ledgerline.operators.store import TableStore
-from ledgerline.plans import exports, history
+from ledgerline.plans import exports, history, reports, sales
 from ledgerline.sources.tables import RAW_SCHEMAS
 
 
@@ -94,3 +94,50 @@ def test_exports_land_in_plain_form_in_any_split(spark, tmp_path):
         "e": (ts("2024-05-01 09:00:00"), {"_id": "e", "update_ts": "2024-05-01 09:00:00", "note": '{"$oid":"kept"}',
                                           "z": [{"at": "2024-04-30 22:00:00"}, "x"]})}
     assert sorted(r.export_id for r in store.read("document_exports_rejects").collect()) == [2, 3, 4, 6, 7]
+
+
+def test_price_audit_uses_the_menu_in_force(spark):
+    def menu(day, price, *more):
+        return doc("r", day, {"_id": "r", "menu": [{"_id": "p", "price": price}, *more]})
+
+    docs = spark.createDataFrame([menu("2024-01-10", 5.0, {"_id": "q", "price": 1.0}), menu("2024-01-20", 6.0)], RAW_SCHEMAS["restaurant_docs"])
+    placed = {"early": "2024-01-09 23:59:59", "tie": "2024-01-20", "old": "2024-01-19 23:59:59", "gone": "2024-01-21"}
+    orders = spark.createDataFrame([(k, "r", ts(t)) for k, t in placed.items()], "order_key string, restaurant_key string, order_ts timestamp_ntz")
+    lines = [("early", "p", 5), ("tie", "p", 5), ("old", "p", 5), ("gone", "q", 1)]
+    fact = spark.createDataFrame([(o, p, r, 2, Decimal(price)) for o, p, price in lines for r in ("r", "other")],
+                                 "order_key string, product_id string, product_restaurant_key string, count int, price decimal(14,2)")
+    found = {r.order_key: (r.menu_price, r.overcharge) for r in history.paid_price_audit(fact, orders, docs).collect()}
+    assert found == {"early": (None, None), "tie": (Decimal("6.00"), Decimal("-2.00")), "gone": (None, None)}
+
+
+def test_balance_is_expected_across_months_without_a_report(spark):
+    def pay(n, day, *items):
+        return event(n, day, {"user_id": "u", "product_payments": [{"product_id": p, "bonus_grant": g, "bonus_payment": b} for p, g, b in items]})
+
+    def report(n, day, balance):
+        return event(n, day, {"user_id": "u", "balance": balance}, "user_balance")
+
+    rows = [report(1, "2024-01-05", 100.0), pay(2, "2024-01-05", ("a", 5.0, 0.0), ("a", 7.0, 0.0)), pay(3, "2024-02-01", ("a", 1.0, 4.0), ("b", "x", 0.0)),
+            report(4, "2024-03-01", 104.0), report(5, "2024-03-02", "none"), pay(6, "2024-03-09", ("a", 2.0, 0.0)), report(7, "2024-04-01", 106.0)]
+    outbox = spark.createDataFrame(rows + rows[1:2], RAW_SCHEMAS["bonus_outbox"])
+    users = spark.createDataFrame([(9, "u"), (8, "v")], RAW_SCHEMAS["loyalty_users"])
+    found = {r.month: (r.bonus_granted, r.bonus_paid, r.reported_balance, r.expected_balance, r.difference)
+             for r in history.loyalty_balance_reconciliation(users, outbox).collect()}
+    assert found == {m: tuple(None if x is None else Decimal(x) for x in v) for m, v in {
+        1: (7, 0, 100, None, None), 2: (1, 4, None, None, None), 3: (2, 0, 104, 104, 0), 4: (0, 0, 106, 106, 0)}.items()}
+
+
+@pytest.mark.parametrize("field", ["quantity", "price", "product_cost", "bonus_payment", "bonus_grant"])
+def test_negative_line_is_dropped_and_hides_older_ones(spark, field):
+    good = {"product_id": "p", "quantity": 1, "price": 2.0, "product_cost": 2.0, "bonus_payment": 0.0, "bonus_grant": 0.1}
+    rows = [event(n, "2024-01-01", {"order_id": "o", "product_payments": [line]}) for n, line in ((1, good), (2, {**good, field: -1}))]
+    lines = sales.winning_lines(sales.payment_elements(sales.bonus_events(spark.createDataFrame(rows, RAW_SCHEMAS["bonus_outbox"]))))
+    assert lines.count() == 1 and sales.complete_lines(lines).count() == 0
+
+
+def test_order_with_only_rejected_lines_counts_as_paid(spark):
+    rows = [event(1, "2024-01-01", {"order_id": "o", "product_payments": [{"product_id": "p", "quantity": -1}]})]
+    paid = sales.paid_orders(sales.bonus_events(spark.createDataFrame(rows, RAW_SCHEMAS["bonus_outbox"])))
+    orders = spark.createDataFrame([("o", "CLOSED", "r", ts("2024-01-01"))], "order_key string, order_status string, restaurant_key string, order_ts timestamp_ntz")
+    none = spark.createDataFrame([], "order_id string, product_id string, order_key string, total_sum decimal(14,2)")
+    assert [(r.order_key, r.paid_total) for r in reports.orders_without_delivery(orders, paid, none, none, none).collect()] == [("o", Decimal(0))]
