@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators.store import TableStore
 from ledgerline.plans import api, contracts, documents, exports, history, marts, rebuild, reports, sales, staging
 from ledgerline.plans.incremental import SalesLoader
-from ledgerline.plans.staging import STAGED_SCHEMAS
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import work_dir
 from ledgerline.sources import batches
@@ -180,6 +179,11 @@ def document_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # Staging loads. Each runs its incremental load to completion into a fresh
 # store under the session's checkpoint folder and returns the staged table.
 
+# Staged tables with a history, by the job that loads each.
+STAGING_JOBS = {"bonus_outbox": "stage_outbox_events", "order_docs": "stage_order_documents", "user_docs": "stage_user_documents",
+                "restaurant_docs": "stage_restaurant_documents", "delivery_pages": "stage_delivery_pages",
+                "courier_pages": "stage_courier_pages"}
+
 _ID_TABLES = ("loyalty_ranks", "loyalty_users", "bonus_outbox")
 
 
@@ -202,7 +206,7 @@ def _stage(spark: SparkSession, source_dir: str, table: str, batch_size: int | N
 
 def _staged(spark: SparkSession, source_dir: str, table: str, batch_size: int | None) -> DataFrame:
     store, _ = _stage(spark, source_dir, table, batch_size)
-    return store.read(table, STAGED_SCHEMAS[table])
+    return staging.read_staged(store, table)
 
 
 def stage_loyalty_ranks(spark: SparkSession, source_dir: str, batch_size: int = staging.DEFAULT_BATCH) -> DataFrame:
@@ -248,6 +252,14 @@ def stage_courier_pages(spark: SparkSession, source_dir: str, batch_size: int =
     return _staged(spark, source_dir, "courier_pages", batch_size)
 
 
+def compact_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history of each staged table landed month by month, then merged into one row per key."""
+    store, raw = _store(spark, "compact-staging"), RawTables.read(spark, source_dir)
+    for table in STAGING_JOBS:
+        staging.land_history(store, table, raw.table(table))
+    return staging.compact_staging(store, list(STAGING_JOBS), STAGING_JOBS)
+
+
 def stage_document_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Document-store exports landed as plain JSON: latest version per collection and document."""
     staged = exports.load_exports(_store(spark, "document-exports"), exports.read_exports(spark, source_dir))

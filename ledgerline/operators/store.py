@@ -3,7 +3,8 @@
 Parquet files cannot be updated in place, and a plan must never overwrite the
 files it reads. ``TableStore`` therefore writes every new state of a table to
 a fresh version folder ``<root>/<table>/v=<n>``; the current state is the
-highest version that Spark committed (it holds the ``_SUCCESS`` marker). A
+highest version that Spark committed (it holds the ``_SUCCESS`` marker), with
+what was appended to it since (see ``KeyedTable``). A
 job that dies mid-write leaves an uncommitted folder that readers ignore, and
 its rerun writes the next version. Nothing is ever deleted here.
 
@@ -18,7 +19,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.latest import latest_per_key
@@ -96,6 +97,14 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to the current version of ``name``; files already there stay as they are."""
+        path = self.path(name)
+        if path is None:
+            self.write(name, df)
+        else:
+            df.write.mode("append").parquet(path)
+
     # Cursors: a few bytes per workflow, kept as JSON files written through the
     # cluster file system (write a temporary file, then rename it into place),
     # so saving or reading a position needs no Spark job.
@@ -152,6 +161,49 @@ class TableStore:
             raise RuntimeError(f"could not publish cursor version {version}")
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that loads only append to, and of which readers get one row per key.
+
+    Landing a batch costs what the batch holds, however large the table is. Of the
+    rows with one key the greatest in ``order`` counts, so a batch landed twice
+    changes nothing a reader gets. ``compact`` merges the batches to keep reading
+    cheap; the rows it replaces stay readable until its own are complete. One
+    writer at a time may land or compact.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    schema: str
+
+    @property
+    def columns(self) -> list[str]:
+        return [c.strip().split(" ")[0] for c in self.schema.split(", ")]
+
+    def _winners(self, rows: DataFrame, *more: str) -> DataFrame:
+        order = [c for c in self.order if c not in more]
+        return latest_per_key(rows, [*self.keys, *more], order).select(*self.columns, "batch")
+
+    def land(self, store: TableStore, rows: DataFrame, batch: int | Column) -> None:
+        """Append one row per key and batch; ``batch`` is a rising number, or a column that deals rows to many batches at once."""
+        numbered = rows.withColumn("batch", (batch if isinstance(batch, Column) else F.lit(batch)).cast("bigint"))
+        store.append(self.name, self._winners(numbered, "batch"))
+
+    def landed(self, store: TableStore) -> DataFrame:
+        """Every landed row with its batch."""
+        return store.read(self.name, f"{self.schema}, batch bigint")
+
+    def read(self, store: TableStore) -> DataFrame:
+        """One row per key."""
+        return self._winners(self.landed(store)).select(*self.columns)
+
+    def compact(self, store: TableStore) -> DataFrame:
+        """Store one row per key as the table's next version."""
+        store.write(self.name, self._winners(self.landed(store)))
+        return self.read(store)
+
+
 def _parse_ts(text: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(text) if text else None
 

@@ -33,21 +33,23 @@ def array_pages(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE_COLUMNS).where(J.is_array("response"))
 
 
+def accepted_pages(pages: DataFrame) -> DataFrame:
+    """Every response that is a non-empty array, its body canonical, with the number of records."""
+    parsed = F.col("_v")
+    return (J.parsed(pages.select(*PAGE_COLUMNS), "response", "[")
+            .select("request_id", "request_date", J.canonical(parsed).alias("response"),
+                    F.array_size(J.array_of(parsed, "$")).cast("int").alias("record_count"))
+            .where(F.col("record_count") > 0))
+
+
 def staged_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct non-empty body, compared as parsed JSON.
 
     ``request_id`` and ``request_date`` come from the latest fetch of the body
     (ties: greatest request id); ``record_count`` is the number of records.
     """
-    parsed = F.col("_v")
-    bodies = (J.parsed(pages.select(*PAGE_COLUMNS), "response", "[")
-              .select("request_id", "request_date",
-                      J.canonical(parsed).alias("body"),
-                      F.array_size(J.array_of(parsed, "$")).alias("record_count"))
-              .where(F.col("record_count") > 0))
-    latest = latest_per_key(bodies, ["body"], ["request_date", "request_id"], ["record_count"])
-    return latest.select("request_id", "request_date", F.col("body").alias("response"),
-                         F.col("record_count").cast("int").alias("record_count"))
+    latest = latest_per_key(accepted_pages(pages), ["response"], ["request_date", "request_id"], ["record_count"])
+    return latest.select("request_id", "request_date", "response", "record_count")
 
 
 def merge_pages(staged: DataFrame, pages: DataFrame) -> DataFrame:

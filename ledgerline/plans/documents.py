@@ -45,6 +45,12 @@ def staged_documents(docs: DataFrame) -> DataFrame:
     return canonical_documents(latest_versions(docs))
 
 
+def landed_documents(versions: DataFrame) -> DataFrame:
+    """The latest of the given versions per document, canonical, with the text as it came in ``original_value``."""
+    incoming = latest_versions(versions).withColumnRenamed("object_value", "original_value")
+    return incoming.withColumn("object_value", J.canonical(J.parse("original_value")))
+
+
 def merge_documents(staged: DataFrame | None, versions: DataFrame) -> DataFrame:
     """Merge new versions into staged documents (None: nothing staged yet); a stored version yields only to a newer one.
 
@@ -52,8 +58,7 @@ def merge_documents(staged: DataFrame | None, versions: DataFrame) -> DataFrame:
     ``original_value``, since the canonical text may sort differently. So
     merging a batch twice, or in any split, gives the same table.
     """
-    incoming = latest_versions(versions).withColumnRenamed("object_value", "original_value")
-    incoming = incoming.withColumn("object_value", J.canonical(J.parse("original_value")))
+    incoming = landed_documents(versions)
     both = incoming if staged is None else staged.select(*incoming.columns).unionByName(incoming)
     return latest_per_key(both, ["object_id"], ["update_ts", "original_value"]).select(*DOCUMENT_COLUMNS, "original_value")
 

@@ -10,15 +10,17 @@ Three cursor kinds, one per source system:
   the fetch position ``(request_date, request_id)`` of the last landed page
   kept under ``<workflow>.position``.
 
-Each batch is merged into the staged table (written as a new version) before
-its cursor is saved, so a stop between the two replays the batch; the merges
-are idempotent, so a replay changes nothing. Only cursor values and per-batch
-counts come back to the driver.
+Each batch is appended to its staged table before its cursor is saved, so a stop
+between the two replays the batch; readers get one row per key, so a replay
+changes nothing. Landing costs what the batch holds; ``compact_staging`` merges
+the batches now and then. Only cursor values and per-batch counts come back to
+the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.time import ts_lit
-from ledgerline.operators.store import Cursor, TableStore, upsert
+from ledgerline.operators.store import Cursor, KeyedTable, TableStore
 from ledgerline.plans import api, documents
 from ledgerline.sources.batches import after_key, batch_edge, pages_after, through_key
 
@@ -35,13 +37,52 @@ DEFAULT_ID = -1
 DEFAULT_TS = dt.datetime(2022, 1, 1)
 DEFAULT_OFFSET = 0
 
-STAGED_COLUMNS = {
-    "loyalty_ranks": ["id", "name", "bonus_percent", "min_payment_threshold"],
-    "loyalty_users": ["id", "order_user_id"],
-    "bonus_outbox": ["id", "event_ts", "event_type", "event_value"],
+# Schema of each staged table.
+STAGED_SCHEMAS = {
+    "loyalty_ranks": "id int, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)",
+    "loyalty_users": "id bigint, order_user_id string",
+    "bonus_outbox": "id bigint, event_ts timestamp_ntz, event_type string, event_value string",
+    "order_docs": "object_id string, update_ts timestamp_ntz, object_value string",
+    "restaurant_docs": "object_id string, update_ts timestamp_ntz, object_value string",
+    "user_docs": "object_id string, update_ts timestamp_ntz, object_value string",
+    "delivery_pages": "request_id string, request_date timestamp_ntz, response string, record_count int",
+    "courier_pages": "request_id string, request_date timestamp_ntz, response string, record_count int",
 }
 
 
+def _staged_table(name: str) -> KeyedTable:
+    if name.endswith("_pages"):
+        return KeyedTable(name, ("response",), ("request_date", "request_id"), STAGED_SCHEMAS[name])
+    if name.endswith("_docs"):
+        return KeyedTable(name, ("object_id",), ("update_ts", "original_value"), f"{STAGED_SCHEMAS[name]}, original_value string")
+    return KeyedTable(name, ("id",), ("batch",), STAGED_SCHEMAS[name])
+
+
+STAGED = {name: _staged_table(name) for name in STAGED_SCHEMAS}
+# Rows that could not be staged, by the table they were meant for.
+REJECT_SCHEMAS = {name: "source string, request_id string, request_date timestamp_ntz, reason string" if name.endswith("_pages")
+                  else STAGED_SCHEMAS[name] for name in STAGED_SCHEMAS}
+# The column whose calendar month deals a table's history to batches.
+MONTH_OF = {"bonus_outbox": "event_ts", "order_docs": "update_ts", "user_docs": "update_ts", "restaurant_docs": "update_ts",
+            "delivery_pages": "request_date", "courier_pages": "request_date"}
+
+
+def read_staged(store: TableStore, name: str) -> DataFrame:
+    """A staged table as readers get it: one row per key."""
+    columns = [c.split(" ")[0] for c in STAGED_SCHEMAS[name].split(", ")]
+    return STAGED[name].read(store).select(*columns)
+
+
+def read_rejects(store: TableStore, name: str) -> DataFrame:
+    """The distinct rows that could not be staged."""
+    return store.read(f"{name}_rejects", REJECT_SCHEMAS[name]).distinct()
+
+
+def _next_batch(store: TableStore, workflow: str) -> int:
+    saved = store.cursor(f"{workflow}.batch")
+    return saved.last_loaded_id + 1 if saved else 1
+
+
 @dataclass(frozen=True)
 class BatchReport:
     batch_no: int
@@ -58,7 +99,7 @@ def _batch_stats(batch: DataFrame, key: str) -> tuple[int, object, object]:
 def load_by_id(store: TableStore, workflow: str, source: DataFrame, table: str,
                batch_size: int | None = DEFAULT_BATCH, max_batches: int | None = None) -> list[BatchReport]:
     """Load ``source`` into staging ``table`` by ascending id until a batch is empty."""
-    columns = STAGED_COLUMNS.get(workflow, source.columns)
+    columns = STAGED[table].columns
     reports: list[BatchReport] = []
     while max_batches is None or len(reports) < max_batches:
         saved = store.cursor(workflow)
@@ -68,9 +109,10 @@ def load_by_id(store: TableStore, workflow: str, source: DataFrame, table: str,
         if edge is None:
             break
         batch = pending.where(F.col("id") <= F.lit(edge[0]))
-        store.write(table, upsert(store.read(table), batch, ["id"]))
+        number = _next_batch(store, workflow)
+        STAGED[table].land(store, batch, number)
         n, lo, hi = _batch_stats(batch.select("id").distinct(), "id")
-        store.save_cursor(workflow, Cursor(last_loaded_id=int(hi)))
+        store.save_cursors({workflow: Cursor(last_loaded_id=int(hi)), f"{workflow}.batch": Cursor(last_loaded_id=number)})
         reports.append(BatchReport(len(reports) + 1, n, lo, hi))
     return reports
 
@@ -85,11 +127,6 @@ def _rows_after(df: DataFrame, keys: list[str], position: Cursor | None) -> Data
     return df.where(after_key(keys, [position.last_loaded_ts, position.last_loaded_key]))
 
 
-def _append_rejects(store: TableStore, table: str, rejects: DataFrame) -> None:
-    old = store.read(f"{table}_rejects")
-    store.write(f"{table}_rejects", rejects if old is None else old.unionByName(rejects).distinct())
-
-
 def load_documents(store: TableStore, workflow: str, docs: DataFrame, table: str,
                    batch_size: int | None = DEFAULT_BATCH, max_batches: int | None = None) -> list[BatchReport]:
     """Land document versions by ``(update_ts, object_id)`` until caught up.
@@ -107,16 +144,16 @@ def load_documents(store: TableStore, workflow: str, docs: DataFrame, table: str
         if edge is None:
             break
         batch = pending.where(through_key(keys, edge))
-        staged = store.read(table)
-        store.write(table, documents.merge_documents(staged, batch))
-        _append_rejects(store, table, documents.rejected_versions(batch))
+        number = _next_batch(store, workflow)
+        STAGED[table].land(store, documents.landed_documents(batch), number)
+        store.append(f"{table}_rejects", documents.rejected_versions(batch))
         best = batch_edge(documents.valid_versions(batch), keys, None)
         cursor = store.cursor(workflow) or Cursor(last_loaded_ts=DEFAULT_TS)
         if best is not None and (cursor.last_loaded_key is None
                                  or (best[0], best[1]) > (cursor.last_loaded_ts, cursor.last_loaded_key)):
             cursor = Cursor(last_loaded_ts=best[0], last_loaded_key=best[1])
         n = batch.distinct().count()
-        store.save_cursors({workflow: cursor,
+        store.save_cursors({workflow: cursor, f"{workflow}.batch": Cursor(last_loaded_id=number),
                             f"{workflow}.position": Cursor(last_loaded_ts=edge[0], last_loaded_key=edge[1])})
         reports.append(BatchReport(len(reports) + 1, n, None, tuple(edge)))
     return reports
@@ -139,37 +176,53 @@ def load_pages(store: TableStore, workflow: str, pages: DataFrame, table: str,
         if edge is None:
             break
         batch = pending.where(through_key(keys, edge))
-        staged = store.read(table)
-        store.write(table, api.staged_pages(batch) if staged is None else api.merge_pages(staged, batch))
-        _append_rejects(store, table, api.rejected_responses(batch, workflow))
+        number = _next_batch(store, workflow)
+        STAGED[table].land(store, api.staged_pages(batch), number)
+        store.append(f"{table}_rejects", api.rejected_responses(batch, workflow))
         received = (api.array_pages(batch)
                     .agg(F.coalesce(F.sum(F.array_size(J.array_of(J.parse("response"), "$"))), F.lit(0))
                          .alias("n"), F.count(F.lit(1)).alias("pages")).first())
         saved = store.cursor(workflow)
         before = saved.last_loaded_offset if saved and saved.last_loaded_offset is not None else DEFAULT_OFFSET
         store.save_cursors({workflow: Cursor(last_loaded_offset=int(before + received["n"])),
+                            f"{workflow}.batch": Cursor(last_loaded_id=number),
                             f"{workflow}.position": Cursor(last_loaded_ts=edge[0], last_loaded_key=edge[1])})
         reports.append(BatchReport(len(reports) + 1, received["pages"], None, tuple(edge)))
     return reports
 
 
-# Schema of each staged table.
-STAGED_SCHEMAS = {
-    "loyalty_ranks": "id int, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)",
-    "loyalty_users": "id bigint, order_user_id string",
-    "bonus_outbox": "id bigint, event_ts timestamp_ntz, event_type string, event_value string",
-    "order_docs": "object_id string, update_ts timestamp_ntz, object_value string",
-    "restaurant_docs": "object_id string, update_ts timestamp_ntz, object_value string",
-    "user_docs": "object_id string, update_ts timestamp_ntz, object_value string",
-    "delivery_pages": "request_id string, request_date timestamp_ntz, response string, record_count int",
-    "courier_pages": "request_id string, request_date timestamp_ntz, response string, record_count int",
-}
-
 ID_WORKFLOWS = ("loyalty_ranks", "loyalty_users", "bonus_outbox")
 TS_WORKFLOWS = ("order_docs", "restaurant_docs", "user_docs")
 OFFSET_WORKFLOWS = ("delivery_pages", "courier_pages")
 
 
+def land_history(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Land a table's history as one batch per calendar month, all in one pass over ``rows``.
+
+    Months are numbered in order of time. A document or a body seen in several
+    months is landed once in each.
+    """
+    month = F.year(MONTH_OF[name]) * 12 + F.month(MONTH_OF[name])
+    if name.endswith("_pages"):
+        rows = api.accepted_pages(rows)
+    elif name.endswith("_docs"):
+        rows = documents.valid_versions(rows).withColumn("original_value", F.col("object_value"))
+        rows = rows.withColumn("object_value", J.canonical(J.parse("object_value")))
+    STAGED[name].land(store, rows, month)
+
+
+def compact_staging(store: TableStore, names: Sequence[str], labels: dict[str, str] | None = None) -> DataFrame:
+    """Compact staged tables; per table its batches, the rows they landed and the rows that are left."""
+    reports = []
+    for name in names:
+        table = STAGED[name]
+        landed = table.landed(store).groupBy("batch", *table.keys).agg(F.lit(1).alias("one")).agg(
+            F.countDistinct("batch").alias("batches"), F.count("one").alias("landed_rows")).first()
+        kept = table.compact(store).count()
+        reports.append(((labels or {}).get(name, name), landed["batches"], landed["landed_rows"], kept))
+    return store.spark.createDataFrame(reports, "table_name string, batches bigint, landed_rows bigint, kept_rows bigint")
+
+
 def cursor_report(store: TableStore, workflows: list[str]) -> DataFrame:
     """Saved cursor of each workflow, with the kind's default where never saved.
 
