@@ -43,8 +43,10 @@ class Cursor:
 class TableStore:
     """Versioned tables under ``root``, which must be a folder shared by the cluster."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        """``buckets`` is the number of folders of each ``BucketedTable``; it must not change while the store lives."""
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -97,6 +99,24 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def version(self, name: str) -> int:
+        """The number of the current version, 0 before the first."""
+        return max(self._versions(name), default=0)
+
+    def newest_parts(self, name: str, column: str, count: int, upto: int | None = None) -> dict[int, str]:
+        """For each of ``count`` partitions by ``column`` the folder in the newest version that has it."""
+        found: dict[int, str] = {}
+        for version in sorted(self._versions(name), reverse=True):
+            if upto is not None and version > upto:
+                continue
+            for status in self._fs.listStatus(self._Path(f"{self.root}/{name}/v={version}")):
+                leaf = status.getPath().getName()
+                if leaf.startswith(f"{column}="):
+                    found.setdefault(int(leaf.split("=")[1]), f"{self.root}/{name}/v={version}/{leaf}")
+            if len(found) == count:
+                break
+        return found
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the current version of ``name``; files already there stay as they are."""
         path = self.path(name)
@@ -194,9 +214,22 @@ class KeyedTable:
         """Every landed row with its batch."""
         return store.read(self.name, f"{self.schema}, batch bigint")
 
-    def read(self, store: TableStore) -> DataFrame:
-        """One row per key."""
-        return self._winners(self.landed(store)).select(*self.columns)
+    def read(self, store: TableStore, near: DataFrame | None = None, upto: int | None = None) -> DataFrame:
+        """One row per key, as of batch ``upto`` if given.
+
+        ``near`` holds values of one column; then only keys are read of which some landed
+        row has such a value, so that the shuffle follows what is asked for.
+        """
+        rows = self.landed(store) if upto is None else self.landed(store).where(F.col("batch") <= upto)
+        if near is not None:
+            rows = rows.join(rows.join(near, near.columns, "left_semi").select(*self.keys), [*self.keys], "left_semi")
+        return self._winners(rows).select(*self.columns)
+
+    def changed(self, store: TableStore, after: int, column: str) -> DataFrame:
+        """Distinct values of ``column`` in all landed rows, old and new, of the keys that batches beyond ``after`` hold."""
+        rows = self.landed(store)
+        late = rows.where(F.col("batch") > after).select(*self.keys)
+        return rows.join(late, [*self.keys], "left_semi").select(column).where(F.col(column).isNotNull()).distinct()
 
     def compact(self, store: TableStore) -> DataFrame:
         """Store one row per key as the table's next version."""
@@ -204,6 +237,44 @@ class KeyedTable:
         return self.read(store)
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table dealt to folders by a hash of ``group``, of which a batch rewrites only those it touches.
+
+    Every write is a version that holds the touched buckets whole; a reader takes each
+    bucket from the newest version that has it. The store's number of buckets should let
+    one hold some hundred megabytes.
+    """
+
+    name: str
+    group: str
+    schema: str
+
+    def _bucket(self, store: TableStore) -> Column:
+        return F.pmod(F.xxhash64(self.group), F.lit(store.buckets)).cast("int")
+
+    def read(self, store: TableStore, touched: list[int] | None = None, upto: int | None = None) -> DataFrame:
+        """All rows, or those of some buckets, as of version ``upto`` if given."""
+        paths = store.newest_parts(self.name, "bucket", store.buckets, upto)
+        wanted = [path for bucket, path in paths.items() if touched is None or bucket in touched]
+        if not wanted:
+            return store.spark.createDataFrame([], self.schema)
+        return store.spark.read.schema(self.schema).parquet(*wanted).where(F.col(self.group).isNotNull())
+
+    def replace(self, store: TableStore, groups: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows whose group is in ``groups`` (one column)."""
+        groups = groups.toDF(self.group)
+        touched = [r[0] for r in groups.select(self._bucket(store)).distinct().collect()]
+        if not touched:
+            return
+        columns = [c.split(" ")[0] for c in self.schema.split(", ")]
+        kept = self.read(store, touched).join(groups, self.group, "left_anti")
+        # One row without a group marks each touched bucket, also one that is left empty.
+        marks = store.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        full = kept.select(*columns).unionByName(rows.select(*columns)).withColumn("bucket", self._bucket(store))
+        store.write(self.name, full.unionByName(marks, allowMissingColumns=True).repartition("bucket"), ["bucket"])
+
+
 def _parse_ts(text: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(text) if text else None
 

@@ -44,7 +44,12 @@ def dim_users(latest_users: DataFrame) -> DataFrame:
     the latest versions of two documents name the same ``_id``, the one with
     the greater ``(update_ts, object_id)`` describes the user.
     """
-    ok = (user_fields(latest_users)
+    return users_of(user_fields(latest_users))
+
+
+def users_of(fields: DataFrame) -> DataFrame:
+    """The user dimension from the typed fields of latest documents."""
+    ok = (fields
           .where(F.col("user_id").isNotNull() & F.col("user_name").isNotNull()
                  & F.col("user_login").isNotNull()))
     one = latest_per_key(ok, ["user_id"], ["update_ts", "object_id"], ["user_name", "user_login"])
@@ -88,7 +93,12 @@ def dim_restaurants(latest_restaurants: DataFrame) -> DataFrame:
     As for users, two documents naming one ``_id`` resolve to the greater
     ``(update_ts, object_id)``.
     """
-    ok = (restaurant_fields(latest_restaurants)
+    return restaurants_of(restaurant_fields(latest_restaurants))
+
+
+def restaurants_of(fields: DataFrame) -> DataFrame:
+    """The restaurant dimension from the typed fields of latest documents."""
+    ok = (fields
           .where(F.col("restaurant_id").isNotNull() & F.col("restaurant_name").isNotNull()
                  & F.col("active_from").isNotNull()))
     one = latest_per_key(ok, ["restaurant_id"], ["update_ts", "object_id"],
@@ -101,16 +111,8 @@ ORDER_FIELDS = ("order_key", "order_status", "user_key", "restaurant_key", "orde
                 "date_raw", "final_status_missing", "user_missing", "restaurant_missing")
 
 
-def order_fields(order_docs: DataFrame) -> DataFrame:
-    """Fields of each order document's latest usable version.
-
-    Each version's text is parsed once, for both the validity check and the
-    fields; the latest version per ``object_id`` is then chosen as in
-    ``documents.latest_versions``. Works on raw versions and on a set that
-    already holds one latest version per document.
-    """
-    # Usable versions win over unusable ones inside the aggregate, so no
-    # filter precedes the parse; groups whose winner is unusable are dropped.
+def order_versions(order_docs: DataFrame) -> DataFrame:
+    """Typed fields of every order document version, with ``usable`` for those that parse. Each text is parsed once."""
     v = F.col("_v")
     versions = order_docs.select(*documents.DOCUMENT_COLUMNS).withColumn("_v", J.parse("object_value")).select(
         "object_id", "update_ts", "object_value",
@@ -123,9 +125,15 @@ def order_fields(order_docs: DataFrame) -> DataFrame:
         J.absent_or_null(v, "$.final_status").alias("final_status_missing"),
         J.absent_or_null(v, "$.user.id").alias("user_missing"),
         J.absent_or_null(v, "$.restaurant.id").alias("restaurant_missing"))
-    versions = versions.withColumnRenamed("order_ts_missing", "date_missing").withColumnRenamed(
+    return versions.withColumnRenamed("order_ts_missing", "date_missing").withColumnRenamed(
         "order_ts_raw", "date_raw")
-    latest = latest_per_key(versions, ["object_id"], ["usable", "update_ts", "object_value"], list(ORDER_FIELDS))
+
+
+def order_fields(order_docs: DataFrame) -> DataFrame:
+    """Fields of each order document's latest usable version, chosen as in ``documents.latest_versions``."""
+    # Usable versions win over unusable ones inside the aggregate, so no
+    # filter precedes the parse; groups whose winner is unusable are dropped.
+    latest = latest_per_key(order_versions(order_docs), ["object_id"], ["usable", "update_ts", "object_value"], list(ORDER_FIELDS))
     return latest.where(F.col("usable")).drop("usable", "object_value")
 
 
