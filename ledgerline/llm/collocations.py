@@ -105,28 +105,34 @@ def merge_counts(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     return entries[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
+def sorted_filters(packing: Packing, *ids: np.ndarray) -> pa.RecordBatch:
+    """The phrases of one block as sorted filters: one row per filter, with its entries and their counts."""
+    part, entries = packing.pack(*ids)
+    order = np.argsort(part.astype(np.uint16) if packing.parts <= 16 else part, kind="stable")
+    part, entries = part[order], entries[order]
+    parts, at = np.unique(part, return_index=True)
+    filters = []
+    for own in np.split(entries, at[1:]) if len(parts) else []:
+        own.sort()
+        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        filters.append((own[first].tobytes(), np.diff(np.append(first, len(own))).astype(np.int32).tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *(pa.array([f[k] for f in filters], pa.binary()) for k in (0, 1))],
+                                      ["part", "entries", "counts"])
+
+
 def _block_filters(packing: Packing):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, known, ids in zip(*(batch.column(k) for k in range(3))):
                 codes = np.frombuffer(codes.as_buffer(), np.int32)
-                by_code = np.zeros(codes.max(initial=0) + 2, np.int64)  # the last one stands for -1
+                by_code = np.zeros(codes.max(initial=0) + 2, np.int32)  # the last one stands for -1
                 by_code[known.values.to_numpy()] = ids.values.to_numpy()
                 words = by_code[codes]
-                two, three = words[:-1] * words[1:] > 0, words[:-2] * words[1:-1] * words[2:] > 0
-                a = np.concatenate([np.zeros(two.sum(), np.int64), words[:-2][three]])
-                b = np.concatenate([words[:-1][two], words[1:-1][three]])
-                part, entries = packing.pack(a, b, np.concatenate([words[1:][two], words[2:][three]]))
-                order = np.argsort(part.astype(np.uint16) if packing.parts <= 16 else part, kind="stable")
-                part, entries = part[order], entries[order]
-                parts, at = np.unique(part, return_index=True)
-                filters = []
-                for own in np.split(entries, at[1:]) if len(parts) else []:
-                    own.sort()
-                    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                    filters.append((own[first].tobytes(), np.diff(np.append(first, len(own))).astype(np.int32).tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *(pa.array([f[k] for f in filters], pa.binary()) for k in (0, 1))],
-                                                 ["part", "entries", "counts"])
+                two = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+                # Pairs and triples follow each other, so that only one of them is in memory.
+                yield sorted_filters(packing, np.zeros(len(two), np.int32), words[two], words[two + 1])
+                three = two[:-1][two[1:] == two[:-1] + 1]
+                yield sorted_filters(packing, words[three], words[three + 1], words[three + 2])
 
     return run
 
