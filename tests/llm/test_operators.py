@@ -165,6 +165,25 @@ def test_languages_held_out(spark, sf_medium):
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = identify_languages(docs.where(held), fit_languages(docs.where(~held)), carry=["lang"]).where("lang IS NOT NULL").collect()
     assert np.mean([r["lang"] == r["language"] for r in found]) > 0.95
+    assert np.mean([r["accepted"] for r in found]) > 0.98
+
+
+def test_unlearnt_languages_and_random_letters_are_rejected(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("length(text) >= 250")
+    model = fit_languages(docs.where("lang <> 'de'"))
+    rejected = identify_languages(docs.where("lang = 'de'"), model).agg(F.avg((~F.col("accepted")).cast("int"))).first()[0]
+    assert rejected > 0.7
+    rng = random.Random(9)
+    letters = [("".join(rng.choice("abcdefghijklmnopqrstuvwxyz     ") for _ in range(n)),) for n in (50, 300, 2000) for _ in range(30)]
+    noise = identify_languages(spark.createDataFrame(letters, "text string"), model, carry=[])
+    assert noise.where("accepted").count() <= 2
+
+
+def test_without_labels_every_language_is_unknown(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en"), (3, "1 2 3", "en")], "doc_id int, text string, lang string")
+    for rows, n in ((docs, 3), (docs.where("false"), 0)):
+        found = identify_languages(rows, fit_languages(rows), carry=["doc_id"]).collect()
+        assert [(r["language"], r["similarity"], r["accepted"]) for r in found] == [("und", 0.0, False)] * n
 
 
 def test_pieces_equal_the_library_and_decode_back():
