@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators.store import TableStore
-from ledgerline.plans import api, contracts, documents, exports, history, marts, rebuild, reports, sales, staging
+from ledgerline.operators.store import Cursor, TableStore
+from ledgerline.plans import api, contracts, dimensions, documents, exports, history, marts, rebuild, reports, sales, staging, update
 from ledgerline.plans.incremental import SalesLoader
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import work_dir
@@ -30,54 +31,67 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse.read(spark, source_dir)
 
 
-def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+# Jobs that build one table of the warehouse. Each brings the stored table under ``root``
+# (a new folder if not given) to its new state by key and returns it.
+
+def _upserted(spark: SparkSession, name: str, rows: DataFrame, root: str | None) -> DataFrame:
+    return update.upsert_table(TableStore(spark, root or work_dir(spark, name)), name, rows)
+
+
+def dim_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """User dimension: one row per user with name and login."""
-    return _wh(spark, source_dir).dim_users
+    wh, root = _wh(spark, source_dir), root or work_dir(spark, "dim_users")
+    TableStore(spark, root).write("dim_users_rejects", dimensions.rejected_users(wh.latest_users))
+    return _upserted(spark, "dim_users", wh.dim_users, root)
 
 
-def dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_restaurants(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Restaurant dimension with an open validity interval."""
-    return _wh(spark, source_dir).dim_restaurants
+    return _upserted(spark, "dim_restaurants", _wh(spark, source_dir).dim_restaurants, root)
 
 
-def dim_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_timestamps(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Time dimension: distinct order times of closed or cancelled orders."""
-    return _wh(spark, source_dir).dim_timestamps
+    return _upserted(spark, "dim_timestamps", _wh(spark, source_dir).dim_timestamps, root)
 
 
-def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Product dimension: one row per menu product and restaurant."""
-    return _wh(spark, source_dir).dim_products
+    return _upserted(spark, "dim_products", _wh(spark, source_dir).dim_products, root)
 
 
-def dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Order dimension with resolved user, restaurant and order time."""
-    return _wh(spark, source_dir).dim_orders
+    return _upserted(spark, "dim_orders", _wh(spark, source_dir).dim_orders, root)
 
 
-def dim_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_deliveries(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Delivery dimension from the deliveries API."""
-    return _wh(spark, source_dir).dim_deliveries
+    return _upserted(spark, "dim_deliveries", _wh(spark, source_dir).dim_deliveries, root)
 
 
-def dim_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_couriers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Courier dimension with each courier's latest name."""
-    return _wh(spark, source_dir).dim_couriers
+    return _upserted(spark, "dim_couriers", _wh(spark, source_dir).dim_couriers, root)
 
 
-def order_delivery_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_delivery_bridge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """One chosen delivery and courier per order."""
-    return _wh(spark, source_dir).order_delivery_bridge
+    return _upserted(spark, "order_delivery_bridge", _wh(spark, source_dir).order_delivery_bridge, root)
 
 
-def fact_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_product_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Sales fact: paid product lines of delivered orders."""
-    return _wh(spark, source_dir).fact_product_sales
+    wh, root = _wh(spark, source_dir), root or work_dir(spark, "fact_product_sales")
+    fact = _upserted(spark, "fact_product_sales", wh.fact_product_sales, root)
+    last = wh.raw.bonus_outbox.agg(F.max("id")).first()[0]
+    TableStore(spark, root).save_cursor("fact_product_sales", Cursor(last_loaded_id=last))
+    return fact
 
 
-def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def courier_ledger(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Monthly courier payout mart, floor applied to the month."""
-    return _wh(spark, source_dir).courier_ledger
+    return _upserted(spark, "courier_ledger", _wh(spark, source_dir).courier_ledger, root)
 
 
 def courier_ledger_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,9 +99,9 @@ def courier_ledger_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).courier_ledger_per_order
 
 
-def settlement_report(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def settlement_report(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Daily restaurant settlement for the trailing calendar month up to ``as_of``."""
-    return _wh(spark, source_dir).settlement_report(as_of)
+    return _upserted(spark, "settlement_report", _wh(spark, source_dir).settlement_report(as_of), root)
 
 
 def restaurant_monthly_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,9 +398,9 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return contracts.check_foreign_keys(_wh(spark, source_dir))
 
 
-def coerce_typed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payloads and values that do not fit their declared types."""
-    return contracts.coerce_typed_rows(_wh(spark, source_dir))
+def coerce_typed_rows(spark: SparkSession, source_dir: str, quarantine: bool = True) -> DataFrame:
+    """Payloads and values that do not fit their declared types, stored apart; without ``quarantine`` any of them is an error."""
+    return contracts.quarantine(_store(spark, "coerce"), contracts.coerce_typed_rows(_wh(spark, source_dir)), allowed=quarantine)
 
 
 def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,7 +481,7 @@ def stream_sales_fact(spark: SparkSession, source_dir: str, events_per_batch: in
                                      events_per_batch)
 
 
-def warehouse_rebuild(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def warehouse_rebuild(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, quarantine: bool = True) -> DataFrame:
     """Rebuild staging, dimensions, fact and marts from the raw tables; rows written per table."""
     store = _store(spark, "rebuild")
-    return rebuild.rebuild(RawTables.read(spark, source_dir), store, as_of)
+    return rebuild.rebuild(RawTables.read(spark, source_dir), store, as_of, quarantine)

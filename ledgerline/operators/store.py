@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -267,12 +268,20 @@ class BucketedTable:
         touched = [r[0] for r in groups.select(self._bucket(store)).distinct().collect()]
         if not touched:
             return
-        columns = [c.split(" ")[0] for c in self.schema.split(", ")]
         kept = self.read(store, touched).join(groups, self.group, "left_anti")
+        self._write(store, kept.unionByName(rows.select(*kept.columns)), touched)
+
+    def fill(self, store: TableStore, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of the whole table."""
+        self._write(store, rows, range(store.buckets))
+        return self.read(store)
+
+    def _write(self, store: TableStore, rows: DataFrame, touched: Iterable[int]) -> None:
+        columns = [c.split(" ")[0] for c in self.schema.split(", ")]
         # One row without a group marks each touched bucket, also one that is left empty.
         marks = store.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        full = kept.select(*columns).unionByName(rows.select(*columns)).withColumn("bucket", self._bucket(store))
-        store.write(self.name, full.unionByName(marks, allowMissingColumns=True).repartition("bucket"), ["bucket"])
+        full = rows.select(*columns).withColumn("bucket", self._bucket(store)).unionByName(marks, allowMissingColumns=True)
+        store.write(self.name, full.repartition("bucket"), ["bucket"])
 
 
 def _parse_ts(text: str | None) -> dt.datetime | None:

@@ -13,10 +13,11 @@ per-rule rescan. Candidates are the records the warehouse would load:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
+from ledgerline.operators.store import TableStore
 from ledgerline.plans import api, documents, sales
 from ledgerline.plans.warehouse import Warehouse
 
@@ -240,3 +241,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+class RejectedRows(RuntimeError):
+    """Raised when a load must stop because values or payloads do not fit their types."""
+
+
+def quarantine(store: TableStore, rejects: DataFrame, allowed: bool) -> DataFrame:
+    """Store rejected values apart from the loaded data; unless that is ``allowed``, any reject stops the load.
+
+    The rejects are counted while they are written, so nothing is computed twice.
+    """
+    seen = Observation("rejects")
+    stored = store.write("quarantine", rejects.observe(seen, F.count(F.lit(1)).alias("n")))
+    if seen.get["n"] and not allowed:
+        raise RejectedRows(f"{seen.get['n']} rejected values; see the quarantine table")
+    return stored

@@ -3,10 +3,10 @@
 Every table is written to the store as it is built, and later steps read the
 written tables, so each step's lineage starts at Parquet and a lost executor
 recomputes one step, not the whole chain. Data contract checks run after the
-dimensions and before the fact and marts are published; by default their
-violations are quarantined in ``data_quality`` (``fail_on_violation`` stops
-the rebuild instead). Marts are published only after the fact they read has
-been written completely.
+dimensions and before the fact and marts are published and are counted in
+``data_quality``. Values that do not fit their types stop the rebuild unless
+``quarantine`` is chosen; they are stored with their keys either way. Marts are
+published only after the fact they read has been written completely.
 """
 
 from __future__ import annotations
@@ -22,10 +22,6 @@ DIMENSIONS = ("dim_users", "dim_restaurants", "dim_timestamps", "dim_products",
               "dim_deliveries", "dim_couriers")
 
 
-class DataContractError(RuntimeError):
-    """Raised when a rebuild must stop on data contract violations."""
-
-
 def _staging_tables(raw: RawTables) -> dict[str, DataFrame]:
     return {
         "stage_loyalty_ranks": upsert(None, raw.loyalty_ranks, ["id"]),
@@ -39,7 +35,7 @@ def _staging_tables(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
-def rebuild(raw: RawTables, store: TableStore, as_of, fail_on_violation: bool = False) -> DataFrame:
+def rebuild(raw: RawTables, store: TableStore, as_of, quarantine: bool = False) -> DataFrame:
     """Rebuild every table from ``raw`` into ``store``; one row per table with its row count."""
     counts: dict[str, int] = {}
 
@@ -62,11 +58,10 @@ def rebuild(raw: RawTables, store: TableStore, as_of, fail_on_violation: bool =
     for name in ("dim_products", "dim_orders", "dim_deliveries", "dim_couriers"):
         wh.__dict__[name] = publish(name, getattr(wh, name))
 
-    quality = store.write("data_quality", contracts.data_quality_summary(
+    rejects = contracts.quarantine(store, contracts.coerce_typed_rows(wh), allowed=quarantine)
+    store.write("data_quality", contracts.data_quality_summary(
         contracts.check_not_null(wh), contracts.check_ranges(wh), contracts.check_unique(wh),
-        contracts.check_foreign_keys(wh), contracts.coerce_typed_rows(wh)))
-    if fail_on_violation and quality.limit(1).count() > 0:
-        raise DataContractError("data contract violations; see the data_quality table")
+        contracts.check_foreign_keys(wh), rejects))
 
     wh.__dict__["fact_product_sales"] = publish("fact_product_sales", wh.fact_product_sales)
     publish("courier_ledger", wh.courier_ledger)

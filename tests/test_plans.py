@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline import jobs
+from ledgerline.plans.warehouse import Warehouse
 
 
 def _plan(df) -> str:
@@ -10,25 +10,26 @@ def _plan(df) -> str:
 
 
 def test_marts_stay_in_the_jvm(spark, sf_small):
-    for job in (jobs.fact_product_sales, jobs.courier_ledger, jobs.courier_ledger_per_order,
-                jobs.settlement_report, jobs.restaurant_monthly_settlement):
-        plan = _plan(job(spark, sf_small))
+    wh = Warehouse.read(spark, sf_small)
+    for table in (wh.fact_product_sales, wh.courier_ledger, wh.courier_ledger_per_order,
+                  wh.settlement_report("2025-03-31"), wh.restaurant_monthly_settlement):
+        plan = _plan(table)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_event_type_filter_is_pushed_to_the_scan(spark, sf_small):
-    plan = _plan(jobs.fact_product_sales(spark, sf_small))
+    plan = _plan(Warehouse.read(spark, sf_small).fact_product_sales)
     scan = next(line for line in plan.splitlines() if "bonus_outbox.parquet" in line)
     assert "EqualTo(event_type,bonus_transaction)" in scan.split("PushedFilters: ")[1]
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
-    plan = _plan(jobs.dim_couriers(spark, sf_small))
+    plan = _plan(Warehouse.read(spark, sf_small).dim_couriers)
     assert "ReadSchema: struct<request_id:string,request_date:timestamp_ntz,response:string>" in plan
 
 
 def test_latest_version_uses_partial_aggregation(spark, sf_small):
-    plan = _plan(jobs.dim_users(spark, sf_small))
+    plan = _plan(Warehouse.read(spark, sf_small).dim_users)
     assert "partial_max" in plan
     assert "Window" not in plan
