@@ -25,7 +25,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bit_filter import bit_words
@@ -64,8 +64,8 @@ def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2000) -> I
 
 
 def _describe(width: int):
-    """Per document its id, set size and set key; per task one count sketch of all its shingles."""
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("c", pa.int64()), ("cells", pa.binary())])
+    """Per document its id, set size, set key and the parity of the shingles that fall on each of 64 bits; per task one count sketch of all its shingles."""
+    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("c", pa.int64()), ("parity", pa.int64()), ("cells", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.uint32)
@@ -73,8 +73,9 @@ def _describe(width: int):
         def rows():
             for doc, found in _documents(batches, width):
                 np.add.at(cells, found >> U64(64 - CELL_BITS), 1)
-                yield doc, len(found), _set_key(found), None
-            yield None, None, None, zlib.compress(cells, 1)
+                parity = np.bitwise_xor.reduce(U64(1) << (found & U64(63)), initial=U64(0))
+                yield doc, len(found), _set_key(found), int(np.uint64(parity).view(np.int64)), None
+            yield None, None, None, None, zlib.compress(cells, 1)
 
         yield from _in_batches(rows(), schema)
 
@@ -231,42 +232,44 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     num, den = percent, 100
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = stored(texts.mapInArrow(_describe(width), "id bigint, n bigint, c bigint, cells binary"), "described")
+    described = stored(texts.mapInArrow(_describe(width), "id bigint, n bigint, c bigint, parity bigint, cells binary"), "described")
     long_cells = _long_cells(described.where("cells IS NOT NULL").select("cells"))
     rows = described.where("cells IS NULL").drop("cells")
-    classes = stored(rows.where("n > 0").groupBy("c").agg(F.min("id").alias("rep"), F.first("n").alias("n")), "classes")
+    classes = stored(rows.where("n > 0").groupBy("c").agg(F.min("id").alias("rep"), F.first("n").alias("n"), F.first("parity").alias("parity")), "classes")
 
     entries = texts.mapInArrow(_entries(width, num, den, long_cells), "h bigint, c bigint, part int")
     lists = stored(entries.repartition("h", "part").sortWithinPartitions("h", "c")
                    .mapInArrow(shared_lists, "h bigint, c bigint"), "lists")
     sizes = lists.groupBy("h").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
     lists = stored(join_groups(lists, sizes, "h"), "sized")
+    entered = lists.groupBy("c").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("k") > SHORT_LIST).alias("long"))
+    # Each entry carries what is known of its set, so that hopeless pairs end where they meet.
+    lists = stored(lists.join(classes.join(entered, "c").select("c", "n", "parity", "shared", "long"), "c"), "known")
     short, long = lists.where(F.col("k") <= SHORT_LIST), lists.where(F.col("k") > SHORT_LIST)
 
-    entered = lists.groupBy("c").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("k") > SHORT_LIST).alias("long"))
-    known = stored(classes.join(entered, "c").select("c", "n", "shared", "long"), "known")
-
-    def possible(met: DataFrame, common: str) -> DataFrame:
-        """Pairs that can still have the T common shingles they need: unread lists add at most the larger set's unread part."""
-        met = met.join(known.toDF("u", "nu", "shared_u", "long_u"), "u").join(known.toDF("v", "nv", "shared_v", "long_v"), "v")
-        return (met.where(f"{den} * least(nu, nv) >= {num} * greatest(nu, nv)")
-                .where(f"{common} + greatest(nu, nv) * {num} / {den} >= {num} * (nu + nv) / {num + den} - 0.001").select("u", "v"))
-
-    met = (short.select("h", F.col("c").alias("u")).join(short.select("h", F.col("c").alias("v")), "h")
-           .where("u < v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("common")))
-    met = possible(met, "common + least(long_u, long_v)")
-    pairs = stored(met, "pairs")
+    # Similar sets have similar sizes and differ in few shingles, and bits of unequal parity are no more than those.
+    alike = F.expr(f"{den} * least(n_u, n_v) >= {num} * greatest(n_u, n_v) AND {num + den} * bit_count(parity_u ^ parity_v) <= {den - num} * (n_u + n_v)")
+
+    def reachable(common: str) -> Column:
+        """Whether two sets can still have the T common shingles they need: unread lists add at most the larger set's unread part."""
+        return F.expr(f"{common} + greatest(n_u, n_v) * {num} / {den} >= {num} * (n_u + n_v) / {num + den} - 0.001")
+
+    short = short.select("h", "c", "n", "parity", "long")
+    met = (_side(short, "u").join(_side(short, "v"), "h").where("u < v").where(alike)
+           .groupBy("u", "v", "n_u", "n_v", "long_u", "long_v").agg(F.count(F.lit(1)).alias("common")))
+    pairs = stored(met.where(reachable("common + least(long_u, long_v)")).select("u", "v"), "pairs")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("c")).union(long.select("c")).distinct()
     sets = stored(texts.mapInArrow(_sets(width, _bit_map(classes.join(wanted, "c"))), "c bigint, shingles binary"), "sets")
     links = stored(verified_pairs(pairs, sets, num, den), "similar")
 
     roots = connected_components(links)
-    long = stored(long.select("h", "c"), "long")
+    long = stored(long.select("h", "c", "n", "parity", "shared"), "long")
     for attempt, draw in enumerate((_with_pivots, _with_pivots, _with_all)):
         apart = _apart(long, roots)
         if apart.isEmpty():
             break
-        more = possible(draw(apart, attempt), "least(shared_u, shared_v)")
+        more = (draw(apart, attempt).where("root_u <> root_v").where(alike & reachable("least(shared_u, shared_v)"))
+                .select("u", "v").distinct())
         links = stored(verified_pairs(more, sets, num, den), "similar")
         if not links.isEmpty():
             roots = _joined(roots, links)
@@ -297,22 +300,23 @@ def _apart(long: DataFrame, roots: DataFrame) -> DataFrame:
     by_root = labelled.groupBy("h", "root").agg(F.count(F.lit(1)).alias("n"))
     main = by_root.groupBy("h").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
     return stored(join_groups(labelled, main.where("roots > 1"), "h")
-                  .select("h", "c", "root", (F.col("root") != F.col("main")).alias("outside")), "apart")
+                  .select(*long.columns, "root", (F.col("root") != F.col("main")).alias("outside")), "apart")
+
+
+def _side(rows: DataFrame, end: str) -> DataFrame:
+    """List members as one end of a pair, with all that is known of them."""
+    return rows.select("h", F.col("c").alias(end), *[F.col(x).alias(f"{x}_{end}") for x in rows.columns if x not in ("h", "c", "outside")])
 
 
 def _with_pivots(apart: DataFrame, attempt: int) -> DataFrame:
     """Each member outside the largest component with a few members of its list, drawn by hash."""
-    outside = apart.where("outside")
-    drawn = []
-    for k in range(PIVOTS):
-        rank = F.xxhash64("c", F.lit(attempt * PIVOTS + k))
-        drawn.append(F.min(F.struct(rank.alias("rank"), F.col("c").alias("v"), F.col("root").alias("r"))))
-    pivots = (apart.groupBy("h").agg(*[d.alias(f"p{k}") for k, d in enumerate(drawn)])
-              .select("h", F.explode(F.array(*[f"p{k}" for k in range(PIVOTS)])).alias("p")).select("h", "p.v", "p.r"))
-    return join_groups(outside, pivots, "h").where("root <> r").select(F.col("c").alias("u"), "v").distinct()
+    facts = [c for c in apart.columns if c not in ("h", "outside")]
+    drawn = [F.min(F.struct(F.xxhash64("c", F.lit(attempt * PIVOTS + k)).alias("rank"), *facts)).alias(f"p{k}") for k in range(PIVOTS)]
+    pivots = (apart.groupBy("h").agg(*drawn).select("h", F.explode(F.array(*[f"p{k}" for k in range(PIVOTS)])).alias("p"))
+              .select("h", *[f"p.{c}" for c in facts]))
+    return join_groups(_side(apart.where("outside"), "u"), _side(pivots, "v"), "h")
 
 
 def _with_all(apart: DataFrame, attempt: int) -> DataFrame:
-    """Each member outside the largest component with all members of other components of its list."""
-    members = apart.select("h", F.col("c").alias("v"), F.col("root").alias("r"))
-    return apart.where("outside").join(members, "h").where("root <> r").select(F.col("c").alias("u"), "v").distinct()
+    """Each member outside the largest component with all members of its list."""
+    return _side(apart.where("outside"), "u").join(_side(apart, "v"), "h")

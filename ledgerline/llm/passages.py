@@ -176,7 +176,8 @@ def _linked_paragraphs(texts: DataFrame, width: int, num: int, den: int, bits: i
         apart = _apart(long, roots)
         if apart.isEmpty():
             break
-        more = _with_pivots(apart, attempt) if attempt < 2 else _with_alike(apart, sets, num, den)
+        more = (_with_pivots(apart, attempt).where("root_u <> root_v").select("u", "v").distinct() if attempt < 2
+                else _with_alike(apart, sets, num, den))
         links = stored(verified_pairs(more, sets, num, den), "similar")
         if not links.isEmpty():
             roots = _joined(roots, links)
