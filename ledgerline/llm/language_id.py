@@ -29,7 +29,9 @@ LONG_TEXT = 250
 
 def trigram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Blocks of rows x dimensions: damped counts of the hashed trigrams of each whole text in lower case."""
-    for first, last, data, offsets in text_slices(pc.utf8_lower(texts.fill_null("")), rows=512):
+    # A few rows at a time, since their texts are copied.
+    parts = (texts.slice(k, 512) for k in range(0, len(texts), 512))
+    for first, last, data, offsets in (s for part in parts for s in text_slices(pc.utf8_lower(part.fill_null("")))):
         codes = data.astype(np.uint32)
         codes = (codes[:-2] * 961 + codes[1:-1] * 31 + codes[2:]) * np.uint32(2654435761) >> np.uint32(20)
         rows = np.repeat(np.arange(last - first), np.diff(offsets))

@@ -47,7 +47,8 @@ def _set_key(found: np.ndarray) -> int:
 
 
 def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
+    # A few rows at a time, since their texts are copied.
+    for batch in (whole.slice(k, 500) for whole in batches for k in range(0, len(whole), 500)):
         ids = batch.column(0).fill_null(NO_ID).to_pylist()
         yield from zip(ids, shingle_sets(batch.column(1), width))
 
