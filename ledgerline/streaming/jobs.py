@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.latest import latest_per_key
-from ledgerline.operators.store import TableStore, upsert
+from ledgerline.operators.store import TableStore
 from ledgerline.plans import api, dimensions, documents
 from ledgerline.plans.incremental import SalesLoader
+from ledgerline.plans.staging import STAGED, read_staged
 from ledgerline.sources.tables import RAW_SCHEMAS, RawTables
 
 
@@ -50,12 +51,11 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 def stream_outbox_events(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Stage the loyalty event log from a stream, one row per event id."""
-    def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("id", "event_ts", "event_type", "event_value")
-        store.write("bonus_outbox", upsert(store.read("bonus_outbox"), rows, ["id"]))
+    def land(batch: DataFrame, epoch: int) -> None:
+        STAGED["bonus_outbox"].land(store, batch, epoch)
 
-    _run(stream, checkpoint, merge)
-    return store.read("bonus_outbox", RAW_SCHEMAS["bonus_outbox"])
+    _run(stream, checkpoint, land)
+    return read_staged(store, "bonus_outbox")
 
 
 def stream_document_changes(stream: DataFrame, store: TableStore, checkpoint: str,
@@ -66,15 +66,12 @@ def stream_document_changes(stream: DataFrame, store: TableStore, checkpoint: st
     incoming versions compete under the same ordering. Unparsable versions
     are kept in ``<table>_rejects``.
     """
-    def merge(batch: DataFrame, epoch: int) -> None:
-        staged = store.read(table)
-        store.write(table, documents.merge_documents(staged, batch))
-        rejects = documents.rejected_versions(batch)
-        old = store.read(f"{table}_rejects")
-        store.write(f"{table}_rejects", rejects if old is None else old.unionByName(rejects).distinct())
+    def land(batch: DataFrame, epoch: int) -> None:
+        STAGED[table].land(store, documents.landed_documents(batch), epoch)
+        store.append(f"{table}_rejects", documents.rejected_versions(batch))
 
-    _run(stream, checkpoint, merge)
-    return store.read(table, RAW_SCHEMAS[table])
+    _run(stream, checkpoint, land)
+    return read_staged(store, table)
 
 
 def _merge_records(store: TableStore, name: str, records: DataFrame, key: str) -> DataFrame:
