@@ -39,6 +39,7 @@ FILTER_BITS = 22
 SHORT_LIST = 64
 PIVOTS = 4
 NO_ID = 2**63 - 1
+PARITY = ("parity_0", "parity_1", "parity_2", "parity_3")
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -65,8 +66,8 @@ def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2000) -> I
 
 
 def _describe(width: int):
-    """Per document its id, set size, set key and the parity of the shingles that fall on each of 64 bits; per task one count sketch of all its shingles."""
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("c", pa.int64()), ("parity", pa.int64()), ("cells", pa.binary())])
+    """Per document its id, set size, set key and the parity of the shingles that fall on each of 256 bits; per task one count sketch of all its shingles."""
+    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("c", pa.int64()), *((p, pa.int64()) for p in PARITY), ("cells", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.uint32)
@@ -74,9 +75,9 @@ def _describe(width: int):
         def rows():
             for doc, found in _documents(batches, width):
                 np.add.at(cells, found >> U64(64 - CELL_BITS), 1)
-                parity = np.bitwise_xor.reduce(U64(1) << (found & U64(63)), initial=U64(0))
-                yield doc, len(found), _set_key(found), int(np.uint64(parity).view(np.int64)), None
-            yield None, None, None, None, zlib.compress(cells, 1)
+                odd = np.bincount((found & U64(255)).astype(np.int64), minlength=256) & 1
+                yield doc, len(found), _set_key(found), *np.packbits(odd.astype(bool)).view(np.int64).tolist(), None
+            yield None, None, None, *[None] * len(PARITY), zlib.compress(cells, 1)
 
         yield from _in_batches(rows(), schema)
 
@@ -233,10 +234,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     num, den = percent, 100
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = stored(texts.mapInArrow(_describe(width), "id bigint, n bigint, c bigint, parity bigint, cells binary"), "described")
+    described = stored(texts.mapInArrow(_describe(width), f"id bigint, n bigint, c bigint, {' bigint, '.join(PARITY)} bigint, cells binary"), "described")
     long_cells = _long_cells(described.where("cells IS NOT NULL").select("cells"))
     rows = described.where("cells IS NULL").drop("cells")
-    classes = stored(rows.where("n > 0").groupBy("c").agg(F.min("id").alias("rep"), F.first("n").alias("n"), F.first("parity").alias("parity")), "classes")
+    classes = stored(rows.where("n > 0").groupBy("c").agg(F.min("id").alias("rep"), F.first("n").alias("n"), *[F.first(p).alias(p) for p in PARITY]), "classes")
 
     entries = texts.mapInArrow(_entries(width, num, den, long_cells), "h bigint, c bigint, part int")
     lists = stored(entries.repartition("h", "part").sortWithinPartitions("h", "c")
@@ -245,17 +246,18 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lists = stored(join_groups(lists, sizes, "h"), "sized")
     entered = lists.groupBy("c").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("k") > SHORT_LIST).alias("long"))
     # Each entry carries what is known of its set, so that hopeless pairs end where they meet.
-    lists = stored(lists.join(classes.join(entered, "c").select("c", "n", "parity", "shared", "long"), "c"), "known")
+    lists = stored(lists.join(classes.join(entered, "c").select("c", "n", *PARITY, "shared", "long"), "c"), "known")
     short, long = lists.where(F.col("k") <= SHORT_LIST), lists.where(F.col("k") > SHORT_LIST)
 
     # Similar sets have similar sizes and differ in few shingles, and bits of unequal parity are no more than those.
-    alike = F.expr(f"{den} * least(n_u, n_v) >= {num} * greatest(n_u, n_v) AND {num + den} * bit_count(parity_u ^ parity_v) <= {den - num} * (n_u + n_v)")
+    unequal = " + ".join(f"bit_count({p}_u ^ {p}_v)" for p in PARITY)
+    alike = F.expr(f"{den} * least(n_u, n_v) >= {num} * greatest(n_u, n_v) AND {num + den} * ({unequal}) <= {den - num} * (n_u + n_v)")
 
     def reachable(common: str) -> Column:
         """Whether two sets can still have the T common shingles they need: unread lists add at most the larger set's unread part."""
         return F.expr(f"{common} + greatest(n_u, n_v) * {num} / {den} >= {num} * (n_u + n_v) / {num + den} - 0.001")
 
-    short = short.select("h", "c", "n", "parity", "long")
+    short = short.select("h", "c", "n", *PARITY, "long")
     met = (_side(short, "u").join(_side(short, "v"), "h").where("u < v").where(alike)
            .groupBy("u", "v", "n_u", "n_v", "long_u", "long_v").agg(F.count(F.lit(1)).alias("common")))
     pairs = stored(met.where(reachable("common + least(long_u, long_v)")).select("u", "v"), "pairs")
@@ -264,7 +266,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     links = stored(verified_pairs(pairs, sets, num, den), "similar")
 
     roots = connected_components(links)
-    long = stored(long.select("h", "c", "n", "parity", "shared"), "long")
+    long = stored(long.select("h", "c", "n", *PARITY, "shared"), "long")
     for attempt, draw in enumerate((_with_pivots, _with_pivots, _with_all)):
         apart = _apart(long, roots)
         if apart.isEmpty():
