@@ -118,14 +118,6 @@ def fact_product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
             .select(*FACT_COLUMNS))
 
 
-def fact_without_links(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The fact before delivery links existed: no delivery requirement, empty links."""
-    return (resolved_lines(lines, orders, products)
-            .withColumn("delivery_id", F.lit(None).cast("string"))
-            .withColumn("courier_id", F.lit(None).cast("string"))
-            .select(*FACT_COLUMNS))
-
-
 def backfill_links(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     """Fill delivery and courier links by order; unmatched rows keep their values."""
     b = bridge.select("order_key", F.col("delivery_id").alias("_d"), F.col("courier_id").alias("_c"))

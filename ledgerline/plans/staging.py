@@ -30,7 +30,7 @@ from ledgerline.functions import json as J
 from ledgerline.functions.time import ts_lit
 from ledgerline.operators.store import Cursor, KeyedTable, TableStore
 from ledgerline.plans import api, documents
-from ledgerline.sources.batches import after_key, batch_edge, pages_after, through_key
+from ledgerline.sources.batches import after_key, batch_edge, through_key
 
 DEFAULT_BATCH = 10000
 DEFAULT_ID = -1
