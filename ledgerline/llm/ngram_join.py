@@ -14,21 +14,23 @@ every partner in a short one (the DivideSkip idea):
 Documents with equal sets count as one class, so copies cost nothing. A long
 list that must be read (near copies of one text by the thousand) is not
 expanded into pairs: its members are compared with a few of their own, and
-only members that stay apart are compared with all others.
+then with the smallest set of each combination of frequent shingles, which
+is enough to find every component.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from ledgerline.llm.bit_filter import bit_words
+from ledgerline.llm.bit_filter import BitTable, bit_words
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.storage import join_groups, stored
 from ledgerline.llm.text_hashes import U64, mix, shingle_sets
@@ -174,8 +176,18 @@ def shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(h[keep]), pa.array(c[keep])], ["h", "c"])
 
 
-def _sets(width: int, wanted: np.ndarray):
-    """The shingle sets of the documents whose bit is set, one document per class but for chance hits."""
+def _packed(found: np.ndarray) -> bytes:
+    return found.tobytes()
+
+
+def _frequent_part(long_cells: np.ndarray) -> Callable[[np.ndarray], bytes]:
+    """One key for all shingles of a set that fall in long cells."""
+    is_long = np.unpackbits(long_cells).astype(bool)
+    return lambda found: _set_key(found[is_long[found >> U64(64 - CELL_BITS)]]).to_bytes(8, "little", signed=True)
+
+
+def _sets(width: int, wanted: np.ndarray, say: Callable[[np.ndarray], bytes]):
+    """What ``say`` tells of the sets of documents whose bit is set, one document per class but for chance hits."""
     schema = pa.schema([("c", pa.int64()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,13 +197,25 @@ def _sets(width: int, wanted: np.ndarray):
             for doc, found in _documents(batches, width):
                 key = _set_key(found)
                 if bits[(key ^ doc) & ((1 << FILTER_BITS) - 1)]:
-                    yield key, found.tobytes()
+                    yield key, say(found)
 
         yield from _in_batches(rows(), schema, 200)
 
     return run
 
 
+def _mark_long(long_cells: np.ndarray):
+    """Adds to lists whether their shingle falls in a long cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_long = np.unpackbits(long_cells).astype(bool)
+        for batch in batches:
+            at = batch.column("h").to_numpy().view(U64) >> U64(64 - CELL_BITS)
+            yield batch.append_column("late", pa.array(is_long[at]))
+
+    return run
+
+
 def _bit_map(classes: DataFrame) -> np.ndarray:
     """A bit per hashed (class, document), 2 ** 22 bits for any number of rows; extra hits only cost work."""
     at = F.col("c").bitwiseXOR(F.col("rep")).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
@@ -242,12 +266,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     entries = texts.mapInArrow(_entries(width, num, den, long_cells), "h bigint, c bigint, part int")
     lists = stored(entries.repartition("h", "part").sortWithinPartitions("h", "c")
                    .mapInArrow(shared_lists, "h bigint, c bigint"), "lists")
-    sizes = lists.groupBy("h").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    sizes = lists.groupBy("h").agg(F.count(F.lit(1)).alias("k"), F.min("c").alias("pivot")).where("k > 1")
     lists = stored(join_groups(lists, sizes, "h"), "sized")
-    entered = lists.groupBy("c").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("k") > SHORT_LIST).alias("long"))
-    # Each entry carries what is known of its set, so that hopeless pairs end where they meet.
-    lists = stored(lists.join(classes.join(entered, "c").select("c", "n", *PARITY, "shared", "long"), "c"), "known")
-    short, long = lists.where(F.col("k") <= SHORT_LIST), lists.where(F.col("k") > SHORT_LIST)
 
     # Similar sets have similar sizes and differ in few shingles, and bits of unequal parity are no more than those.
     unequal = " + ".join(f"bit_count({p}_u ^ {p}_v)" for p in PARITY)
@@ -257,23 +277,52 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         """Whether two sets can still have the T common shingles they need: unread lists add at most the larger set's unread part."""
         return F.expr(f"{common} + greatest(n_u, n_v) * {num} / {den} >= {num} * (n_u + n_v) / {num + den} - 0.001")
 
-    short = short.select("h", "c", "n", *PARITY, "long")
-    met = (_side(short, "u").join(_side(short, "v"), "h").where("u < v").where(alike)
+    def sets_of(keys: DataFrame, say: Callable[[np.ndarray], bytes]) -> DataFrame:
+        """What ``say`` tells of the sets with these keys, read anew from the texts. Python gets the texts that can be meant and few others."""
+        wanted = stored(classes.join(keys.distinct(), "c").select("c", "rep"), "wanted")
+        near = BitTable(wanted.select("rep")).mark(texts.withColumn("rep", F.coalesce("id", F.lit(NO_ID))), "wanted", "rep")
+        return stored(near.where("wanted").select("id", "text")
+                      .mapInArrow(_sets(width, _bit_map(wanted), say), "c bigint, shingles binary"), "sets")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sets reach the similarity."""
+        pairs = stored(pairs.select("u", "v"), "pairs")
+        sets = sets_of(pairs.select(F.explode(F.array("u", "v")).alias("c")), _packed)
+        return stored(verified_pairs(pairs, sets, num, den), "similar")
+
+    # One comparison a document settles most groups of near copies, so their pairs are never formed.
+    # It is with the first member of most of its lists, if that is in a fair share of them.
+    facts = classes.select("c", "n", *PARITY)
+    met = lists.where("c <> pivot").groupBy(F.col("c").alias("u"), F.col("pivot").alias("v")).agg(F.count(F.lit(1)).alias("common"))
+    for end in ("u", "v"):
+        met = join_groups(met, facts.select(F.col("c").alias(end), *[F.col(x).alias(f"{x}_{end}") for x in ("n", *PARITY)]), end)
+    roots = connected_components(similar(met.where(alike & F.expr(f"4 * {den} * common >= {den - num} * n_u")).groupBy("u").agg(F.max_by("v", F.struct("common", "v")).alias("v"))))
+
+    # From here on only pairs in different components count, and those meet only in lists that hold several.
+    lists = lists.drop("pivot").join(roots.withColumnRenamed("node", "c"), "c", "left").withColumn("root", F.coalesce("root", "c"))
+    several = lists.groupBy("h").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("h")
+    lists = stored(join_groups(lists, several, "h"), "several")
+    entered = lists.groupBy("c").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("k") > SHORT_LIST).alias("long"))
+    # Each entry carries what is known of its set, so that hopeless pairs end where they meet.
+    lists = stored(lists.join(facts.join(entered, "c"), "c"), "known")
+    short, long = lists.where(F.col("k") <= SHORT_LIST), lists.where(F.col("k") > SHORT_LIST)
+
+    short = short.select("h", "c", "root", "n", *PARITY, "long")
+    met = (_side(short, "u").join(_side(short, "v"), "h").where("u < v AND root_u <> root_v").where(alike)
            .groupBy("u", "v", "n_u", "n_v", "long_u", "long_v").agg(F.count(F.lit(1)).alias("common")))
-    pairs = stored(met.where(reachable("common + least(long_u, long_v)")).select("u", "v"), "pairs")
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("c")).union(long.select("c")).distinct()
-    sets = stored(texts.mapInArrow(_sets(width, _bit_map(classes.join(wanted, "c"))), "c bigint, shingles binary"), "sets")
-    links = stored(verified_pairs(pairs, sets, num, den), "similar")
-
-    roots = connected_components(links)
-    long = stored(long.select("h", "c", "n", *PARITY, "shared"), "long")
-    for attempt, draw in enumerate((_with_pivots, _with_pivots, _with_all)):
+    roots = _joined(roots, similar(met.where(reachable("common + least(long_u, long_v)"))))
+
+    long = long.select("h", "c", "n", *PARITY, "shared")
+    for exact in (False, True):
         apart = _apart(long, roots)
         if apart.isEmpty():
             break
-        more = (draw(apart, attempt).where("root_u <> root_v").where(alike & reachable("least(shared_u, shared_v)"))
-                .select("u", "v").distinct())
-        links = stored(verified_pairs(more, sets, num, den), "similar")
+        if exact:
+            parts = sets_of(apart.select("c"), _frequent_part(long_cells)).groupBy("c").agg(F.first("shingles").alias("frequent"))
+            drawn = _with_smallest(apart.mapInArrow(_mark_long(long_cells), StructType([*apart.schema, StructField("late", BooleanType())])), parts)
+        else:
+            drawn = _with_pivots(apart, 0)
+        links = similar(drawn.where("root_u <> root_v").where(alike & reachable("least(shared_u, shared_v)")).select("u", "v").distinct())
         if not links.isEmpty():
             roots = _joined(roots, links)
 
@@ -320,6 +369,17 @@ def _with_pivots(apart: DataFrame, attempt: int) -> DataFrame:
     return join_groups(_side(apart.where("outside"), "u"), _side(pivots, "v"), "h")
 
 
-def _with_all(apart: DataFrame, attempt: int) -> DataFrame:
-    """Each member outside the largest component with all members of its list."""
-    return _side(apart.where("outside"), "u").join(_side(apart, "v"), "h")
+def _with_smallest(apart: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each member of a long list with the smallest set of every frequent part in that list.
+
+    This misses no component. Pairs that share a rare shingle have met in a short
+    list, so what others share lies in their frequent parts. Then of all sets with one
+    frequent part the smallest is the most similar to any other set: whoever is similar to
+    one of them is similar to that one. Lists that are long though their shingle's
+    cell is not keep each member as a part of its own.
+    """
+    facts = [c for c in apart.columns if c not in ("h", "outside", "late")]
+    members = apart.join(parts, "c").withColumn("part", F.when(F.col("late"), F.col("frequent")).otherwise(F.col("c").cast("string").cast("binary")))
+    least = (members.groupBy("h", "part").agg(F.min(F.struct("n", "c", *[x for x in facts if x not in ("n", "c")])).alias("p"))
+             .select("h", *[f"p.{c}" for c in facts]))
+    return join_groups(_side(apart.drop("late"), "u"), _side(least, "v"), "h")
