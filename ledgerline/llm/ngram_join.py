@@ -180,13 +180,18 @@ def _packed(found: np.ndarray) -> bytes:
     return found.tobytes()
 
 
-def _frequent_part(long_cells: np.ndarray) -> Callable[[np.ndarray], bytes]:
-    """One key for all shingles of a set that fall in long cells."""
+def _frequent_part(long_cells: np.ndarray, num: int, den: int) -> Callable[[np.ndarray], bytes | None]:
+    """One key for all shingles of a set that fall in long cells; none if they are too few to make it similar to another."""
     is_long = np.unpackbits(long_cells).astype(bool)
-    return lambda found: _set_key(found[is_long[found >> U64(64 - CELL_BITS)]]).to_bytes(8, "little", signed=True)
 
+    def say(found: np.ndarray) -> bytes | None:
+        part = found[is_long[found >> U64(64 - CELL_BITS)]]
+        return _set_key(part).to_bytes(8, "little", signed=True) if den * len(part) >= num * len(found) else None
 
-def _sets(width: int, wanted: np.ndarray, say: Callable[[np.ndarray], bytes]):
+    return say
+
+
+def _sets(width: int, wanted: np.ndarray, say: Callable[[np.ndarray], bytes | None]):
     """What ``say`` tells of the sets of documents whose bit is set, one document per class but for chance hits."""
     schema = pa.schema([("c", pa.int64()), ("shingles", pa.binary())])
 
@@ -277,7 +282,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         """Whether two sets can still have the T common shingles they need: unread lists add at most the larger set's unread part."""
         return F.expr(f"{common} + greatest(n_u, n_v) * {num} / {den} >= {num} * (n_u + n_v) / {num + den} - 0.001")
 
-    def sets_of(keys: DataFrame, say: Callable[[np.ndarray], bytes]) -> DataFrame:
+    def sets_of(keys: DataFrame, say: Callable[[np.ndarray], bytes | None]) -> DataFrame:
         """What ``say`` tells of the sets with these keys, read anew from the texts. Python gets the texts that can be meant and few others."""
         wanted = stored(classes.join(keys.distinct(), "c").select("c", "rep"), "wanted")
         near = BitTable(wanted.select("rep")).mark(texts.withColumn("rep", F.coalesce("id", F.lit(NO_ID))), "wanted", "rep")
@@ -318,7 +323,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if apart.isEmpty():
             break
         if exact:
-            parts = sets_of(apart.select("c"), _frequent_part(long_cells)).groupBy("c").agg(F.first("shingles").alias("frequent"))
+            parts = sets_of(apart.select("c"), _frequent_part(long_cells, num, den)).groupBy("c").agg(F.first("shingles").alias("frequent"))
             drawn = _with_smallest(apart.mapInArrow(_mark_long(long_cells), StructType([*apart.schema, StructField("late", BooleanType())])), parts)
         else:
             drawn = _with_pivots(apart, 0)
@@ -373,13 +378,14 @@ def _with_smallest(apart: DataFrame, parts: DataFrame) -> DataFrame:
     """Each member of a long list with the smallest set of every frequent part in that list.
 
     This misses no component. Pairs that share a rare shingle have met in a short
-    list, so what others share lies in their frequent parts. Then of all sets with one
+    list, so what others share lies in their frequent parts, and a set whose
+    frequent part is small has no such partner. Then of all sets with one
     frequent part the smallest is the most similar to any other set: whoever is similar to
     one of them is similar to that one. Lists that are long though their shingle's
     cell is not keep each member as a part of its own.
     """
     facts = [c for c in apart.columns if c not in ("h", "outside", "late")]
-    members = apart.join(parts, "c").withColumn("part", F.when(F.col("late"), F.col("frequent")).otherwise(F.col("c").cast("string").cast("binary")))
+    members = apart.join(parts, "c").where("NOT late OR frequent IS NOT NULL").withColumn("part", F.when(F.col("late"), F.col("frequent")).otherwise(F.col("c").cast("string").cast("binary")))
     least = (members.groupBy("h", "part").agg(F.min(F.struct("n", "c", *[x for x in facts if x not in ("n", "c")])).alias("p"))
              .select("h", *[f"p.{c}" for c in facts]))
-    return join_groups(_side(apart.drop("late"), "u"), _side(least, "v"), "h")
+    return join_groups(_side(members.select("h", *facts), "u"), _side(least, "v"), "h")

@@ -68,6 +68,25 @@ def test_jaccard_components_equal_all_pairs(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_components_around_frequent_passages(spark):
+    """Made-up texts that share one of two long passages and differ in tails of several lengths."""
+    rng = random.Random(5)
+    start = [f"p{k}" for k in range(40)]
+    passages = [start, [*start[:34], *(f"q{k}" for k in range(6))]]
+    texts = [" ".join([*passages[k % 2], *(f"t{rng.random()}" for _ in range(rng.choice([1, 3, 5, 8, 11, 14, 40])))]) for k in range(300)]
+    sets = [_shingles(t) for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if root[a] != root[b] and 4 * both >= 3 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    found = jaccard_components(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root))
+    assert 1 < len(set(root)) < len(root)
+
+
 def test_exact_copies_keep_the_largest_id_once(docs, texts):
     rows = exact_copies(docs.union(docs.where("doc_id = 9")), carry=["doc_id"]).collect()
     assert len(rows) == len(texts) + 1
