@@ -55,6 +55,14 @@ def test_resumed_fetch_equals_an_unbroken_one(spark, tmp_path):
     assert offset == 33 and _landed(resumed) == _landed(whole)
 
 
+def test_waves_grow_and_leave_landed_pages_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    landed, offset = fetch_pages(spark, _api(300, 5), store, "records", wave=2)
+    assert offset == 300 and [n for r in _landed(landed) for n in r[3]] == list(range(300))
+    # Waves of 1, 2, 4, 8, 16 and 32 pages reach the end; each only adds files to the one version of the table.
+    assert store.version("records_wave") == 6 and store.version("records") == 1
+
+
 def test_failed_page_stops_the_fetch_but_keeps_the_pages_before(spark, tmp_path):
     good, store = _api(40, 5), TableStore(spark, str(tmp_path))
     def failing(offset: int, limit: int):
