@@ -10,11 +10,12 @@ Three cursor kinds, one per source system:
   the fetch position ``(request_date, request_id)`` of the last landed page
   kept under ``<workflow>.position``.
 
-Each batch is appended to its staged table before its cursor is saved, so a stop
-between the two replays the batch; readers get one row per key, so a replay
-changes nothing. Landing costs what the batch holds; ``compact_staging`` merges
-the batches now and then. Only cursor values and per-batch counts come back to
-the driver.
+A load cuts all pending rows into batches in one pass and appends them together,
+each row under its batch's number, so its cost follows the rows and not the
+number of batches. Batches are appended before the cursor is saved, so a stop
+between the two replays them; readers get one row per key, so a replay changes
+nothing. ``compact_staging`` merges the batches now and then. Only cursor values
+and per-batch counts come back to the driver.
 """
 
 from __future__ import annotations
@@ -23,16 +24,19 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.time import ts_lit
+from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.store import Cursor, KeyedTable, TableStore
 from ledgerline.plans import api, documents
-from ledgerline.sources.batches import after_key, batch_edge, through_key
+from ledgerline.sources.batches import after_key, next_batches, through_key
 
 DEFAULT_BATCH = 10000
+# Batches that one pass appends together; their edges travel in the query plan.
+PASS_BATCHES = 4096
 DEFAULT_ID = -1
 DEFAULT_TS = dt.datetime(2022, 1, 1)
 DEFAULT_OFFSET = 0
@@ -91,9 +95,20 @@ class BatchReport:
     max_key: object
 
 
-def _batch_stats(batch: DataFrame, key: str) -> tuple[int, object, object]:
-    row = batch.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    return row["n"], row["lo"], row["hi"]
+def _land(store: TableStore, name: str, rows: DataFrame, batch: Column) -> None:
+    """Append raw rows in their staged form, one row per key and batch; rows that cannot be staged are left out."""
+    if name.endswith("_pages"):
+        rows = api.accepted_pages(rows)
+    elif name.endswith("_docs"):
+        # The canonical text is made of the winning versions alone, after the shuffle.
+        versions = documents.valid_versions(rows).withColumn("batch", batch.cast("bigint"))
+        latest = latest_per_key(versions, ["object_id", "batch"], ["update_ts", "object_value"]).withColumnRenamed("object_value", "original_value")
+        rows, batch = latest.withColumn("object_value", J.canonical(J.parse("original_value"))), F.col("batch")
+    STAGED[name].land(store, rows, batch)
+
+
+def _pass_size(done: list[BatchReport], max_batches: int | None) -> int:
+    return PASS_BATCHES if max_batches is None else min(PASS_BATCHES, max_batches - len(done))
 
 
 def load_by_id(store: TableStore, workflow: str, source: DataFrame, table: str,
@@ -101,19 +116,18 @@ def load_by_id(store: TableStore, workflow: str, source: DataFrame, table: str,
     """Load ``source`` into staging ``table`` by ascending id until a batch is empty."""
     columns = STAGED[table].columns
     reports: list[BatchReport] = []
-    while max_batches is None or len(reports) < max_batches:
+    while most := _pass_size(reports, max_batches):
         saved = store.cursor(workflow)
         cursor = saved.last_loaded_id if saved and saved.last_loaded_id is not None else DEFAULT_ID
         pending = source.select(*columns).where(F.col("id") > F.lit(cursor))
-        edge = batch_edge(pending, ["id"], batch_size)
-        if edge is None:
+        found, place = next_batches(pending, ["id"], batch_size, most)
+        if not found:
             break
-        batch = pending.where(F.col("id") <= F.lit(edge[0]))
-        number = _next_batch(store, workflow)
-        STAGED[table].land(store, batch, number)
-        n, lo, hi = _batch_stats(batch.select("id").distinct(), "id")
-        store.save_cursors({workflow: Cursor(last_loaded_id=int(hi)), f"{workflow}.batch": Cursor(last_loaded_id=number)})
-        reports.append(BatchReport(len(reports) + 1, n, lo, hi))
+        last, number = found[-1]["hi"]["id"], _next_batch(store, workflow)
+        _land(store, table, pending.where(F.col("id") <= F.lit(last)), place + number)
+        store.save_cursors({workflow: Cursor(last_loaded_id=int(last)),
+                            f"{workflow}.batch": Cursor(last_loaded_id=number + len(found) - 1)})
+        reports += [BatchReport(len(reports) + k, b["n"], b["lo"]["id"], b["hi"]["id"]) for k, b in enumerate(found, 1)]
     return reports
 
 
@@ -138,24 +152,26 @@ def load_documents(store: TableStore, workflow: str, docs: DataFrame, table: str
     """
     reports: list[BatchReport] = []
     keys = ["update_ts", "object_id"]
-    while max_batches is None or len(reports) < max_batches:
+    while most := _pass_size(reports, max_batches):
         pending = _rows_after(docs.select(*documents.DOCUMENT_COLUMNS), keys, _position(store, workflow))
-        edge = batch_edge(pending, keys, batch_size)
-        if edge is None:
+        found, place = next_batches(pending, keys, batch_size, most)
+        if not found:
             break
-        batch = pending.where(through_key(keys, edge))
-        number = _next_batch(store, workflow)
-        STAGED[table].land(store, documents.landed_documents(batch), number)
-        store.append(f"{table}_rejects", documents.rejected_versions(batch))
-        best = batch_edge(documents.valid_versions(batch), keys, None)
+        edge, number = list(found[-1]["hi"]), _next_batch(store, workflow)
+        rows = pending.where(through_key(keys, edge))
+        _land(store, table, rows, place + number)
+        store.append(f"{table}_rejects", documents.rejected_versions(rows))
+        landed = STAGED[table].landed(store).where((F.col("batch") >= number) & through_key(keys, edge))
+        best = landed.agg(F.max(F.struct(*keys))).first()[0]
         cursor = store.cursor(workflow) or Cursor(last_loaded_ts=DEFAULT_TS)
         if best is not None and (cursor.last_loaded_key is None
                                  or (best[0], best[1]) > (cursor.last_loaded_ts, cursor.last_loaded_key)):
             cursor = Cursor(last_loaded_ts=best[0], last_loaded_key=best[1])
-        n = batch.distinct().count()
-        store.save_cursors({workflow: cursor, f"{workflow}.batch": Cursor(last_loaded_id=number),
+        versions = rows.select(*keys, F.sha2("object_value", 256).alias("digest")).distinct()
+        counts = {r["batch"]: r["count"] for r in versions.groupBy(place.alias("batch")).count().collect()}
+        store.save_cursors({workflow: cursor, f"{workflow}.batch": Cursor(last_loaded_id=number + len(found) - 1),
                             f"{workflow}.position": Cursor(last_loaded_ts=edge[0], last_loaded_key=edge[1])})
-        reports.append(BatchReport(len(reports) + 1, n, None, tuple(edge)))
+        reports += [BatchReport(len(reports) + k + 1, counts.get(k, 0), None, tuple(b["hi"])) for k, b in enumerate(found)]
     return reports
 
 
@@ -170,24 +186,24 @@ def load_pages(store: TableStore, workflow: str, pages: DataFrame, table: str,
     """
     reports: list[BatchReport] = []
     keys = ["request_date", "request_id"]
-    while max_batches is None or len(reports) < max_batches:
+    while most := _pass_size(reports, max_batches):
         pending = _rows_after(pages.select(*api.PAGE_COLUMNS), keys, _position(store, workflow))
-        edge = batch_edge(pending, keys, batch_size)
-        if edge is None:
+        found, place = next_batches(pending, keys, batch_size, most)
+        if not found:
             break
-        batch = pending.where(through_key(keys, edge))
-        number = _next_batch(store, workflow)
-        STAGED[table].land(store, api.staged_pages(batch), number)
-        store.append(f"{table}_rejects", api.rejected_responses(batch, workflow))
-        received = (api.array_pages(batch)
-                    .agg(F.coalesce(F.sum(F.array_size(J.array_of(J.parse("response"), "$"))), F.lit(0))
-                         .alias("n"), F.count(F.lit(1)).alias("pages")).first())
+        edge, number = list(found[-1]["hi"]), _next_batch(store, workflow)
+        rows = pending.where(through_key(keys, edge))
+        _land(store, table, rows, place + number)
+        store.append(f"{table}_rejects", api.rejected_responses(rows, workflow))
+        received = {r["batch"]: r for r in api.array_pages(rows).groupBy(place.alias("batch")).agg(
+            F.sum(F.array_size(J.array_of(J.parse("response"), "$"))).alias("n"), F.count(F.lit(1)).alias("pages")).collect()}
         saved = store.cursor(workflow)
         before = saved.last_loaded_offset if saved and saved.last_loaded_offset is not None else DEFAULT_OFFSET
-        store.save_cursors({workflow: Cursor(last_loaded_offset=int(before + received["n"])),
-                            f"{workflow}.batch": Cursor(last_loaded_id=number),
+        store.save_cursors({workflow: Cursor(last_loaded_offset=int(before + sum(r["n"] for r in received.values()))),
+                            f"{workflow}.batch": Cursor(last_loaded_id=number + len(found) - 1),
                             f"{workflow}.position": Cursor(last_loaded_ts=edge[0], last_loaded_key=edge[1])})
-        reports.append(BatchReport(len(reports) + 1, received["pages"], None, tuple(edge)))
+        reports += [BatchReport(len(reports) + k + 1, received[k]["pages"] if k in received else 0, None, tuple(b["hi"]))
+                    for k, b in enumerate(found)]
     return reports
 
 
@@ -202,13 +218,7 @@ def land_history(store: TableStore, name: str, rows: DataFrame) -> None:
     Months are numbered in order of time. A document or a body seen in several
     months is landed once in each.
     """
-    month = F.year(MONTH_OF[name]) * 12 + F.month(MONTH_OF[name])
-    if name.endswith("_pages"):
-        rows = api.accepted_pages(rows)
-    elif name.endswith("_docs"):
-        rows = documents.valid_versions(rows).withColumn("original_value", F.col("object_value"))
-        rows = rows.withColumn("object_value", J.canonical(J.parse("object_value")))
-    STAGED[name].land(store, rows, month)
+    _land(store, name, rows, F.year(MONTH_OF[name]) * 12 + F.month(MONTH_OF[name]))
 
 
 def compact_staging(store: TableStore, names: Sequence[str], labels: dict[str, str] | None = None) -> DataFrame:

@@ -61,6 +61,21 @@ def test_id_loads_in_batches_equal_one_load(spark, tmp_path):
     assert again == [] and store.cursor("bonus_outbox").last_loaded_id == 25
 
 
+def test_many_batches_land_in_one_pass_each_under_its_number(spark, tmp_path):
+    # Made-up events with gaps between their ids.
+    events = spark.range(0, 3000, 3).select(F.col("id"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("event_ts"),
+                                            F.lit("user_rank").alias("event_type"), F.lit("{}").alias("event_value"))
+    store = TableStore(spark, str(tmp_path))
+    first = staging.load_by_id(store, "bonus_outbox", events, "bonus_outbox", batch_size=7, max_batches=2)
+    rest = staging.load_by_id(store, "bonus_outbox", events, "bonus_outbox", batch_size=7)
+    ids = [range(k * 21, min(k * 21 + 21, 3000), 3) for k in range(143)]
+    assert [(r.row_count, r.min_key, r.max_key) for r in first + rest] == [(len(b), b[0], b[-1]) for b in ids]
+    landed = store.read("bonus_outbox").select("batch", "id").collect()
+    assert sorted(landed) == [(k, i) for k, b in enumerate(ids, 1) for i in b]
+    # Two loads save the cursor twice, however many batches they hold.
+    assert len(list((tmp_path / "_cursors").glob("v=*.json"))) == 2
+
+
 def test_page_offsets_count_records_received(spark, tmp_path):
     recs = [{"delivery_id": f"d{i}", "order_id": f"o{i}"} for i in range(5)]
     pages = [page("q1", "2024-01-01 00:00:00", recs[:3]), page("q2", "2024-01-02 00:00:00", recs[:3]),
