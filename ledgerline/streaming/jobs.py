@@ -19,8 +19,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.latest import latest_per_key
-from ledgerline.operators.store import TableStore
+from ledgerline.operators.store import KeyedTable, TableStore
 from ledgerline.plans import api, dimensions, documents
 from ledgerline.plans.incremental import SalesLoader
 from ledgerline.plans.staging import STAGED, read_staged
@@ -74,42 +73,47 @@ def stream_document_changes(stream: DataFrame, store: TableStore, checkpoint: st
     return read_staged(store, table)
 
 
-def _merge_records(store: TableStore, name: str, records: DataFrame, key: str) -> DataFrame:
-    old = store.read(name)
-    both = records if old is None else old.select(*records.columns).unionByName(records)
-    merged = latest_per_key(both, [key], ["request_date", "request_id", "position"]).select(*records.columns)
-    return store.write(name, merged)
+_FETCHED = "request_date timestamp_ntz, request_id string, position int"
+_FETCH_ORDER = ("request_date", "request_id", "position")
+DELIVERY_RECORDS = KeyedTable(
+    "delivery_records", ("delivery_id",), _FETCH_ORDER,
+    f"delivery_id string, {_FETCHED}, order_id string, courier_id string, address string, delivery_ts timestamp_ntz, rate int, "
+    "sum decimal(14,2), tip_sum decimal(14,2), delivery_ts_text string, rate_text string, delivery_ts_missing boolean, "
+    "rate_missing boolean, sum_missing boolean, tip_sum_missing boolean, address_missing boolean, order_id_missing boolean, "
+    "courier_id_missing boolean, delivery_ts_raw string, rate_raw string, sum_raw string, tip_sum_raw string")
+COURIER_RECORDS = KeyedTable("courier_records", ("courier_id",), _FETCH_ORDER,
+                             f"courier_id string, {_FETCHED}, courier_name string, name_missing boolean")
+REJECTS = "source string, request_id string, request_date timestamp_ntz, reason string"
 
 
 def stream_delivery_pages(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Maintain the delivery dimension from streamed deliveries API responses.
 
+    A micro-batch only appends its records and rejects, so it costs what it holds.
+    The dimension is brought up to date once everything that has landed is consumed.
     Rejected responses go to ``delivery_rejects``; current records that fail
     typing or ranges are kept in ``delivery_quarantine``.
     """
-    def merge(batch: DataFrame, epoch: int) -> None:
-        records = _merge_records(store, "delivery_records", api.delivery_records(batch), "delivery_id")
-        store.write("dim_deliveries", dimensions.dim_deliveries(records))
-        store.write("delivery_quarantine", dimensions.quarantined_deliveries(records))
-        rejects = api.rejected_responses(batch, "deliveries")
-        old = store.read("delivery_rejects")
-        store.write("delivery_rejects", rejects if old is None else old.unionByName(rejects).distinct())
+    def land(batch: DataFrame, epoch: int) -> None:
+        DELIVERY_RECORDS.land(store, api.delivery_records(batch), epoch)
+        store.append("landed_delivery_rejects", api.rejected_responses(batch, "deliveries"))
 
-    _run(stream, checkpoint, merge)
-    return store.read("dim_deliveries")
+    _run(stream, checkpoint, land)
+    records = store.write("current_deliveries", DELIVERY_RECORDS.read(store))
+    store.write("delivery_quarantine", dimensions.quarantined_deliveries(records))
+    store.write("delivery_rejects", store.read("landed_delivery_rejects", REJECTS).distinct())
+    return store.write("dim_deliveries", dimensions.dim_deliveries(records))
 
 
 def stream_courier_pages(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Maintain the courier dimension from streamed couriers API responses; renames apply as they land."""
-    def merge(batch: DataFrame, epoch: int) -> None:
-        records = _merge_records(store, "courier_records", api.courier_records(batch), "courier_id")
-        store.write("dim_couriers", dimensions.dim_couriers(records))
-        rejects = api.rejected_responses(batch, "couriers")
-        old = store.read("courier_rejects")
-        store.write("courier_rejects", rejects if old is None else old.unionByName(rejects).distinct())
+    """Maintain the courier dimension from streamed couriers API responses, as ``stream_delivery_pages`` does; the latest name counts."""
+    def land(batch: DataFrame, epoch: int) -> None:
+        COURIER_RECORDS.land(store, api.courier_records(batch), epoch)
+        store.append("landed_courier_rejects", api.rejected_responses(batch, "couriers"))
 
-    _run(stream, checkpoint, merge)
-    return store.read("dim_couriers")
+    _run(stream, checkpoint, land)
+    store.write("courier_rejects", store.read("landed_courier_rejects", REJECTS).distinct())
+    return store.write("dim_couriers", dimensions.dim_couriers(COURIER_RECORDS.read(store)))
 
 
 # The six tables feeding the sales fact, normalised to one stream schema.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import worked_example as X
-from builders import doc
+from builders import doc, page
 from ledgerline.operators.store import TableStore
 from ledgerline.plans.incremental import SalesLoader
 from ledgerline.plans.warehouse import Warehouse
@@ -114,3 +114,19 @@ def test_stream_keeps_newest_document_version(spark, tmp_path):
     rows = out.collect()
     assert len(rows) == 1 and '"CLOSED"' in rows[0].object_value
     assert [r.object_id for r in store.read("order_docs_rejects").collect()] == ["o2"]
+
+
+def test_delivery_stream_appends_and_keeps_the_latest_record(spark, tmp_path):
+    # Made-up responses: d1 is fetched again with another rate, one body is an error, one record has no valid rate.
+    record = {"order_id": "o1", "courier_id": "c1", "address": "A", "delivery_ts": "2024-01-01 10:00:00", "sum": 5, "tip_sum": 1}
+    pages = [page("q3", "2024-01-03", [{**record, "delivery_id": "d1", "rate": 5}]), page("q1", "2024-01-01", [{**record, "delivery_id": "d1", "rate": 3}]),
+             page("q2", "2024-01-02", [{**record, "delivery_id": "d2", "rate": "x"}]), page("q4", "2024-01-04", {"error": 503})]
+    for one in pages:
+        spark.createDataFrame([one], RAW_SCHEMAS["delivery_pages"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    store = TableStore(spark, str(tmp_path / "state"))
+    for _ in range(2):
+        found = streams.stream_delivery_pages(streams.table_stream(spark, str(tmp_path / "in"), "delivery_pages"), store, str(tmp_path / "ck"))
+        assert [(r.delivery_id, r.rate) for r in found.collect()] == [("d1", 5)]
+    assert [r.request_id for r in store.read("delivery_rejects").collect()] == ["q4"]
+    # Four micro-batches went into one version of the record table.
+    assert store.version("delivery_records") == 1
