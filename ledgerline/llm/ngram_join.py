@@ -13,19 +13,20 @@ every partner in a short one (the DivideSkip idea):
 
 Documents with equal sets count as one class, so copies cost nothing. A long
 list that must be read (near copies of one text by the thousand) is not
-expanded into pairs: its members are compared with a few of their own, and
-then with the smallest set of each combination of frequent shingles, which
-is enough to find every component.
+expanded into pairs: documents that meet in such lists form a family, and blocks
+of a family are compared set by set within tasks, which return one link for two
+components.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -39,7 +40,10 @@ CELL_BITS = 20
 FILTER_BITS = 22
 # Longer lists are not expanded into pairs.
 SHORT_LIST = 64
-PIVOTS = 4
+# Families are compared in blocks of at most about this many shingles a side,
+BLOCK_SHINGLES = 4_000_000
+# and those of more than this many sets by several tasks.
+BLOCK_SETS = 128
 NO_ID = 2**63 - 1
 PARITY = ("parity_0", "parity_1", "parity_2", "parity_3")
 
@@ -176,23 +180,8 @@ def shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(h[keep]), pa.array(c[keep])], ["h", "c"])
 
 
-def _packed(found: np.ndarray) -> bytes:
-    return found.tobytes()
-
-
-def _frequent_part(long_cells: np.ndarray, num: int, den: int) -> Callable[[np.ndarray], bytes | None]:
-    """One key for all shingles of a set that fall in long cells; none if they are too few to make it similar to another."""
-    is_long = np.unpackbits(long_cells).astype(bool)
-
-    def say(found: np.ndarray) -> bytes | None:
-        part = found[is_long[found >> U64(64 - CELL_BITS)]]
-        return _set_key(part).to_bytes(8, "little", signed=True) if den * len(part) >= num * len(found) else None
-
-    return say
-
-
-def _sets(width: int, wanted: np.ndarray, say: Callable[[np.ndarray], bytes | None]):
-    """What ``say`` tells of the sets of documents whose bit is set, one document per class but for chance hits."""
+def _sets(width: int, wanted: np.ndarray):
+    """The sets of documents whose bit is set, one document per class but for chance hits."""
     schema = pa.schema([("c", pa.int64()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +191,7 @@ def _sets(width: int, wanted: np.ndarray, say: Callable[[np.ndarray], bytes | No
             for doc, found in _documents(batches, width):
                 key = _set_key(found)
                 if bits[(key ^ doc) & ((1 << FILTER_BITS) - 1)]:
-                    yield key, say(found)
+                    yield key, found.tobytes()
 
         yield from _in_batches(rows(), schema, 200)
 
@@ -282,17 +271,17 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         """Whether two sets can still have the T common shingles they need: unread lists add at most the larger set's unread part."""
         return F.expr(f"{common} + greatest(n_u, n_v) * {num} / {den} >= {num} * (n_u + n_v) / {num + den} - 0.001")
 
-    def sets_of(keys: DataFrame, say: Callable[[np.ndarray], bytes | None]) -> DataFrame:
-        """What ``say`` tells of the sets with these keys, read anew from the texts. Python gets the texts that can be meant and few others."""
+    def sets_of(keys: DataFrame) -> DataFrame:
+        """The sets with these keys, read anew from the texts. Python gets the texts that can be meant and few others."""
         wanted = stored(classes.join(keys.distinct(), "c").select("c", "rep"), "wanted")
         near = BitTable(wanted.select("rep")).mark(texts.withColumn("rep", F.coalesce("id", F.lit(NO_ID))), "wanted", "rep")
         return stored(near.where("wanted").select("id", "text")
-                      .mapInArrow(_sets(width, _bit_map(wanted), say), "c bigint, shingles binary"), "sets")
+                      .mapInArrow(_sets(width, _bit_map(wanted)), "c bigint, shingles binary"), "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs whose sets reach the similarity."""
         pairs = stored(pairs.select("u", "v"), "pairs")
-        sets = sets_of(pairs.select(F.explode(F.array("u", "v")).alias("c")), _packed)
+        sets = sets_of(pairs.select(F.explode(F.array("u", "v")).alias("c")))
         return stored(verified_pairs(pairs, sets, num, den), "similar")
 
     # One comparison a document settles most groups of near copies, so their pairs are never formed.
@@ -306,28 +295,21 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # From here on only pairs in different components count, and those meet only in lists that hold several.
     lists = lists.drop("pivot").join(roots.withColumnRenamed("node", "c"), "c", "left").withColumn("root", F.coalesce("root", "c"))
     several = lists.groupBy("h").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("h")
-    lists = stored(join_groups(lists, several, "h"), "several")
-    entered = lists.groupBy("c").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("k") > SHORT_LIST).alias("long"))
+    lists = join_groups(lists, several, "h")
+    lists = stored(lists.mapInArrow(_mark_long(long_cells), StructType([*lists.schema, StructField("late", BooleanType())]))
+                   .withColumn("long", F.col("late") & (F.col("k") > SHORT_LIST)), "several")
+    entered = lists.groupBy("c").agg(F.count_if("long").alias("n_long"))
     # Each entry carries what is known of its set, so that hopeless pairs end where they meet.
-    lists = stored(lists.join(facts.join(entered, "c"), "c"), "known")
-    short, long = lists.where(F.col("k") <= SHORT_LIST), lists.where(F.col("k") > SHORT_LIST)
-
-    short = short.select("h", "c", "root", "n", *PARITY, "long")
+    short = lists.where("NOT long").join(facts.join(entered, "c"), "c").select("h", "c", "root", "n", *PARITY, "n_long")
     met = (_side(short, "u").join(_side(short, "v"), "h").where("u < v AND root_u <> root_v").where(alike)
-           .groupBy("u", "v", "n_u", "n_v", "long_u", "long_v").agg(F.count(F.lit(1)).alias("common")))
-    roots = _joined(roots, similar(met.where(reachable("common + least(long_u, long_v)"))))
-
-    long = long.select("h", "c", "n", *PARITY, "shared")
-    for exact in (False, True):
-        apart = _apart(long, roots)
-        if apart.isEmpty():
-            break
-        if exact:
-            parts = sets_of(apart.select("c"), _frequent_part(long_cells, num, den)).groupBy("c").agg(F.first("shingles").alias("frequent"))
-            drawn = _with_smallest(apart.mapInArrow(_mark_long(long_cells), StructType([*apart.schema, StructField("late", BooleanType())])), parts)
-        else:
-            drawn = _with_pivots(apart, 0)
-        links = similar(drawn.where("root_u <> root_v").where(alike & reachable("least(shared_u, shared_v)")).select("u", "v").distinct())
+           .groupBy("u", "v", "n_u", "n_v", "n_long_u", "n_long_v").agg(F.count(F.lit(1)).alias("common")))
+    roots = _joined(roots, similar(met.where(reachable("common + least(n_long_u, n_long_v)"))))
+
+    apart = _apart(lists.where("long").select("h", "c"), roots)
+    if not apart.isEmpty():
+        members = stored(_families(apart).join(classes.select("c", "n"), "c"), "families")
+        blocks = _blocks(members).join(sets_of(members.select("c")), "c").select("family", "row", "column", "outside", "root", "shingles")
+        links = stored(blocks.groupBy("family", "row", "column").applyInArrow(_block_links(num, den), "u bigint, v bigint"), "similar")
         if not links.isEmpty():
             roots = _joined(roots, links)
 
@@ -365,27 +347,70 @@ def _side(rows: DataFrame, end: str) -> DataFrame:
     return rows.select("h", F.col("c").alias(end), *[F.col(x).alias(f"{x}_{end}") for x in rows.columns if x not in ("h", "c", "outside")])
 
 
-def _with_pivots(apart: DataFrame, attempt: int) -> DataFrame:
-    """Each member outside the largest component with a few members of its list, drawn by hash."""
-    facts = [c for c in apart.columns if c not in ("h", "outside")]
-    drawn = [F.min(F.struct(F.xxhash64("c", F.lit(attempt * PIVOTS + k)).alias("rank"), *facts)).alias(f"p{k}") for k in range(PIVOTS)]
-    pivots = (apart.groupBy("h").agg(*drawn).select("h", F.explode(F.array(*[f"p{k}" for k in range(PIVOTS)])).alias("p"))
-              .select("h", *[f"p.{c}" for c in facts]))
-    return join_groups(_side(apart.where("outside"), "u"), _side(pivots, "v"), "h")
+def _families(apart: DataFrame) -> DataFrame:
+    """Members of long lists with their ``family``, the same for all that share a list, and whether they are outside its largest component."""
+    first = apart.groupBy("h").agg(F.min("c").alias("first"))
+    named = connected_components(join_groups(apart, first, "h").select(F.col("c").alias("u"), F.col("first").alias("v")))
+    members = apart.select("c", "root").distinct().join(named.toDF("c", "family"), "c")
+    by_root = members.groupBy("family", "root").agg(F.count(F.lit(1)).alias("k"))
+    main = by_root.groupBy("family").agg(F.max_by("root", F.struct("k", "root")).alias("main"))
+    return join_groups(members, main, "family").select("c", "root", "family", (F.col("root") != F.col("main")).alias("outside"))
 
 
-def _with_smallest(apart: DataFrame, parts: DataFrame) -> DataFrame:
-    """Each member of a long list with the smallest set of every frequent part in that list.
+def _blocks(members: DataFrame) -> DataFrame:
+    """Families as tables of blocks: members outside the largest component are dealt over the rows, all members over the columns.
 
-    This misses no component. Pairs that share a rare shingle have met in a short
-    list, so what others share lies in their frequent parts, and a set whose
-    frequent part is small has no such partner. Then of all sets with one
-    frequent part the smallest is the most similar to any other set: whoever is similar to
-    one of them is similar to that one. Lists that are long though their shingle's
-    cell is not keep each member as a part of its own.
+    Two components that are to be linked have at least one outside the largest, so some
+    block holds both of their similar sets.
     """
-    facts = [c for c in apart.columns if c not in ("h", "outside", "late")]
-    members = apart.join(parts, "c").where("NOT late OR frequent IS NOT NULL").withColumn("part", F.when(F.col("late"), F.col("frequent")).otherwise(F.col("c").cast("string").cast("binary")))
-    least = (members.groupBy("h", "part").agg(F.min(F.struct("n", "c", *[x for x in facts if x not in ("n", "c")])).alias("p"))
-             .select("h", *[f"p.{c}" for c in facts]))
-    return join_groups(_side(members.select("h", *facts), "u"), _side(least, "v"), "h")
+    size = members.groupBy("family").agg(
+        F.ceil(F.sum(F.when(F.col("outside"), F.col("n"))) / BLOCK_SHINGLES).alias("rows"),
+        F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.least(F.lit(16), F.ceil(F.count(F.lit(1)) / BLOCK_SETS))).alias("columns"))
+    dealt = join_groups(members, size, "family")
+    row, column = (F.pmod(F.xxhash64("c"), x) for x in ("rows", "columns"))
+    across = dealt.where("outside").select("c", "root", "family", "outside", row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    down = dealt.select("c", "root", "family", F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), column.alias("column"))
+    return across.unionByName(down)
+
+
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each of ``b``: a product of two tables of zeros and ones."""
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    total = np.zeros((len(a), len(b)), np.float32)
+
+    def held(sets: list[np.ndarray], words: np.ndarray) -> np.ndarray:
+        table = np.zeros((len(sets), len(words)), np.float32)
+        for k, found in enumerate(sets):
+            inside = found[np.searchsorted(found, words[0]):np.searchsorted(found, words[-1], "right")]
+            at = np.searchsorted(words, inside)
+            table[k, at[words[at] == inside]] = 1
+        return table
+
+    for k in range(0, len(shared), 4096):
+        words = shared[k:k + 4096]
+        total += held(a, words) @ held(b, words).T
+    return total
+
+
+def _block_links(num: int, den: int):
+    """One link for any two components with similar sets in a block."""
+
+    def run(block: pa.Table) -> pa.Table:
+        def side(outside: bool) -> list[tuple[np.ndarray, list[np.ndarray]]]:
+            rows = block.filter(pc.equal(block["outside"], outside))
+            return [(part["root"].to_numpy(), [np.frombuffer(x.as_buffer(), U64) for x in part["shingles"]])
+                    for part in (rows.slice(k, 1000) for k in range(0, len(rows), 1000))]
+
+        links = [np.empty((0, 2), np.int64)]
+        columns = side(False)
+        for root_a, a in side(True):
+            size_a = np.array([len(x) for x in a])[:, None]
+            for root_b, b in columns:
+                common = _common(a, b).astype(np.int64)
+                size_b = np.array([len(x) for x in b])
+                u, v = np.nonzero((den * common >= num * (size_a + size_b - common)) & (root_a[:, None] != root_b))
+                links.append(np.unique(np.stack([root_a[u], root_b[v]], 1), axis=0))
+        u, v = np.unique(np.concatenate(links), axis=0).T
+        return pa.table({"u": pa.array(u), "v": pa.array(v)})
+
+    return run

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bit_filter import bit_words
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.ngram_join import CELL_BITS, SHORT_LIST, _apart, _joined, _long_cells, _with_pivots, shared_lists, verified_pairs
+from ledgerline.llm.ngram_join import CELL_BITS, SHORT_LIST, _apart, _joined, _long_cells, _side, shared_lists, verified_pairs
 from ledgerline.llm.storage import join_groups, stored
 from ledgerline.llm.text_hashes import LOWER, U64, PrefixHashes, find_words, mix, shingle_hashes, text_slices
 
 REACH = 4  # words on either side that decide on a cut
+PIVOTS = 4
 
 PLACES = "id bigint, c bigint, start bigint, end bigint, nth bigint, words bigint"
 
@@ -213,3 +214,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stays = F.col("id").eqNullSafe(F.col("least.id")) & (F.col("start") == F.col("least.start"))
     return found.select(F.col("id").alias(id_col), "start", "end", F.col("root").alias("passage_id"), F.col("least.id").alias("first_id"),
                         (~stays).alias("removed"))
+
+
+def _with_pivots(apart: DataFrame, attempt: int) -> DataFrame:
+    """Each member outside the largest component with a few members of its list, drawn by hash."""
+    facts = [c for c in apart.columns if c not in ("h", "outside")]
+    drawn = [F.min(F.struct(F.xxhash64("c", F.lit(attempt * PIVOTS + k)).alias("rank"), *facts)).alias(f"p{k}") for k in range(PIVOTS)]
+    pivots = (apart.groupBy("h").agg(*drawn).select("h", F.explode(F.array(*[f"p{k}" for k in range(PIVOTS)])).alias("p"))
+              .select("h", *[f"p.{c}" for c in facts]))
+    return join_groups(_side(apart.where("outside"), "u"), _side(pivots, "v"), "h")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies, mix_by_weight
-from ledgerline.llm import personal_data, sketches
+from ledgerline.llm import ngram_join, personal_data, sketches
 from ledgerline.llm.exact_dedup import exact_copies
 from ledgerline.llm.language_id import fit_languages, identify_languages
 from ledgerline.llm.mixing import mix_sources
@@ -19,6 +19,7 @@ from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.passages import repeated_passages
 from ledgerline.llm.piece_coder import KnownWords, PieceModel
 from ledgerline.llm.sharding import assign_shards, jump_hash
+from ledgerline.llm.storage import stored
 from ledgerline.llm.text_hashes import mix, word_hashes
 from ledgerline.llm.url_filter import judge_urls
 
@@ -87,6 +88,33 @@ def test_components_around_frequent_passages(spark):
     assert 1 < len(set(root)) < len(root)
 
 
+def test_dissimilar_versions_of_one_text_are_not_written_as_pairs(spark, monkeypatch):
+    """Made-up versions of one text, most of them just too different to link: stored pairs stay in proportion to the texts."""
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for k in range(400):
+        words = list(base)
+        for at in rng.sample(range(150), 5 if k % 2 else 2):
+            words[at] = f"edit{k}-{at}"
+        texts.append(" ".join(words))
+    written = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "pairs":
+            written.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    found = jaccard_components(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    sets = [_shingles(t) for t in texts]
+    alone = {i for i, a in enumerate(sets) if not any(4 * len(a & b) >= 3 * len(a | b) for j, b in enumerate(sets) if i != j)}
+    assert len(alone) > 50
+    assert alone <= {r.doc_id for r in found if r.component_id == r.doc_id}
+    assert sum(written) <= 2 * len(texts)
+
+
 def test_exact_copies_keep_the_largest_id_once(docs, texts):
     rows = exact_copies(docs.union(docs.where("doc_id = 9")), carry=["doc_id"]).collect()
     assert len(rows) == len(texts) + 1
