@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from builders import write_tables
 from ledgerline.plans.warehouse import Warehouse
 
 
@@ -33,3 +34,9 @@ def test_latest_version_uses_partial_aggregation(spark, sf_small):
     plan = _plan(Warehouse.read(spark, sf_small).dim_users)
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_tables_that_grow_with_the_orders_are_not_broadcast(spark, tmp_path):
+    wh = Warehouse.read(spark, write_tables(spark, str(tmp_path)))
+    joins = [line for line in _plan(wh.courier_ledger).splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if any(key in line for key in ("order_id", "order_key", "order_ts", "delivery_id", "product_id"))]
