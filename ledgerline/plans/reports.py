@@ -11,8 +11,9 @@ from ledgerline.functions.money import to_money
 def courier_delivery_scorecard(bridge: DataFrame, deliveries: DataFrame, couriers: DataFrame,
                                orders: DataFrame) -> DataFrame:
     """Per courier and month of the order: deliveries, rating, low ratings, tips, next-day deliveries."""
-    d = deliveries.select("delivery_id", "rate", "tip_sum", "delivery_ts")
-    o = orders.select("order_key", "order_ts")
+    # Merged, not broadcast: both grow with the orders.
+    d = deliveries.select("delivery_id", "rate", "tip_sum", "delivery_ts").hint("merge")
+    o = orders.select("order_key", "order_ts").hint("merge")
     rows = bridge.join(o, "order_key").join(d, "delivery_id")
     monthly = (rows.groupBy("courier_id", F.year("order_ts").alias("year"), F.month("order_ts").alias("month"))
                .agg(F.count(F.lit(1)).alias("deliveries"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import write_tables
+from ledgerline.plans import reports
 from ledgerline.plans.warehouse import Warehouse
 
 
@@ -38,5 +39,7 @@ def test_latest_version_uses_partial_aggregation(spark, sf_small):
 
 def test_tables_that_grow_with_the_orders_are_not_broadcast(spark, tmp_path):
     wh = Warehouse.read(spark, write_tables(spark, str(tmp_path)))
-    joins = [line for line in _plan(wh.courier_ledger).splitlines() if "BroadcastHashJoin" in line]
-    assert not [line for line in joins if any(key in line for key in ("order_id", "order_key", "order_ts", "delivery_id", "product_id"))]
+    scorecard = reports.courier_delivery_scorecard(wh.order_delivery_bridge, wh.dim_deliveries, wh.dim_couriers, wh.dim_orders)
+    for table in (wh.courier_ledger, scorecard):
+        joins = [line for line in _plan(table).splitlines() if "BroadcastHashJoin" in line]
+        assert not [line for line in joins if any(key in line for key in ("order_id", "order_key", "order_ts", "delivery_id", "product_id"))]
