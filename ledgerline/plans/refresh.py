@@ -77,7 +77,8 @@ def publish_settlement_report(store: TableStore, wh: Warehouse, as_of) -> DataFr
 def refresh_settlement_report(store: TableStore, wh: Warehouse, as_of) -> DataFrame:
     """Recompute the days of the as-of window whose inputs changed; return the window's stored rows. Other days stay."""
     in_window = F.col("settlement_date").between(*marts.settlement_window(as_of))
-    new_inputs = settlement_inputs(wh, as_of)
+    # Read three times below, so worked out once.
+    new_inputs = store.write("settlement_inputs_next", settlement_inputs(wh, as_of))
     old_inputs = store.read("settlement_inputs")
     touched = store.write("settlement_touched", _touched(old_inputs, new_inputs, SETTLEMENT_PERIOD).where(in_window))
     recomputed = marts.settlement_from_orders(new_inputs.join(touched, SETTLEMENT_PERIOD, "left_semi"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,31 @@ def test_settlement_refresh_keeps_days_outside_its_window(spark, sf_small, tmp_p
     stored = store.read("settlement_report")
     assert before <= {tuple(r) for r in stored.select(*key).collect()}
     assert before and stored.where(F.col("settlement_date") < first).count() > 0
+
+
+@pytest.mark.parametrize("mart", ["settlement"])
+def test_refresh_works_out_its_inputs_once(spark, tmp_path, monkeypatch, mart):
+    # Made-up orders.
+    day = "TIMESTAMP_NTZ '2025-03-03 10:00:00'"
+    rows = spark.range(5).selectExpr(
+        "CAST(id AS STRING) AS order_key", "'c1' AS courier_id", "'Ann' AS courier_name", "2025 AS settlement_year", "3 AS settlement_month",
+        "CAST(100 + id AS DECIMAL(14,2)) AS total", "1L AS lines", "5 AS rate", "CAST(0 AS DECIMAL(14,2)) AS tip_sum", "'r1' AS restaurant_key",
+        "'Cafe' AS restaurant_name", f"{day} AS order_ts", f"CAST({day} AS DATE) AS settlement_date", "CAST(0 AS DECIMAL(14,2)) AS bonus_payment",
+        "CAST(0 AS DECIMAL(14,2)) AS bonus_grant")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    wh = SimpleNamespace(dim_couriers=spark.sql("SELECT 1L AS id, 'c1' AS courier_id, 'Ann' AS courier_name"),
+                         dim_restaurants=spark.sql("SELECT 1L AS id, 'r1' AS restaurant_id, 'Cafe' AS restaurant_name"))
+    monkeypatch.setattr(refresh, f"{mart}_inputs", lambda *_: rows.mapInArrow(seen, rows.schema))
+    publish, renew, more = {"ledger": (refresh.publish_courier_ledger, refresh.refresh_courier_ledger, ()),
+                            "settlement": (refresh.publish_settlement_report, refresh.refresh_settlement_report, ("2025-03-31",))}[mart]
+    store = TableStore(spark, str(tmp_path))
+    publish(store, wh, *more)
+    before = read.value
+    assert renew(store, wh, *more).count() == 1
+    assert read.value - before == 5
