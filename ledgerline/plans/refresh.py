@@ -56,7 +56,8 @@ def publish_courier_ledger(store: TableStore, wh: Warehouse) -> DataFrame:
 
 def refresh_courier_ledger(store: TableStore, wh: Warehouse) -> DataFrame:
     """Recompute the months whose inputs changed and replace them whole in the stored ledger."""
-    new_inputs = ledger_inputs(wh)
+    # Read three times below, so worked out once.
+    new_inputs = store.write("courier_ledger_inputs_next", ledger_inputs(wh))
     touched = store.write("courier_ledger_touched",
                           _touched(store.read("courier_ledger_inputs"), new_inputs, LEDGER_PERIOD))
     recomputed = marts.courier_ledger_from_orders(

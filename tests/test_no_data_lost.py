@@ -98,7 +98,7 @@ def test_settlement_refresh_keeps_days_outside_its_window(spark, sf_small, tmp_p
     assert before and stored.where(F.col("settlement_date") < first).count() > 0
 
 
-@pytest.mark.parametrize("mart", ["settlement"])
+@pytest.mark.parametrize("mart", ["ledger", "settlement"])
 def test_refresh_works_out_its_inputs_once(spark, tmp_path, monkeypatch, mart):
     # Made-up orders.
     day = "TIMESTAMP_NTZ '2025-03-03 10:00:00'"
