@@ -31,8 +31,9 @@ def courier_delivery_scorecard(bridge: DataFrame, deliveries: DataFrame, courier
 
 def cross_midnight_deliveries(bridge: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Bridged orders delivered on a later calendar day than ordered."""
-    rows = (bridge.join(orders.select("order_key", "order_ts"), "order_key")
-            .join(deliveries.select("delivery_id", "delivery_ts"), "delivery_id")
+    # Merged, not broadcast: both grow with the orders.
+    rows = (bridge.join(orders.select("order_key", "order_ts").hint("merge"), "order_key")
+            .join(deliveries.select("delivery_id", "delivery_ts").hint("merge"), "delivery_id")
             .where(F.to_date("delivery_ts") > F.to_date("order_ts")))
     changed = ((F.year("delivery_ts") != F.year("order_ts"))
                | (F.month("delivery_ts") != F.month("order_ts")))
