@@ -32,11 +32,9 @@ from ledgerline.functions.time import ts_lit
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.store import Cursor, KeyedTable, TableStore
 from ledgerline.plans import api, documents
-from ledgerline.sources.batches import after_key, next_batches, through_key
+from ledgerline.sources.batches import PASS_BATCHES, after_key, next_batches, through_key
 
 DEFAULT_BATCH = 10000
-# Batches that one pass appends together; their edges travel in the query plan.
-PASS_BATCHES = 4096
 DEFAULT_ID = -1
 DEFAULT_TS = dt.datetime(2022, 1, 1)
 DEFAULT_OFFSET = 0

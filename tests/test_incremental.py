@@ -130,3 +130,15 @@ def test_delivery_stream_appends_and_keeps_the_latest_record(spark, tmp_path):
     assert [r.request_id for r in store.read("delivery_rejects").collect()] == ["q4"]
     # Four micro-batches went into one version of the record table.
     assert store.version("delivery_records") == 1
+
+
+def test_batches_of_one_landing_share_a_pass(spark, example, tmp_path):
+    loader = SalesLoader(TableStore(spark, str(tmp_path)))
+    loader.land(example)
+    ids = sorted({r.id for r in example.bonus_outbox.select("id").collect()})
+    assert loader.advance(2) == -(-len(ids) // 2) > 1
+    # All batches were applied in one pass, and every line names its own.
+    assert loader.store.version("affected_orders") == 1
+    lines = loader.store.read("batch_lines").select("event_id", "load_batch").collect()
+    assert lines and all(r.load_batch == ids.index(r.event_id) // 2 + 1 for r in lines)
+    assert _rows(loader.fact()) == _rows(Warehouse(example).fact_product_sales)
