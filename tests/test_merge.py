@@ -95,3 +95,22 @@ def test_store_versions_never_overwrite(spark, tmp_path):
     store.write("t", first.withColumn("a", F.col("a") + 1))
     assert [r.a for r in store.read("t").collect()] == [2]
     assert sorted(p.name for p in (tmp_path / "t").iterdir()) == ["v=1", "v=2"]
+
+
+def test_document_merge_shuffles_each_text_once(spark, tmp_path):
+    schema = "object_id string, update_ts timestamp_ntz, object_value string"
+    store = TableStore(spark, str(tmp_path))
+    first = spark.createDataFrame([doc("o1", "2024-01-01", '{"b": 1, "a": 2}')], schema)
+    staged = store.write("order_docs", documents.merge_documents(None, first))
+    merged = documents.merge_documents(staged, first)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [r.object_value for r in merged.collect()] == ['{"a":2,"b":1}']
+
+
+def test_stored_texts_are_packed_tightly(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write("t", spark.range(3))
+    store.append("t", spark.range(3))
+    files = list(tmp_path.rglob("part-*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)
