@@ -224,9 +224,12 @@ def compact_staging(store: TableStore, names: Sequence[str], labels: dict[str, s
     reports = []
     for name in names:
         table = STAGED[name]
-        landed = table.landed(store).groupBy("batch", *table.keys).agg(F.lit(1).alias("one")).agg(
+        # Whole bodies are told apart by a digest, so that counting does not shuffle them.
+        keys = [F.unhex(F.sha2(k, 256)).alias(k) if k == "response" else k for k in table.keys]
+        landed = table.landed(store).select("batch", *keys).groupBy("batch", *table.keys).agg(F.lit(1).alias("one")).agg(
             F.countDistinct("batch").alias("batches"), F.count("one").alias("landed_rows")).first()
-        kept = table.compact(store).count()
+        table.compact(store)
+        kept = store.read(name).count()
         reports.append(((labels or {}).get(name, name), landed["batches"], landed["landed_rows"], kept))
     return store.spark.createDataFrame(reports, "table_name string, batches bigint, landed_rows bigint, kept_rows bigint")
 
