@@ -411,6 +411,9 @@ def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts per check and category."""
     wh = _wh(spark, source_dir)
+    # The checks look at the same records: each text is parsed once, for all of them.
+    wh.keep(_store(spark, "data-quality"), "order_fields", "payment_elements", "delivery_records", "courier_records",
+            "dim_users", "dim_restaurants", "picked_menu_elements", "dim_orders")
     return contracts.data_quality_summary(contracts.check_not_null(wh), contracts.check_ranges(wh),
                                           contracts.check_unique(wh), contracts.check_foreign_keys(wh),
                                           contracts.coerce_typed_rows(wh))

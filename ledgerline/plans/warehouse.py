@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.store import TableStore
 from ledgerline.plans import api, dimensions, documents, marts, sales
 from ledgerline.sources.tables import RawTables
 
@@ -26,6 +27,11 @@ class Warehouse:
     def read(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
         return cls(RawTables.read(spark, source_dir))
 
+    def keep(self, store: TableStore, *names: str) -> None:
+        """Write the named tables to ``store``; whatever is built on them afterwards reads the stored rows."""
+        for name in names:
+            self.__dict__[name] = store.write(name, getattr(self, name))
+
     # Latest source documents.
     @cached_property
     def latest_users(self) -> DataFrame:

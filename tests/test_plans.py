@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import write_tables
+from ledgerline.operators.store import TableStore
 from ledgerline.plans import reports
 from ledgerline.plans.warehouse import Warehouse
 
@@ -43,3 +44,11 @@ def test_tables_that_grow_with_the_orders_are_not_broadcast(spark, tmp_path):
     for table in (wh.courier_ledger, scorecard):
         joins = [line for line in _plan(table).splitlines() if "BroadcastHashJoin" in line]
         assert not [line for line in joins if any(key in line for key in ("order_id", "order_key", "order_ts", "delivery_id", "product_id"))]
+
+
+def test_kept_records_are_not_parsed_again(spark, tmp_path):
+    wh = Warehouse.read(spark, write_tables(spark, str(tmp_path / "in")))
+    wh.keep(TableStore(spark, str(tmp_path / "kept")), "order_fields", "payment_elements")
+    for table in (wh.dim_orders, wh.winning_lines):
+        plan = _plan(table)
+        assert "order_docs.parquet" not in plan and "bonus_outbox.parquet" not in plan
