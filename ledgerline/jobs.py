@@ -450,35 +450,35 @@ def _stream_setup(spark: SparkSession, name: str) -> tuple[TableStore, str]:
 def stream_outbox_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The event log staged from a stream of its landed files."""
     store, checkpoint = _stream_setup(spark, "stream-outbox")
-    stream = streams.table_stream(spark, source_dir, "bonus_outbox", file_pattern="bonus_outbox*.parquet")
+    stream = streams.table_stream(spark, source_dir, "bonus_outbox", file_pattern="bonus_outbox*.parquet", bytes_per_trigger=streams.BATCH_BYTES)
     return streams.stream_outbox_events(stream, store, checkpoint)
 
 
 def stream_document_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order documents staged from a stream of versions, latest per document."""
     store, checkpoint = _stream_setup(spark, "stream-documents")
-    stream = streams.table_stream(spark, source_dir, "order_docs", file_pattern="order_docs*.parquet")
+    stream = streams.table_stream(spark, source_dir, "order_docs", file_pattern="order_docs*.parquet", bytes_per_trigger=streams.BATCH_BYTES)
     return streams.stream_document_changes(stream, store, checkpoint)
 
 
 def stream_delivery_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The delivery dimension maintained from a stream of API responses."""
     store, checkpoint = _stream_setup(spark, "stream-deliveries")
-    stream = streams.table_stream(spark, source_dir, "delivery_pages", file_pattern="delivery_pages*.parquet")
+    stream = streams.table_stream(spark, source_dir, "delivery_pages", file_pattern="delivery_pages*.parquet", bytes_per_trigger=streams.BATCH_BYTES)
     return streams.stream_delivery_pages(stream, store, checkpoint)
 
 
 def stream_courier_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The courier dimension maintained from a stream of API responses."""
     store, checkpoint = _stream_setup(spark, "stream-couriers")
-    stream = streams.table_stream(spark, source_dir, "courier_pages", file_pattern="courier_pages*.parquet")
+    stream = streams.table_stream(spark, source_dir, "courier_pages", file_pattern="courier_pages*.parquet", bytes_per_trigger=streams.BATCH_BYTES)
     return streams.stream_courier_pages(stream, store, checkpoint)
 
 
 def stream_sales_fact(spark: SparkSession, source_dir: str, events_per_batch: int | None = None) -> DataFrame:
     """The sales fact maintained from streams of all six inputs."""
     store, checkpoint = _stream_setup(spark, "stream-sales")
-    inputs = {t: streams.table_stream(spark, source_dir, t, file_pattern=f"{t}*.parquet")
+    inputs = {t: streams.table_stream(spark, source_dir, t, file_pattern=f"{t}*.parquet", bytes_per_trigger=streams.BATCH_BYTES)
               for t in streams.SALES_INPUTS}
     return streams.stream_sales_fact(streams.sales_stream(spark, inputs), SalesLoader(store), checkpoint,
                                      events_per_batch)

@@ -26,15 +26,21 @@ from ledgerline.plans.staging import STAGED, read_staged
 from ledgerline.sources.tables import RAW_SCHEMAS, RawTables
 
 
+# Bytes of landed files that one micro-batch of a job takes from each input.
+BATCH_BYTES = 1 << 30
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1,
-                 file_pattern: str | None = None) -> DataFrame:
+                 file_pattern: str | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
     """A raw table read as a stream of the Parquet files landing in ``folder``.
 
     ``file_pattern`` selects the table when several share the folder (for example
     ``'bonus_outbox*.parquet'``). What it matches may be files or folders of files.
+    With ``bytes_per_trigger`` micro-batches are cut by size, so that their number
+    follows the data and not the number of files it landed in.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("maxFilesPerTrigger", files_per_trigger))
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option(*limit)
     return reader.parquet(f"{folder}/{file_pattern}" if file_pattern else folder)
 
 

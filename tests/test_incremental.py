@@ -142,3 +142,14 @@ def test_batches_of_one_landing_share_a_pass(spark, example, tmp_path):
     lines = loader.store.read("batch_lines").select("event_id", "load_batch").collect()
     assert lines and all(r.load_batch == ids.index(r.event_id) // 2 + 1 for r in lines)
     assert _rows(loader.fact()) == _rows(Warehouse(example).fact_product_sales)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    # Made-up versions, each landed as a file of its own.
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        spark.createDataFrame([doc("o1", day, {"_id": "o1", "day": day})], RAW_SCHEMAS["order_docs"]).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "in"))
+    stream = streams.table_stream(spark, str(tmp_path / "in"), "order_docs", bytes_per_trigger=streams.BATCH_BYTES)
+    out = streams.stream_document_changes(stream, TableStore(spark, str(tmp_path / "state")), str(tmp_path / "ck"))
+    assert [r.update_ts for r in out.collect()] == [dt.datetime(2024, 1, 3)]
+    assert len([f for f in (tmp_path / "ck" / "commits").iterdir() if f.name.isdigit()]) == 1
