@@ -48,13 +48,13 @@ def rebuild(raw: RawTables, store: TableStore, as_of, quarantine: bool = False)
         publish(name, df)
 
     wh = Warehouse(raw)
+    # Orders and payments feed several tables and every check: their texts are parsed once.
+    wh.keep(store, "order_fields", "payment_elements")
     # Each dimension is written, then read back in place of its plan, so the
     # fact and marts below start from stored tables.
     for name in ("dim_users", "dim_restaurants", "dim_timestamps"):
         wh.__dict__[name] = publish(name, getattr(wh, name))
-    wh.__dict__["picked_menu_elements"] = store.write("picked_menu_elements", wh.picked_menu_elements)
-    wh.__dict__["delivery_records"] = store.write("delivery_records", wh.delivery_records)
-    wh.__dict__["courier_records"] = store.write("courier_records", wh.courier_records)
+    wh.keep(store, "picked_menu_elements", "delivery_records", "courier_records")
     for name in ("dim_products", "dim_orders", "dim_deliveries", "dim_couriers"):
         wh.__dict__[name] = publish(name, getattr(wh, name))
 
