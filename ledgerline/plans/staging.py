@@ -194,7 +194,7 @@ def load_pages(store: TableStore, workflow: str, pages: DataFrame, table: str,
         _land(store, table, rows, place + number)
         store.append(f"{table}_rejects", api.rejected_responses(rows, workflow))
         received = {r["batch"]: r for r in api.array_pages(rows).groupBy(place.alias("batch")).agg(
-            F.sum(F.array_size(J.array_of(J.parse("response"), "$"))).alias("n"), F.count(F.lit(1)).alias("pages")).collect()}
+            F.sum(J.array_length(J.parse("response"), "$")).alias("n"), F.count(F.lit(1)).alias("pages")).collect()}
         saved = store.cursor(workflow)
         before = saved.last_loaded_offset if saved and saved.last_loaded_offset is not None else DEFAULT_OFFSET
         store.save_cursors({workflow: Cursor(last_loaded_offset=int(before + sum(r["n"] for r in received.values()))),
